@@ -13,6 +13,7 @@ from postpulse.operators.filters import keyword_filter, language_filter
 from postpulse.operators.subscriptions import match_subscriptions
 from postpulse.operators.summary import sentiment_summary
 from postpulse.plans import inputs
+from postpulse.plans import reference_sql as _r
 from postpulse.sources.tables import read_table
 
 SUMMARY = ["tweets_by_country", "avg_polarity", "std_polarity", "avg_subjectivity", "std_subjectivity"]
@@ -90,3 +91,69 @@ def line_country_sentiment_of(lines_df: DataFrame, lex) -> DataFrame:
 def line_country_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Summary by the country marker ending each tagged line; every line counts."""
     return line_country_sentiment_of(inputs.lines(spark, root), inputs.lexicon(spark, root))
+
+
+# Reference statements of the jobs above, in DuckDB SQL (used by the tests).
+
+POLARITY_SCORES_SQL = f"""
+WITH {_r.FEED_POSTS},
+scoring_input AS (SELECT msg_seq AS k, {_r.CLEAN_POST} AS clean FROM feed_posts),
+{_r.SCORES}
+SELECT k AS msg_seq, polarity, subjectivity FROM scores
+"""
+
+COUNTRY_SENTIMENT_SQL = f"""
+WITH {_r.FEED_POSTS},
+kept AS (SELECT * FROM feed_posts WHERE list_contains({_r.MATCH_TOKENS}, 'prince') AND lang IN ('en')),
+scoring_input AS (SELECT msg_seq AS k, {_r.CLEAN_POST} AS clean FROM kept),
+{_r.SCORES}
+SELECT country, {_r.SUMMARY_SELECT}
+FROM kept JOIN scores ON kept.msg_seq = scores.k
+GROUP BY country
+"""
+
+LANGUAGE_COUNTRY_SENTIMENT_SQL = f"""
+WITH {_r.FEED_POSTS},
+scoring_input AS (SELECT msg_seq AS k, {_r.CLEAN_POST} AS clean FROM feed_posts),
+{_r.SCORES}
+SELECT lang, country, {_r.SUMMARY_SELECT}
+FROM feed_posts JOIN scores ON feed_posts.msg_seq = scores.k
+GROUP BY lang, country
+"""
+
+KEYWORD_COUNTRY_SENTIMENT_SQL = f"""
+WITH {_r.FEED_POSTS},
+terms AS (SELECT sub_id, langs, list_filter(string_split(lower(keyword), ' '), lambda t: t <> '') AS terms FROM subscriptions),
+matched AS (
+  SELECT p.*, s.sub_id FROM feed_posts p, terms s
+  WHERE len(s.terms) > 0
+    AND list_has_all({_r.MATCH_TOKENS}, s.terms)
+    AND (s.langs IS NULL OR list_contains(s.langs, p.lang))
+),
+scoring_input AS (SELECT msg_seq AS k, {_r.CLEAN_POST} AS clean FROM feed_posts),
+{_r.SCORES}
+SELECT sub_id, country, {_r.SUMMARY_SELECT}
+FROM matched JOIN scores ON matched.msg_seq = scores.k
+GROUP BY sub_id, country
+"""
+
+HASHTAG_SENTIMENT_SQL = f"""
+WITH {_r.FEED_POSTS},
+scoring_input AS (SELECT msg_seq AS k, {_r.CLEAN_POST} AS clean FROM feed_posts),
+{_r.SCORES},
+tagged AS (
+  SELECT DISTINCT msg_seq, {_r.full_lower('unnest(hashtags)')} AS tag FROM feed_posts
+)
+SELECT tag, count(*) AS posts, avg(polarity) AS avg_polarity, avg(subjectivity) AS avg_subjectivity
+FROM tagged JOIN scores ON tagged.msg_seq = scores.k
+WHERE tag IS NOT NULL
+GROUP BY tag
+"""
+
+LINE_COUNTRY_SENTIMENT_SQL = f"""
+WITH scoring_input AS (SELECT line_seq AS k, {_r.CLEAN_LINE} AS clean, right(value, 2) AS country FROM feed_lines),
+{_r.SCORES}
+SELECT country, {_r.SUMMARY_SELECT}
+FROM scoring_input JOIN scores USING (k)
+GROUP BY country
+"""
