@@ -10,6 +10,7 @@ from postpulse.functions.text import clean_text, effective_text, flatten_newline
 from postpulse.operators.counting import count_by, desc_then_asc, tag_uses, top_k_per_group
 from postpulse.operators.summary import sentiment_summary
 from postpulse.plans import inputs
+from postpulse.plans import reference_sql as _r
 from postpulse.plans.sentiment_jobs import SUMMARY
 from postpulse.session import run_dir
 from postpulse.sources import archive
@@ -98,3 +99,54 @@ def archive_country_sentiment(spark: SparkSession, root: str) -> DataFrame:
     )
     scored = with_polarity(docs, "clean", lex)
     return sentiment_summary(scored, [*COLLECTION, "country"]).select(*COLLECTION, "country", *SUMMARY)
+
+
+# Reference statements of the jobs above, in DuckDB SQL (used by the tests).
+
+ARCHIVE_CATALOG_SQL = """
+SELECT db, count(DISTINCT keyword) AS collections, count(*) AS posts, CAST(sum(octet_length(encode(raw))) AS BIGINT) AS raw_bytes
+FROM archive_posts GROUP BY db
+"""
+
+ARCHIVE_SAMPLE_POST_SQL = """
+SELECT oid, id, raw FROM archive_posts
+WHERE db = 'shows' AND keyword = 'isla tentaciones'
+ORDER BY id, oid LIMIT 1
+"""
+
+_ARCHIVE_TAGS = f"""
+uses AS (
+  SELECT db, keyword, {_r.full_lower('tag')} AS tag
+  FROM (SELECT db, keyword, unnest(hashtags) AS tag FROM archive_posts) WHERE tag IS NOT NULL
+)"""
+
+ARCHIVE_COLLECTION_STATS_SQL = f"""
+WITH {_ARCHIVE_TAGS},
+docs AS (SELECT db, keyword, count(*) AS posts, count(*) FILTER (WHERE len(hashtags) > 0) AS tagged_posts
+         FROM archive_posts GROUP BY db, keyword),
+tags AS (SELECT db, keyword, count(DISTINCT tag) AS distinct_tags FROM uses GROUP BY db, keyword)
+SELECT d.db, d.keyword, d.posts, d.tagged_posts, coalesce(t.distinct_tags, 0) AS distinct_tags
+FROM docs d LEFT JOIN tags t ON d.db = t.db AND d.keyword = t.keyword
+"""
+
+ARCHIVE_TOP_HASHTAGS_SQL = f"""
+WITH {_ARCHIVE_TAGS},
+c AS (SELECT db, keyword, tag, count(*) AS count FROM uses GROUP BY db, keyword, tag)
+SELECT db, keyword, rank, tag, count FROM (
+  SELECT db, keyword, CAST(row_number() OVER (PARTITION BY db, keyword ORDER BY count DESC, tag) AS INTEGER) AS rank, tag, count
+  FROM c
+) WHERE rank <= 10
+"""
+
+ARCHIVE_COUNTRY_SENTIMENT_SQL = f"""
+WITH docs AS (
+  SELECT oid, db, keyword, coalesce(nullif(country_code, ''), '??') AS country,
+         coalesce(full_text, text) AS post_text
+  FROM archive_posts
+),
+scoring_input AS (SELECT oid AS k, {_r.CLEAN_POST} AS clean FROM docs),
+{_r.SCORES}
+SELECT db, keyword, country, {_r.SUMMARY_SELECT}
+FROM docs JOIN scores ON docs.oid = scores.k
+GROUP BY db, keyword, country
+"""

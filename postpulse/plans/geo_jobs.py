@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from postpulse.operators import geo
 from postpulse.plans import inputs
+from postpulse.plans import reference_sql as _r
+from postpulse.plans.sentiment_jobs import COUNTRY_SENTIMENT_SQL
 from postpulse.plans.sentiment_jobs import SUMMARY, country_sentiment
 from postpulse.session import run_dir
 from postpulse.sources.snapshots import parse_summary_lines, read_summary_csv, write_summary_csv
@@ -83,3 +85,31 @@ def summary_csv_export(spark: SparkSession, root: str, out: str | None = None) -
     )
     back = read_summary_csv(spark, path).drop("snapshot")
     return back.join(idx, "country").select("idx", "country", *SUMMARY)
+
+
+# Reference statements of the jobs above, in DuckDB SQL (used by the tests).
+
+COUNTRY_DIMENSION_SQL = f"""
+WITH {_r.DIMENSION}
+SELECT alpha2, row_no, country_name, alpha3, numeric_code, latitude, longitude FROM dim
+"""
+
+COUNTRY_COORDINATES_SQL = "SELECT row_no, alpha2, latitude, longitude FROM countries"
+
+POST_GEOGRAPHY_SQL = f"""
+WITH {_r.FEED_POSTS}, {_r.DIMENSION}
+SELECT x.msg_seq, x.country, {_r.GEO_SELECT}
+FROM feed_posts x LEFT JOIN dim ON x.country = dim.alpha2
+"""
+
+GEO_SENTIMENT_REPORT_SQL = f"""
+WITH {_r.DIMENSION}, x AS ({COUNTRY_SENTIMENT_SQL})
+SELECT x.*, {_r.GEO_SELECT}
+FROM x LEFT JOIN dim ON x.country = dim.alpha2
+"""
+
+MAP_MARKERS_SQL = f"""
+SELECT country, alpha3 AS location, country_name AS name, least(greatest(avg_polarity, -1.0), 1.0) AS colour,
+       avg_subjectivity AS size, tweets_by_country AS label, latitude, longitude
+FROM ({GEO_SENTIMENT_REPORT_SQL})
+"""

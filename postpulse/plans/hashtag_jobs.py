@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.timeparse import hour_start
 from postpulse.operators.counting import count_by, desc_then_asc, tag_uses, top_k, top_k_per_group
 from postpulse.plans import inputs
+from postpulse.plans import reference_sql as _r
 
 
 def hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -47,3 +48,58 @@ def feed_post_stats(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("pos") == 0).alias("tagged_posts"),
         F.count_distinct(F.lower("tag")).alias("distinct_tags"),
     )
+
+
+# Reference statements of the jobs above, in DuckDB SQL (used by the tests).
+
+_TAG_USES = f"""
+tag_uses AS (
+  SELECT msg_seq, country, created_at, {_r.full_lower('tag')} AS tag
+  FROM (SELECT msg_seq, country, created_at, unnest(hashtags) AS tag FROM dated_posts)
+  WHERE tag IS NOT NULL
+),
+tag_counts AS (SELECT tag, count(*) AS count FROM tag_uses GROUP BY tag)"""
+
+_DATED = f"""
+dated_posts AS (
+  SELECT p.*, timezone('UTC', try_strptime(s.j->>'$.created_at', '%a %b %d %H:%M:%S %z %Y')) AS created_at
+  FROM feed_posts p JOIN feed_status s ON p.msg_seq = s.msg_seq
+)"""
+
+HASHTAG_COUNTS_SQL = f"""
+WITH {_r.FEED_POSTS}, {_DATED}, {_TAG_USES}
+SELECT tag, count FROM tag_counts
+"""
+
+TOP_HASHTAGS_SQL = f"""
+WITH {_r.FEED_POSTS}, {_DATED}, {_TAG_USES}
+SELECT rank, tag, count FROM (
+  SELECT CAST(row_number() OVER (ORDER BY count DESC, tag) AS INTEGER) AS rank, tag, count FROM tag_counts
+) WHERE rank <= 10
+"""
+
+COUNTRY_TOP_HASHTAGS_SQL = f"""
+WITH {_r.FEED_POSTS}, {_DATED}, {_TAG_USES},
+c AS (SELECT country, tag, count(*) AS count FROM tag_uses GROUP BY country, tag)
+SELECT country, rank, tag, count FROM (
+  SELECT country, CAST(row_number() OVER (PARTITION BY country ORDER BY count DESC, tag) AS INTEGER) AS rank, tag, count FROM c
+) WHERE rank <= 3
+"""
+
+TRENDING_HASHTAGS_HOURLY_SQL = f"""
+WITH {_r.FEED_POSTS}, {_DATED}, {_TAG_USES},
+c AS (
+  SELECT date_trunc('hour', created_at) AS window_start, tag, count(*) AS count
+  FROM tag_uses WHERE created_at IS NOT NULL GROUP BY 1, 2
+)
+SELECT window_start, rank, tag, count FROM (
+  SELECT window_start, CAST(row_number() OVER (PARTITION BY window_start ORDER BY count DESC, tag) AS INTEGER) AS rank, tag, count FROM c
+) WHERE rank <= 5
+"""
+
+FEED_POST_STATS_SQL = f"""
+WITH {_r.FEED_POSTS}, {_DATED}, {_TAG_USES}
+SELECT (SELECT count(*) FROM feed_posts) AS posts,
+       (SELECT count(*) FROM feed_posts WHERE len(hashtags) > 0) AS tagged_posts,
+       (SELECT count(DISTINCT tag) FROM tag_uses) AS distinct_tags
+"""

@@ -9,6 +9,7 @@ from postpulse.functions.text import lexicon_tokens
 from postpulse.operators.classify import majority_label, train_and_predict
 from postpulse.operators.joins import broadcast_if_small
 from postpulse.plans import inputs
+from postpulse.plans import reference_sql as _r
 from postpulse.session import run_dir
 from postpulse.sources.tables import read_table
 
@@ -77,3 +78,32 @@ def sentiment_classifier(spark: SparkSession, root: str, folds: int = FOLDS, mod
     targets = majority_label(kept_ratings(read_table(spark, root, "post_ratings"), firsts))
     path = model_path or f"{run_dir(spark, 'sentiment_model')}/model"
     return train_and_predict(scored, targets, "clean", ["polarity", "subjectivity"], folds, path)
+
+
+# Reference statements of the jobs above, in DuckDB SQL (used by the tests).
+
+_RATED = f"""
+{_r.FEED_POSTS},
+firsts AS (SELECT id, arg_min(post_text, msg_seq) AS post_text FROM feed_posts WHERE id IS NOT NULL GROUP BY id),
+kept AS (SELECT DISTINCT * FROM post_ratings WHERE label IS NOT NULL AND post_id IN (SELECT id FROM firsts))"""
+
+POLARITY_VS_RATINGS_SQL = f"""
+WITH {_RATED},
+scoring_input AS (SELECT id AS k, {_r.CLEAN_POST} AS clean FROM firsts),
+{_r.SCORES}
+SELECT CAST(label AS INTEGER) AS label, count(*) AS ratings, count(DISTINCT post_id) AS posts,
+       avg(polarity) AS avg_polarity, avg(CASE WHEN label = sign(polarity) THEN 1.0 ELSE 0.0 END) AS agree
+FROM kept JOIN scores ON kept.post_id = scores.k
+GROUP BY label
+"""
+
+RATED_WORD_POLARITY_SQL = f"""
+WITH {_RATED},
+scores AS (SELECT post_id, avg(label) AS score FROM kept GROUP BY post_id),
+words AS (
+  SELECT DISTINCT f.id, {_r.full_lower("unnest(regexp_extract_all(f.post_text, '[\\p{L}'']+'))")} AS word, s.score
+  FROM firsts f JOIN scores s ON f.id = s.post_id
+)
+SELECT word, count(*) AS posts, avg(score) AS avg_label, word IN (SELECT word FROM lexicon) AS in_lexicon
+FROM words GROUP BY word HAVING count(*) >= 20
+"""

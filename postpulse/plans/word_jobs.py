@@ -35,3 +35,25 @@ def batch_preview(spark: SparkSession, root: str, n: int = PREVIEW_WORDS) -> Dat
     return top_k_per_group(counts, ["window_start"], n, [F.col("word").asc()]).select(
         "window_start", "rank", "word", "count"
     )
+
+
+# Reference statements of the jobs above, in DuckDB SQL (used by the tests).
+
+WORD_COUNTS_SQL = """
+SELECT word, count(*) AS count FROM (SELECT unnest(string_split(value, ' ')) AS word FROM feed_lines) GROUP BY word
+"""
+
+WORDS_BY_FREQUENCY_SQL = f"""
+SELECT row_number() OVER (ORDER BY count DESC, word) AS rank, word, count FROM ({WORD_COUNTS_SQL})
+"""
+
+BATCH_PREVIEW_SQL = """
+WITH c AS (
+  SELECT window_start, word, count(*) AS count
+  FROM (SELECT date_trunc('second', received_at) AS window_start, unnest(string_split(value, ' ')) AS word FROM feed_lines)
+  GROUP BY 1, 2
+)
+SELECT window_start, rank, word, count FROM (
+  SELECT window_start, CAST(row_number() OVER (PARTITION BY window_start ORDER BY word) AS INTEGER) AS rank, word, count FROM c
+) WHERE rank <= 10
+"""
