@@ -113,3 +113,9 @@ SELECT country, alpha3 AS location, country_name AS name, least(greatest(avg_pol
        avg_subjectivity AS size, tweets_by_country AS label, latitude, longitude
 FROM ({GEO_SENTIMENT_REPORT_SQL})
 """
+
+LINE_GEO_REPORT_SQL = f"""
+WITH {_r.DIMENSION}, x AS ({_r.LINE_SUMMARY})
+SELECT x.*, {_r.GEO_SELECT}
+FROM x LEFT JOIN dim ON x.country = dim.alpha2
+"""

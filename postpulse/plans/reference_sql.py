@@ -98,3 +98,12 @@ GEO_SELECT = """CASE WHEN x.country = '??' THEN 'No info' ELSE dim.country_name
        CASE WHEN x.country = '??' THEN 'ATA' ELSE dim.alpha3 END AS alpha3,
        CASE WHEN x.country = '??' THEN 0.0 ELSE dim.latitude END AS latitude,
        CASE WHEN x.country = '??' THEN 0.0 ELSE dim.longitude END AS longitude"""
+
+# The summary of tagged lines by the country marker ending them.
+LINE_SUMMARY = f"""
+WITH scoring_input AS (SELECT line_seq AS k, {CLEAN_LINE} AS clean, right(value, 2) AS country FROM feed_lines),
+{SCORES}
+SELECT country, {SUMMARY_SELECT}
+FROM scoring_input JOIN scores USING (k)
+GROUP BY country
+"""

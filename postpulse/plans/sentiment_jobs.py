@@ -150,10 +150,13 @@ WHERE tag IS NOT NULL
 GROUP BY tag
 """
 
-LINE_COUNTRY_SENTIMENT_SQL = f"""
-WITH scoring_input AS (SELECT line_seq AS k, {_r.CLEAN_LINE} AS clean, right(value, 2) AS country FROM feed_lines),
+LINE_COUNTRY_SENTIMENT_SQL = _r.LINE_SUMMARY
+
+COUNTRY_SENTIMENT_ALL_POSTS_SQL = f"""
+WITH {_r.FEED_POSTS},
+scoring_input AS (SELECT msg_seq AS k, {_r.CLEAN_POST} AS clean FROM feed_posts),
 {_r.SCORES}
 SELECT country, {_r.SUMMARY_SELECT}
-FROM scoring_input JOIN scores USING (k)
+FROM feed_posts JOIN scores ON feed_posts.msg_seq = scores.k
 GROUP BY country
 """

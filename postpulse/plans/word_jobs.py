@@ -57,3 +57,9 @@ SELECT window_start, rank, word, count FROM (
   SELECT window_start, CAST(row_number() OVER (PARTITION BY window_start ORDER BY word) AS INTEGER) AS rank, word, count FROM c
 ) WHERE rank <= 10
 """
+
+WINDOWED_WORD_COUNTS_SQL = """
+SELECT date_trunc('second', received_at) AS window_start, word, count(*) AS count
+FROM (SELECT received_at, unnest(string_split(value, ' ')) AS word FROM feed_lines)
+GROUP BY 1, 2
+"""
