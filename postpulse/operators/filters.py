@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import col_, match_tokens
+from postpulse.operators.once import with_column_once
 
 TOKENS = "_match_tokens"
 
@@ -41,7 +42,7 @@ def any_phrase(tokens: Column, phrases: Iterable[str]) -> Column:
 
 
 def with_match_tokens(df: DataFrame, text: Column | str = "post_text") -> DataFrame:
-    return df.withColumn(TOKENS, match_tokens(col_(text)))
+    return with_column_once(df, TOKENS, match_tokens(col_(text)))
 
 
 def keyword_filter(df: DataFrame, phrases: Sequence[str], text: Column | str = "post_text") -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.text import match_tokens
 from postpulse.operators.filters import phrase_condition, phrase_terms
+from postpulse.operators.once import with_column_once
 
 MAX_INLINE_SUBSCRIPTIONS = 256
 
@@ -29,12 +30,13 @@ def _inline(posts: DataFrame, subs: list, text: str, lang: str) -> DataFrame:
             cond = cond & F.coalesce(F.col(lang).isin(list(langs)), F.lit(False))
         hits.append(F.when(cond, F.lit(sub_id).cast("bigint")))
     if not hits:
-        return posts.withColumn("sub_id", F.lit(None).cast("bigint")).where(F.lit(False))
+        return posts.withColumn("sub_ids", F.array().cast("array<bigint>")).where(F.lit(False))
     matched = F.filter(F.array(*hits), lambda s: s.isNotNull())
     return (
-        posts.withColumn("_sub_tokens", match_tokens(F.col(text)))
-        .withColumn("sub_id", F.explode(matched))
+        with_column_once(posts, "_sub_tokens", match_tokens(F.col(text)))
+        .withColumn("sub_ids", matched)
         .drop("_sub_tokens")
+        .where(F.size("sub_ids") > 0)
     )
 
 
@@ -56,11 +58,15 @@ def _joined(posts: DataFrame, subs: DataFrame, key: str, text: str, lang: str) -
         .where(F.col("_n_hit") == F.col("_n_terms"))
         .select(key, "sub_id", "langs")
     )
-    return (
-        posts.join(hits, key)
+    ids = (
+        posts.select(key, lang)
+        .join(hits, key)
         .where(F.col("langs").isNull() | F.coalesce(F.array_contains("langs", F.col(lang)), F.lit(False)))
-        .drop("langs")
+        .groupBy(key)
+        .agg(F.collect_list("sub_id").alias("sub_ids"))
     )
+    # One list per post, at most one entry per subscription.
+    return posts.join(ids, key)
 
 
 def match_subscriptions(
@@ -71,9 +77,10 @@ def match_subscriptions(
     lang: str = "lang",
     max_inline: int = MAX_INLINE_SUBSCRIPTIONS,
 ) -> DataFrame:
-    """One row per (post, matching subscription) with the subscription's ``sub_id`` added.
+    """Posts matching at least one subscription, with the matching ids in ``sub_ids``.
 
     ``key`` must identify a post uniquely; it is used only by the join form.
+    Explode ``sub_ids`` after any per-post work so that work runs once per post.
     """
     subs = subscriptions.select("sub_id", "keyword", "langs")
     if subs.limit(max_inline + 1).count() <= max_inline:

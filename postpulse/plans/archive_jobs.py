@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.sentiment import with_intensity, with_polarity
 from postpulse.functions.text import clean_text, effective_text, flatten_newlines, post_country
 from postpulse.operators.counting import count_by, desc_then_asc, tag_uses, top_k_per_group
+from postpulse.operators.parallelism import spread
 from postpulse.operators.summary import sentiment_summary
 from postpulse.plans import inputs
 from postpulse.plans import reference_sql as _r
@@ -20,7 +21,7 @@ COLLECTION = ["db", "keyword"]
 
 
 def stored_posts(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "archive_posts")
+    return spread(read_table(spark, root, "archive_posts"))
 
 
 def archive_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from postpulse.functions.lexicon import Lexicon, load_lexicon
 from postpulse.functions.sentiment import with_polarity
 from postpulse.functions.text import clean_text, flatten_newlines
+from postpulse.operators.parallelism import spread
 from postpulse.sources.feed import feed_posts, parse_feed
 from postpulse.sources.tables import read_table
 
 
 def feed(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "feed_messages")
+    return spread(read_table(spark, root, "feed_messages"))
 
 
 def parsed_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -25,7 +26,7 @@ def posts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "feed_lines")
+    return spread(read_table(spark, root, "feed_lines"))
 
 
 def lexicon(spark: SparkSession, root: str) -> Lexicon:

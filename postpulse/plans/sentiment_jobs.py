@@ -50,7 +50,8 @@ def keyword_country_sentiment(spark: SparkSession, root: str) -> DataFrame:
     lex = inputs.lexicon(spark, root)
     subs = read_table(spark, root, "subscriptions")
     matched = match_subscriptions(inputs.posts(spark, root), subs)
-    return sentiment_summary(inputs.score_posts(matched, lex), ["sub_id", "country"]).select(
+    scored = inputs.score_posts(matched, lex).withColumn("sub_id", F.explode("sub_ids"))
+    return sentiment_summary(scored, ["sub_id", "country"]).select(
         "sub_id", "country", *SUMMARY
     )
 

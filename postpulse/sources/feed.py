@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.text import effective_text, post_country
 from postpulse.functions.timeparse import parse_post_time
+from postpulse.operators.once import with_column_once
 from postpulse.schemas import CORRUPT_COLUMN, POST_SCHEMA
 
 POST = "post"
@@ -40,7 +41,7 @@ def parse_feed(messages: DataFrame, value: str = "value") -> DataFrame:
     full_text = p["extended_tweet"]["full_text"]
     text = p["text"]
     return (
-        messages.withColumn("_post", _parsed(F.col(value)))
+        with_column_once(messages, "_post", _parsed(F.col(value)))
         .withColumn("_unparsable", unparsable)
         .select(
             "*",

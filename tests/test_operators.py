@@ -113,3 +113,22 @@ def test_geography_first_wins_and_defaults(spark):
         ("RU", "Russian Federation", "RUS", 60.0, 100.0), ("NA", "Namibia", "NAM", -22.0, 17.0),
         ("XK", None, None, None, None), ("??", "No info", "ATA", 0.0, 0.0),
         ("PT", "Portugal", "PRT", 40.0, -8.0), ("PT", "Portugal", "PRT", 40.0, -8.0), ("ES", "Spain", "ESP", 40.0, -4.0)])
+
+
+def test_subscription_forms_agree(spark):
+    from postpulse.operators.subscriptions import match_subscriptions
+
+    posts = spark.createDataFrame(
+        [(1, "Prince and the ISLA de tentaciones", "en"), (2, "isla only", "es"), (3, "princess", None),
+         (4, "prince", None), (5, None, "en")],
+        "msg_seq bigint, post_text string, lang string",
+    )
+    subs = spark.createDataFrame(
+        [(11, "prince", ["en"]), (21, "isla tentaciones", None), (22, "isla", ["es"]), (23, "princess", None)],
+        "sub_id bigint, keyword string, langs array<string>",
+    )
+    inline = match_subscriptions(posts, subs).select("msg_seq", F.explode("sub_ids").alias("s")).collect()
+    joined = match_subscriptions(posts, subs, max_inline=0).select("msg_seq", F.explode("sub_ids").alias("s")).collect()
+    want = [(1, 11), (1, 21), (2, 22), (3, 23)]
+    assert sorted(tuple(r) for r in inline) == want
+    assert sorted(tuple(r) for r in joined) == want
