@@ -10,6 +10,7 @@ be scored with the join form in :mod:`postpulse.operators.lexicon_join`.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,25 +34,27 @@ class Lexicon:
     def words(self) -> list[str]:
         return [r[0] for r in self.rows]
 
-    def as_map(self) -> Column:
-        def num(v):
-            return F.lit(v).cast("double")
-
-        keys = F.array(*[F.lit(r[0]) for r in self.rows]).cast("array<string>")
-        values = F.array(
-            *[
-                F.struct(
-                    F.lit(r[1]).cast("string").alias("kind"),
-                    num(r[2]).alias("polarity"),
-                    num(r[3]).alias("subjectivity"),
-                    num(r[4]).alias("valence"),
-                    num(r[5]).alias("factor"),
-                    num(r[6]).alias("boost"),
-                )
-                for r in self.rows
-            ]
+    @cached_property
+    def map_sql(self) -> str:
+        """The lexicon as one SQL map literal expression (word -> struct)."""
+
+        def text(v) -> str:
+            return "CAST(NULL AS STRING)" if v is None else "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+        def num(v) -> str:
+            return "CAST(NULL AS DOUBLE)" if v is None else f"CAST({float(v)!r} AS DOUBLE)"
+
+        keys = ", ".join(text(r[0]) for r in self.rows)
+        values = ", ".join(
+            f"named_struct('kind', {text(r[1])}, 'polarity', {num(r[2])}, 'subjectivity', {num(r[3])}, "
+            f"'valence', {num(r[4])}, 'factor', {num(r[5])}, 'boost', {num(r[6])})"
+            for r in self.rows
         )
-        return F.map_from_arrays(keys, values)
+        return f"map_from_arrays(CAST(array({keys}) AS ARRAY<STRING>), array({values}))"
+
+    def as_map(self) -> Column:
+        """The lexicon as a literal map; Spark folds it into a constant."""
+        return F.expr(self.map_sql)
 
     def entry(self, word: Column) -> Column:
         """The lexicon struct for a lower-cased word, or null."""
