@@ -3,8 +3,8 @@
 The lexicon is a table of ``word, kind, polarity, subjectivity, valence,
 factor, boost``; kind is ``term``, ``modifier`` or ``negator``.  It is turned
 into a literal map so scoring needs no join and no shuffle.  Loading checks
-the size first: a lexicon above ``MAX_INLINE_WORDS`` is refused here and must
-be scored with the join form in :mod:`postpulse.operators.lexicon_join`.
+the size first: a lexicon above ``MAX_INLINE_WORDS`` is not collected, and
+the scorers join the lexicon table instead (see ``with_lexicon_hits``).
 """
 
 from __future__ import annotations
@@ -68,7 +68,7 @@ def load_lexicon(lexicon: DataFrame, max_words: int = MAX_INLINE_WORDS) -> Lexic
     """Collect a lexicon table after checking it has at most ``max_words`` rows."""
     n = lexicon.limit(max_words + 1).count()
     if n > max_words:
-        raise LexiconTooLarge(f"lexicon has more than {max_words} words; use the join form")
+        raise LexiconTooLarge(f"lexicon has more than {max_words} words; score with the table")
     rows = (
         lexicon.where(F.col("word").isNotNull() & F.col("kind").isNotNull())
         .select("word", *LEXICON_FIELDS)
@@ -86,3 +86,11 @@ def load_lexicon(lexicon: DataFrame, max_words: int = MAX_INLINE_WORDS) -> Lexic
 def lexicon_from_rows(rows) -> Lexicon:
     """Build a lexicon from ``(word, kind, polarity, subjectivity, valence, factor, boost)`` tuples."""
     return Lexicon(tuple(tuple(r) for r in rows))
+
+
+def lexicon_for_scoring(lexicon: DataFrame, max_words: int = MAX_INLINE_WORDS) -> "Lexicon | DataFrame":
+    """A :class:`Lexicon` to inline when the table is small enough, else the table itself to join."""
+    try:
+        return load_lexicon(lexicon, max_words)
+    except LexiconTooLarge:
+        return lexicon

@@ -28,8 +28,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.lexicon import Lexicon
+from postpulse.functions.lexicon import LEXICON_FIELDS, Lexicon
 from postpulse.functions.text import col_, lexicon_tokens
+from postpulse.operators.joins import broadcast_if_small
 
 NEGATION_FACTOR = -0.5
 CAPS_INCREMENT = 0.733
@@ -42,6 +43,40 @@ MAX_EXCLAMATIONS = 4
 COMPOUND_ALPHA = 15.0
 
 
+def with_lexicon_hits(
+    df: DataFrame, text: Column | str, lexicon: Lexicon | DataFrame, out: str, key: str | None = None
+) -> DataFrame:
+    """Add ``out``: for each token of ``text``, its lexicon entry (struct) or null.
+
+    With a :class:`Lexicon` this is a map lookup inside the row.  With a lexicon
+    table the tokens are exploded with their positions and equi-joined to the
+    table (broadcast when its size allows), the hits are grouped per row by
+    ``key`` (at most one entry per token of that row) and joined back.
+    """
+    tokens = lexicon_tokens(col_(text))
+    if isinstance(lexicon, Lexicon):
+        lex = lexicon.as_map()
+        return df.withColumn(out, F.transform(tokens, lambda t: F.try_element_at(lex, F.lower(t))))
+    if key is None:
+        raise ValueError("scoring with a lexicon table needs a unique row key")
+    entry = F.struct(*[F.col(c).cast("string" if c == "kind" else "double").alias(c) for c in LEXICON_FIELDS])
+    table = broadcast_if_small(
+        lexicon.where(F.col("word").isNotNull() & F.col("kind").isNotNull())
+        .groupBy("word")
+        .agg(F.first(entry).alias("_entry"))
+        .withColumnRenamed("word", "_word")
+    )
+    positions = df.select(F.col(key).alias("_hit_key"), F.posexplode(tokens).alias("_i", "_tok"))
+    sparse = (
+        positions.join(table, F.lower("_tok") == F.col("_word"))
+        .groupBy("_hit_key")
+        .agg(F.collect_list(F.struct("_i", "_entry")).alias("_sparse"))
+    )
+    joined = df.join(sparse, df[key] == sparse["_hit_key"], "left")
+    dense = F.transform(tokens, lambda t, j: F.get(F.filter("_sparse", lambda h: h["_i"] == j), 0)["_entry"])
+    return joined.withColumn(out, dense).drop("_hit_key", "_sparse")
+
+
 def _kind_is(entry: Column, kind: str) -> Column:
     return F.coalesce(entry["kind"] == F.lit(kind), F.lit(False))
 
@@ -53,16 +88,18 @@ def _clamp(c: Column, lo: float, hi: float) -> Column:
 def with_polarity(
     df: DataFrame,
     text: Column | str,
-    lexicon: Lexicon,
+    lexicon: Lexicon | DataFrame,
     polarity: str = "polarity",
     subjectivity: str = "subjectivity",
+    key: str | None = None,
 ) -> DataFrame:
-    """Add lexicon ``polarity`` in [-1, 1] and ``subjectivity`` in [0, 1] of ``text``."""
-    lex = lexicon.as_map()
+    """Add lexicon ``polarity`` in [-1, 1] and ``subjectivity`` in [0, 1] of ``text``.
+
+    ``lexicon`` is a :class:`Lexicon` (inlined) or a lexicon table (joined,
+    batch only; ``key`` must then identify rows uniquely).
+    """
     hits = "_pol_hits"
-    df = df.withColumn(
-        hits, F.transform(lexicon_tokens(col_(text)), lambda t: F.try_element_at(lex, F.lower(t)))
-    )
+    df = with_lexicon_hits(df, text, lexicon, hits, key)
 
     def contribution(x: Column, i: Column) -> Column:
         prev1 = F.get(F.col(hits), i - 1)
@@ -86,16 +123,20 @@ def with_polarity(
     return df.withColumn(polarity, mean_of("p")).withColumn(subjectivity, mean_of("s")).drop(hits, terms)
 
 
-def with_intensity(df: DataFrame, text: Column | str, lexicon: Lexicon, prefix: str = "") -> DataFrame:
-    """Add ``neg``, ``neu``, ``pos`` and ``compound`` intensity scores of raw ``text`` (null = empty)."""
-    lex = lexicon.as_map()
+def with_intensity(
+    df: DataFrame, text: Column | str, lexicon: Lexicon | DataFrame, prefix: str = "", key: str | None = None
+) -> DataFrame:
+    """Add ``neg``, ``neu``, ``pos`` and ``compound`` intensity scores of raw ``text`` (null = empty).
+
+    ``lexicon`` is a :class:`Lexicon` (inlined) or a lexicon table (joined, batch only, by ``key``).
+    """
     raw = F.coalesce(col_(text), F.lit(""))
     toks, hits, caps = "_int_toks", "_int_hits", "_int_caps"
     df = df.withColumn(toks, lexicon_tokens(raw)).withColumn(
         "_int_bangs", F.length(raw) - F.length(F.replace(raw, F.lit("!"), F.lit("")))
     )
     df = (
-        df.withColumn(hits, F.transform(F.col(toks), lambda t: F.try_element_at(lex, F.lower(t))))
+        with_lexicon_hits(df, raw, lexicon, hits, key)
         .withColumn(caps, F.transform(F.col(toks), lambda t: (t == F.upper(t)) & (t != F.lower(t))))
         .withColumn("_int_plain", F.exists(F.col(caps), lambda c: ~c))
         .withColumn("_int_but", F.array_position(F.transform(F.col(toks), lambda t: F.lower(t)), "but") - 1)

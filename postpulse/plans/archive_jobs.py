@@ -73,7 +73,7 @@ def archive_top_hashtags(spark: SparkSession, root: str, k: int = 10) -> DataFra
 def archive_intensity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Intensity of every stored document's short text."""
     lex = inputs.lexicon(spark, root)
-    return with_intensity(stored_posts(spark, root), "text", lex).select(
+    return with_intensity(stored_posts(spark, root), "text", lex, key="oid").select(
         "oid", *COLLECTION, "id", "neg", "neu", "pos", "compound"
     )
 
@@ -94,11 +94,12 @@ def archive_country_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Country sentiment of every collection from stored posts."""
     lex = inputs.lexicon(spark, root)
     docs = stored_posts(spark, root).select(
+        "oid",
         *COLLECTION,
         post_country("country_code").alias("country"),
         clean_text(flatten_newlines(effective_text("full_text", "text"))).alias("clean"),
     )
-    scored = with_polarity(docs, "clean", lex)
+    scored = with_polarity(docs, "clean", lex, key="oid")
     return sentiment_summary(scored, [*COLLECTION, "country"]).select(*COLLECTION, "country", *SUMMARY)
 
 

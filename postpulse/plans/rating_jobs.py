@@ -40,7 +40,7 @@ def kept_ratings(ratings: DataFrame, firsts: DataFrame) -> DataFrame:
 def polarity_vs_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Per human label: ratings, rated posts, mean lexicon polarity and agreement of its sign."""
     firsts = first_deliveries(inputs.posts(spark, root))
-    scored = inputs.score_posts(firsts, inputs.lexicon(spark, root)).select(F.col("id").alias("post_id"), "polarity")
+    scored = inputs.score_posts(firsts, inputs.lexicon(spark, root), key="id").select(F.col("id").alias("post_id"), "polarity")
     rated = kept_ratings(read_table(spark, root, "post_ratings"), firsts).join(scored, "post_id")
     sign = F.signum("polarity").cast("int")
     return rated.groupBy("label").agg(
@@ -74,7 +74,7 @@ def rated_word_polarity(spark: SparkSession, root: str, min_posts: int = MIN_POS
 def sentiment_classifier(spark: SparkSession, root: str, folds: int = FOLDS, model_path: str | None = None) -> DataFrame:
     """A label in (-1, 0, 1) and a confidence for every post id, learned from human ratings."""
     firsts = first_deliveries(inputs.posts(spark, root))
-    scored = inputs.score_posts(firsts, inputs.lexicon(spark, root))
+    scored = inputs.score_posts(firsts, inputs.lexicon(spark, root), key="id")
     targets = majority_label(kept_ratings(read_table(spark, root, "post_ratings"), firsts))
     path = model_path or f"{run_dir(spark, 'sentiment_model')}/model"
     return train_and_predict(scored, targets, "clean", ["polarity", "subjectivity"], folds, path)

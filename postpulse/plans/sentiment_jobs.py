@@ -29,7 +29,7 @@ def intensity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Intensity (neg, neu, pos, compound) of the raw short text of every parsed object with an id."""
     lex = inputs.lexicon(spark, root)
     parsed = inputs.parsed_feed(spark, root).where(F.col("id").isNotNull())
-    return with_intensity(parsed, "text", lex).select("msg_seq", "neg", "neu", "pos", "compound")
+    return with_intensity(parsed, "text", lex, key="msg_seq").select("msg_seq", "neg", "neu", "pos", "compound")
 
 
 def country_sentiment_of(posts_df: DataFrame, lex, phrases: Sequence[str], languages: Sequence[str] | None) -> DataFrame:
@@ -82,7 +82,7 @@ def hashtag_sentiment(spark: SparkSession, root: str) -> DataFrame:
 def scored_lines(lines_df: DataFrame, lex) -> DataFrame:
     """Tagged lines split into cleaned ``text`` and ``country``, with polarity scores."""
     split = lines_df.select("*", clean_text(F.col("value")).alias("text"), line_country(F.col("value")).alias("country"))
-    return with_polarity(split, "text", lex)
+    return with_polarity(split, "text", lex, key="line_seq")
 
 
 def line_country_sentiment_of(lines_df: DataFrame, lex) -> DataFrame:

@@ -96,7 +96,7 @@ def stream_country_sentiment(
     spark: SparkSession, root: str, phrases: Sequence[str] = ("prince",), languages: Sequence[str] | None = ("en",)
 ) -> DataFrame:
     paths = StreamPaths.fresh(spark, "stream_country_sentiment")
-    finish(start_country_sentiment(spark, table_glob(root, "feed_messages"), inputs.lexicon(spark, root), paths, phrases, languages))
+    finish(start_country_sentiment(spark, table_glob(root, "feed_messages"), inputs.inline_lexicon(spark, root), paths, phrases, languages))
     return sinks.latest_batch(spark, paths.out).select("country", *SUMMARY)
 
 
@@ -114,7 +114,7 @@ def start_line_country_sentiment(
 
 def stream_line_country_sentiment(spark: SparkSession, root: str) -> DataFrame:
     paths = StreamPaths.fresh(spark, "stream_line_country_sentiment")
-    finish(start_line_country_sentiment(spark, table_glob(root, "feed_lines"), inputs.lexicon(spark, root), paths))
+    finish(start_line_country_sentiment(spark, table_glob(root, "feed_lines"), inputs.inline_lexicon(spark, root), paths))
     return sinks.latest_batch(spark, paths.out).select("country", *SUMMARY)
 
 
@@ -167,7 +167,7 @@ class LiveGeoDashboard:
 def live_geo_dashboard(spark: SparkSession, root: str) -> DataFrame:
     dim = geo.country_dimension(read_table(spark, root, "countries"))
     # The first micro-batch takes every file already present, so one batch covers the table.
-    board = LiveGeoDashboard(spark, table_glob(root, "feed_lines"), inputs.lexicon(spark, root), dim,
+    board = LiveGeoDashboard(spark, table_glob(root, "feed_lines"), inputs.inline_lexicon(spark, root), dim,
                              name=f"alltweets_{uuid.uuid4().hex[:8]}", max_files_per_trigger=None)
     board.await_batches(1)
     view = board.refresh()
@@ -258,7 +258,7 @@ def start_windowed_country_sentiment(
 
 def windowed_country_sentiment(spark: SparkSession, root: str) -> DataFrame:
     paths = StreamPaths.fresh(spark, "windowed_country_sentiment")
-    finish(start_windowed_country_sentiment(spark, table_glob(root, "feed_messages"), inputs.lexicon(spark, root), paths))
+    finish(start_windowed_country_sentiment(spark, table_glob(root, "feed_messages"), inputs.inline_lexicon(spark, root), paths))
     return sinks.latest_per_key(spark, paths.out, ["window_start", "country"])
 
 

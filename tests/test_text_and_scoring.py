@@ -118,3 +118,21 @@ def test_scores_stay_in_range(spark):
         assert -1 <= r.polarity <= 1 and 0 <= r.subjectivity <= 1
         assert -1 < r.compound < 1
         assert math.isclose(r.neg + r.neu + r.pos, 1.0, abs_tol=1e-9)
+
+
+def test_join_form_equals_inline_form(spark, sf001):
+    from postpulse.plans import inputs
+    from postpulse.sources.tables import read_table
+
+    table = read_table(spark, sf001, "lexicon")
+    inline = inputs.lexicon(spark, sf001)
+    posts = inputs.posts(spark, sf001).select("msg_seq", "post_text", "text")
+    a = with_intensity(with_polarity(posts, "post_text", inline, key="msg_seq"), "text", inline, key="msg_seq")
+    b = with_intensity(with_polarity(posts, "post_text", table, key="msg_seq"), "text", table, key="msg_seq")
+    cols = ["msg_seq", "polarity", "subjectivity", "neg", "neu", "pos", "compound"]
+    got = {r[0]: r for r in b.select(*cols).collect()}
+    want = a.select(*cols).collect()
+    assert len(got) == len(want) > 0
+    for r in want:
+        for x, y in zip(r, got[r[0]]):
+            assert math.isclose(x, y, abs_tol=1e-12)
