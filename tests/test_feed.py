@@ -37,3 +37,13 @@ def test_statuses_and_fallbacks(spark):
     bad = {r.msg_seq: r.reason for r in malformed_messages(_feed(spark, values)).collect()}
     assert bad == {0: "unparsable", 1: "no_text", 2: "unparsable", 3: "unparsable", 4: "unparsable", 5: "no_text"}
     assert feed_posts(_feed(spark, values)).count() == 5
+
+
+def test_relayed_lines_are_one_post_per_line(spark, sf0001, tmp_path):
+    from postpulse.plans.relay_jobs import relay_tagged_lines
+
+    out = str(tmp_path / "lines")
+    lines = relay_tagged_lines(spark, sf0001, out=out).collect()
+    back = spark.read.option("lineSep", "\n").text(out).collect()
+    assert lines and sorted(r.line for r in lines) == sorted(r.value for r in back)
+    assert all("\n" not in r.line and " p_" in r.line for r in lines)
