@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import col_, space_words
+from postpulse.session import checkpointed
 
 
 def tag_uses(df: DataFrame, hashtags: str = "hashtags", keep: Sequence[str] = ()) -> DataFrame:
@@ -65,8 +66,8 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank: str = "rank") -> D
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    ordered = checkpointed(ordered)
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -13,12 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.session import shared_dir
-
-
-def _checkpoint(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from postpulse.session import checkpointed as _checkpoint
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app_name: str = "postpulse", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -48,6 +48,12 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised to the shared work folder with its lineage cut (survives executor loss)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared work folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
