@@ -1,22 +1,23 @@
 """Supervised sentiment: a text classifier trained on human ratings.
 
-Features are hashed, IDF-weighted word counts of the post text plus its
-lexicon polarity and subjectivity; the model is multinomial logistic
-regression from Spark ML.  Rated posts are scored by models that did not see
+Features are the post text's lexicon scores (polarity, subjectivity and the
+four intensity scores), assembled into a dense vector; the model is
+multinomial logistic regression from Spark ML.  With a few thousand rated
+posts these dense features generalise better than hashed word counts.  Rated posts are scored by models that did not see
 them (k folds by a hash of the post id); all other posts by a model fitted on
-every rated post, which is saved.
+every rated post, which is saved together with the feature stages.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import LEXICON_TOKEN_PATTERN
+from postpulse.session import checkpointed
 
 LABELS = (-1, 0, 1)
 
@@ -33,18 +34,17 @@ def majority_label(ratings: DataFrame) -> DataFrame:
     )
 
 
-def _pipeline(text: str, numeric: list[str]) -> Pipeline:
-    tok = RegexTokenizer(inputCol=text, outputCol="_words", pattern=LEXICON_TOKEN_PATTERN, gaps=False, toLowercase=True)
-    tf = HashingTF(inputCol="_words", outputCol="_tf", numFeatures=1 << 16)
-    idf = IDF(inputCol="_tf", outputCol="_tfidf", minDocFreq=2)
-    feats = VectorAssembler(inputCols=["_tfidf", *numeric], outputCol="features", handleInvalid="keep")
-    lr = LogisticRegression(
-        featuresCol="features", labelCol="_y", family="multinomial", maxIter=100, regParam=0.02, elasticNetParam=0.0
+def _features(numeric: list[str]) -> Pipeline:
+    return Pipeline(stages=[VectorAssembler(inputCols=numeric, outputCol="features", handleInvalid="keep")])
+
+
+def _classifier() -> LogisticRegression:
+    return LogisticRegression(
+        featuresCol="features", labelCol="_y", family="multinomial", maxIter=50, regParam=0.02, elasticNetParam=0.0
     )
-    return Pipeline(stages=[tok, tf, idf, feats, lr])
 
 
-def _predict(model: PipelineModel, df: DataFrame) -> DataFrame:
+def _predict(model, df: DataFrame) -> DataFrame:
     scored = model.transform(df)
     probs = vector_to_array("probability")
     return scored.select(
@@ -55,26 +55,28 @@ def _predict(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def train_and_predict(
-    posts: DataFrame, targets: DataFrame, text: str, numeric: list[str], folds: int, model_path: str | None
+    posts: DataFrame, targets: DataFrame, numeric: list[str], folds: int, model_path: str | None
 ) -> DataFrame:
     """``(id, label, confidence)`` for every post; rated posts get out-of-fold predictions.
 
-    ``posts`` has one row per ``id`` with ``text`` and the ``numeric`` features;
-    ``targets`` has ``post_id`` and ``target`` in (-1, 0, 1).
+    ``posts`` has one row per ``id`` with the ``numeric`` feature columns;
+    ``targets`` has ``post_id`` and ``target`` in (-1, 0, 1).  The features are
+    checkpointed once and every fold's model trains on them.
     """
     data = posts.join(targets, posts["id"] == targets["post_id"], "left").withColumn(
         "_fold", F.pmod(F.xxhash64("id"), F.lit(folds))
     )
-    rated = data.where(F.col("target").isNotNull()).withColumn("_y", (F.col("target") + 1).cast("double")).cache()
-    unrated = data.where(F.col("target").isNull())
-    pipe = _pipeline(text, numeric)
+    featurizer = _features(numeric).fit(data)
+    feats = checkpointed(featurizer.transform(data).select("id", "_fold", "target", "features"))
+    rated = feats.where(F.col("target").isNotNull()).withColumn("_y", (F.col("target") + 1).cast("double"))
+    unrated = feats.where(F.col("target").isNull())
     parts = []
     for f in range(folds):
-        model = pipe.fit(rated.where(F.col("_fold") != f))
+        model = _classifier().fit(rated.where(F.col("_fold") != f))
         parts.append(_predict(model, rated.where(F.col("_fold") == f)))
-    final = pipe.fit(rated)
+    final = _classifier().fit(rated)
     if model_path:
-        final.write().overwrite().save(model_path)
+        PipelineModel(stages=[*featurizer.stages, final]).write().overwrite().save(model_path)
     parts.append(_predict(final, unrated))
     out = parts[0]
     for p in parts[1:]:

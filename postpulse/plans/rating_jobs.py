@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.functions.sentiment import with_intensity
 from postpulse.functions.text import lexicon_tokens
 from postpulse.operators.classify import majority_label, train_and_predict
 from postpulse.operators.joins import broadcast_if_small
@@ -74,10 +75,12 @@ def rated_word_polarity(spark: SparkSession, root: str, min_posts: int = MIN_POS
 def sentiment_classifier(spark: SparkSession, root: str, folds: int = FOLDS, model_path: str | None = None) -> DataFrame:
     """A label in (-1, 0, 1) and a confidence for every post id, learned from human ratings."""
     firsts = first_deliveries(inputs.posts(spark, root))
-    scored = inputs.score_posts(firsts, inputs.lexicon(spark, root), key="id")
+    lex = inputs.lexicon(spark, root)
+    scored = with_intensity(inputs.score_posts(firsts, lex, key="id"), "post_text", lex, key="id")
     targets = majority_label(kept_ratings(read_table(spark, root, "post_ratings"), firsts))
     path = model_path or f"{run_dir(spark, 'sentiment_model')}/model"
-    return train_and_predict(scored, targets, "clean", ["polarity", "subjectivity"], folds, path)
+    features = ["polarity", "subjectivity", "neg", "neu", "pos", "compound"]
+    return train_and_predict(scored, targets, features, folds, path)
 
 
 # Reference statements of the jobs above, in DuckDB SQL (used by the tests).

@@ -84,5 +84,6 @@ def write_summary_csv(summary: DataFrame, path: str) -> None:
         .coalesce(1)
         .write.mode("errorifexists")
         .option("header", "true")
+        .option("emptyValue", "")
         .csv(path)
     )
