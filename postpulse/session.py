@@ -49,9 +49,17 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` materialised to the shared work folder with its lineage cut (survives executor loss)."""
+    """``df`` materialised to the shared work folder with its lineage cut (survives executor loss).
+
+    The input is persisted while it is checkpointed, so the checkpoint writer
+    reads the computed rows instead of computing them a second time.
+    """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist()
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
