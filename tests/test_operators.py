@@ -132,3 +132,17 @@ def test_subscription_forms_agree(spark):
     want = [(1, 11), (1, 21), (2, 22), (3, 23)]
     assert sorted(tuple(r) for r in inline) == want
     assert sorted(tuple(r) for r in joined) == want
+
+
+def test_country_csv_keeps_na_and_file_order(spark, tmp_path):
+    from postpulse.sources.countries import read_countries_csv
+
+    path = tmp_path / "countries.csv"
+    path.write_text(
+        "Country,Alpha-2code,Alpha-3code,Numericcode,Latitude,Longitude\n"
+        "Russian Federation,RU,RUS,643,61,99\nRussia,RU,RUS,643,61,99\nNamibia,NA,NAM,516,-22,18\n"
+        '"Korea, Republic of",KR,KOR,410,36,128\n'
+    )
+    dim = country_dimension(read_countries_csv(spark, str(path)))
+    got = {r.alpha2: (r.country_name, r.row_no) for r in dim.collect()}
+    assert got == {"RU": ("Russian Federation", 1), "NA": ("Namibia", 3), "KR": ("Korea, Republic of", 4)}
