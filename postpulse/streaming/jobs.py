@@ -58,16 +58,34 @@ def _trigger(every: str | None, override: dict | None) -> dict:
     return {"processingTime": every} if every else DRAIN
 
 
-def finish(query: StreamingQuery) -> None:
-    """Process everything available, then stop; re-raise a failure of the query."""
-    if query.isActive:
+def finish(query: StreamingQuery, expected_rows: int | None = None, timeout_s: float = 3600.0) -> None:
+    """Process everything available, then stop; re-raise a failure of the query.
+
+    With ``expected_rows`` (the rows a finite source holds) the query stops as
+    soon as its progress reports have covered them, instead of waiting for a
+    further trigger to find no new data.
+    """
+    if query.isActive and expected_rows is None:
         query.processAllAvailable()
+    elif query.isActive:
+        seen: dict[int, int] = {}
+        deadline = time.monotonic() + timeout_s
+        while query.isActive and sum(seen.values()) < expected_rows:
+            for p in query.recentProgress:
+                seen[p["batchId"]] = p["numInputRows"]
+            if time.monotonic() > deadline:
+                raise TimeoutError("stream did not read the expected rows in time")
+            time.sleep(0.05)
     query.stop()
     err = query.exception()
     if err is not None:
         raise err
 
 
+def _rows_in(spark: SparkSession, path: str) -> int:
+    return spark.read.parquet(path).count()
+
+
 def _foreach(df: DataFrame, mode: str, paths: StreamPaths, trigger: dict, sink, name: str | None = None):
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", paths.checkpoint).trigger(**trigger)
     if name:
@@ -86,9 +104,11 @@ def start_country_sentiment(
     phrases: Sequence[str] = ("prince",),
     languages: Sequence[str] | None = ("en",),
     trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """Country sentiment since start-up, re-emitted whole every 5 seconds (complete mode)."""
-    summary = country_sentiment_of(feed_posts(feed_stream(spark, feed_path)), lexicon, phrases, languages)
+    posts = feed_posts(feed_stream(spark, feed_path, partitions=partitions))
+    summary = country_sentiment_of(posts, lexicon, phrases, languages)
     return _foreach(summary, "complete", paths, _trigger(SUMMARY_TRIGGER, trigger), sinks.versioned_sink(paths.out))
 
 
@@ -96,7 +116,12 @@ def stream_country_sentiment(
     spark: SparkSession, root: str, phrases: Sequence[str] = ("prince",), languages: Sequence[str] | None = ("en",)
 ) -> DataFrame:
     paths = StreamPaths.fresh(spark, "stream_country_sentiment")
-    finish(start_country_sentiment(spark, table_glob(root, "feed_messages"), inputs.inline_lexicon(spark, root), paths, phrases, languages))
+    source = table_glob(root, "feed_messages")
+    query = start_country_sentiment(
+        spark, source, inputs.inline_lexicon(spark, root), paths, phrases, languages,
+        partitions=spark.sparkContext.defaultParallelism,
+    )
+    finish(query, expected_rows=_rows_in(spark, source))
     return sinks.latest_batch(spark, paths.out).select("country", *SUMMARY)
 
 
@@ -104,17 +129,27 @@ def stream_country_sentiment(
 
 
 def start_line_country_sentiment(
-    spark: SparkSession, lines_path: str, lexicon: Lexicon, paths: StreamPaths, trigger: dict | None = None, show_rows: int = 1000
+    spark: SparkSession,
+    lines_path: str,
+    lexicon: Lexicon,
+    paths: StreamPaths,
+    trigger: dict | None = None,
+    show_rows: int = 1000,
+    partitions: int | None = None,
 ) -> StreamingQuery:
     """The line summary in complete mode every 5 seconds, printing each trigger's whole result."""
-    summary = line_country_sentiment_of(line_stream(spark, lines_path), lexicon)
+    summary = line_country_sentiment_of(line_stream(spark, lines_path, partitions=partitions), lexicon)
     sink = sinks.versioned_sink(paths.out, show_rows=show_rows)
     return _foreach(summary, "complete", paths, _trigger(SUMMARY_TRIGGER, trigger), sink)
 
 
 def stream_line_country_sentiment(spark: SparkSession, root: str) -> DataFrame:
     paths = StreamPaths.fresh(spark, "stream_line_country_sentiment")
-    finish(start_line_country_sentiment(spark, table_glob(root, "feed_lines"), inputs.inline_lexicon(spark, root), paths))
+    source = table_glob(root, "feed_lines")
+    query = start_line_country_sentiment(
+        spark, source, inputs.inline_lexicon(spark, root), paths, partitions=spark.sparkContext.defaultParallelism
+    )
+    finish(query, expected_rows=_rows_in(spark, source))
     return sinks.latest_batch(spark, paths.out).select("country", *SUMMARY)
 
 

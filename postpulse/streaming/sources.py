@@ -12,21 +12,34 @@ def table_glob(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
-def parquet_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def parquet_stream(
+    spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = 1, partitions: int | None = None
+) -> DataFrame:
+    """Rows of Parquet files arriving under ``path``.
+
+    ``partitions`` redistributes each micro-batch round-robin before any work,
+    for micro-batches of a few large-row-group files that would otherwise be
+    parsed by a few tasks.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    df = reader.parquet(path)
+    return df.repartition(partitions) if partitions else df
 
 
-def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def feed_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = 1, partitions: int | None = None
+) -> DataFrame:
     """Feed messages (``msg_seq, received_at, track, value``) arriving as Parquet files under ``path``."""
-    return parquet_stream(spark, path, FEED_MESSAGES, max_files_per_trigger)
+    return parquet_stream(spark, path, FEED_MESSAGES, max_files_per_trigger, partitions)
 
 
-def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def line_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = 1, partitions: int | None = None
+) -> DataFrame:
     """Tagged lines (``line_seq, received_at, value``) arriving as Parquet files under ``path``."""
-    return parquet_stream(spark, path, FEED_LINES, max_files_per_trigger)
+    return parquet_stream(spark, path, FEED_LINES, max_files_per_trigger, partitions)
 
 
 def text_line_stream(spark: SparkSession, fmt: str = "text", **options) -> DataFrame:
