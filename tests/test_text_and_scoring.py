@@ -5,7 +5,6 @@ import math
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from postpulse.functions.lexicon import lexicon_from_rows
 from postpulse.functions.sentiment import with_intensity, with_polarity
