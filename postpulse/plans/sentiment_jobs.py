@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.sentiment import with_intensity, with_polarity
 from postpulse.functions.text import clean_text, line_country
+from postpulse.functions.timeparse import hour_start
 from postpulse.operators.filters import keyword_filter, language_filter
 from postpulse.operators.subscriptions import match_subscriptions
 from postpulse.operators.summary import sentiment_summary
@@ -56,6 +57,20 @@ def keyword_country_sentiment(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def keyword_hourly_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Posts and mean scores per subscription and hour of post time, to follow a phrase's reception."""
+    lex = inputs.lexicon(spark, root)
+    subs = read_table(spark, root, "subscriptions")
+    dated = inputs.posts(spark, root).where(F.col("created_at").isNotNull())
+    matched = match_subscriptions(dated, subs)
+    scored = inputs.score_posts(matched, lex).withColumn("sub_id", F.explode("sub_ids"))
+    return scored.groupBy("sub_id", hour_start("created_at").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.avg("polarity").alias("avg_polarity"),
+        F.avg("subjectivity").alias("avg_subjectivity"),
+    )
+
+
 def language_country_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Sentiment of all posts by declared language (null is a group) and country."""
     lex = inputs.lexicon(spark, root)
@@ -161,3 +176,24 @@ SELECT country, {_r.SUMMARY_SELECT}
 FROM feed_posts JOIN scores ON feed_posts.msg_seq = scores.k
 GROUP BY country
 """
+
+KEYWORD_HOURLY_SENTIMENT_SQL = f"""
+WITH {_r.FEED_POSTS},
+dated AS (
+  SELECT p.*, timezone('UTC', try_strptime(s.j->>'$.created_at', '%a %b %d %H:%M:%S %z %Y')) AS created_at
+  FROM feed_posts p JOIN feed_status s ON p.msg_seq = s.msg_seq
+),
+terms AS (SELECT sub_id, langs, list_filter(string_split(lower(keyword), ' '), lambda t: t <> '') AS terms FROM subscriptions),
+matched AS (
+  SELECT d.*, s.sub_id FROM dated d, terms s
+  WHERE d.created_at IS NOT NULL AND len(s.terms) > 0
+    AND list_has_all({_r.MATCH_TOKENS}, s.terms)
+    AND (s.langs IS NULL OR list_contains(s.langs, d.lang))
+),
+scoring_input AS (SELECT msg_seq AS k, {_r.CLEAN_POST} AS clean FROM feed_posts),
+{_r.SCORES}
+SELECT sub_id, date_trunc('hour', created_at) AS window_start, count(*) AS posts,
+       avg(polarity) AS avg_polarity, avg(subjectivity) AS avg_subjectivity
+FROM matched JOIN scores ON matched.msg_seq = scores.k
+GROUP BY 1, 2
+"""
