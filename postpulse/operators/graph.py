@@ -47,9 +47,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     )
     for _ in range(max_rounds):
         nxt = _checkpoint(_small_star(_large_star(current)))
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        # Both edge sets are distinct: equal sizes and an empty one-way difference mean equal sets.
+        same = nxt.count() == current.count() and nxt.exceptAll(current).limit(1).count() == 0
         current = nxt
-        if changed == 0:
+        if same:
             break
     else:
         raise RuntimeError("connected components did not converge")
