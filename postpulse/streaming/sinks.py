@@ -50,3 +50,13 @@ def latest_batch(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.parquet(path)
     last = df.agg(F.max(VERSION)).first()[0]
     return df.where(F.col(VERSION) == F.lit(last)).drop(VERSION)
+
+
+def start_console(df: DataFrame, mode: str = "append", trigger: dict | None = None, rows: int = 20, checkpoint: str | None = None):
+    """Print each micro-batch of ``df`` with Spark's console sink (a monitoring view, not for storage)."""
+    writer = df.writeStream.format("console").outputMode(mode).option("numRows", rows).option("truncate", "false")
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()

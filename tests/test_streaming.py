@@ -119,3 +119,30 @@ def test_retried_batch_is_replaced_not_duplicated(spark, tmp_path):
     sink(df, 0)
     sink(df, 0)
     assert sinks.all_batches(spark, str(tmp_path / "out")).count() == 1
+
+
+def test_text_line_source_keeps_carriage_returns(spark, tmp_path):
+    from postpulse.streaming.sources import text_line_stream
+
+    src = tmp_path / "lines"
+    src.mkdir()
+    # Made-up relay lines for the test.
+    (src / "a.txt").write_bytes("good show p_NL\r\nbad day p_??\n\nRT @x: hi p_GB\n".encode("utf-8"))
+    lines = text_line_stream(spark, path=str(src))
+    paths = jobs.StreamPaths(str(tmp_path / "out"), str(tmp_path / "ck"))
+    query = lines.writeStream.option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).foreachBatch(
+        sinks.versioned_sink(paths.out)
+    ).start()
+    jobs.finish(query)
+    got = sorted(r.value for r in sinks.all_batches(spark, paths.out).collect())
+    assert got == sorted(["good show p_NL\r", "bad day p_??", "", "RT @x: hi p_GB"])
+
+
+def test_console_sink_runs_to_the_end(spark, replay, tmp_path):
+    _, lines, _ = replay
+    from postpulse.streaming.sources import line_stream
+
+    query = sinks.start_console(line_stream(spark, lines).select("line_seq"), trigger=DRAIN, rows=2,
+                                checkpoint=str(tmp_path / "ck"))
+    query.awaitTermination()
+    assert query.exception() is None
