@@ -64,6 +64,30 @@ class Lexicon:
         return {r[0]: dict(zip(LEXICON_FIELDS, r[1:])) for r in self.rows}
 
 
+# A missing score of an entry counts as neutral: 0 for a term's polarity,
+# subjectivity and valence and for a modifier's boost, 1 for a modifier's factor.
+NEUTRAL_DEFAULTS = {"term": (0.0, 0.0, 0.0, None, None), "modifier": (None, None, None, 1.0, 0.0)}
+
+
+def _neutral(kind, values):
+    defaults = NEUTRAL_DEFAULTS.get(kind)
+    if defaults is None:
+        return tuple(values)
+    return tuple(d if v is None and d is not None else v for v, d in zip(values, defaults))
+
+
+def neutral_entry_columns() -> list[Column]:
+    """The entry fields of a lexicon table with missing scores made neutral (see ``NEUTRAL_DEFAULTS``)."""
+    cols = []
+    for i, field in enumerate(LEXICON_FIELDS[1:]):
+        c = F.col(field).cast("double")
+        for kind, defaults in NEUTRAL_DEFAULTS.items():
+            if defaults[i] is not None:
+                c = F.when((F.col("kind") == kind) & c.isNull(), F.lit(defaults[i])).otherwise(c)
+        cols.append(c.alias(field))
+    return [F.col("kind").cast("string").alias("kind"), *cols]
+
+
 def load_lexicon(lexicon: DataFrame, max_words: int = MAX_INLINE_WORDS) -> Lexicon:
     """Collect a lexicon table after checking it has at most ``max_words`` rows."""
     n = lexicon.limit(max_words + 1).count()
@@ -79,13 +103,13 @@ def load_lexicon(lexicon: DataFrame, max_words: int = MAX_INLINE_WORDS) -> Lexic
     for r in rows:
         if r[0] not in seen:
             seen.add(r[0])
-            kept.append(tuple(r))
+            kept.append((r[0], r[1], *_neutral(r[1], r[2:])))
     return Lexicon(tuple(kept))
 
 
 def lexicon_from_rows(rows) -> Lexicon:
     """Build a lexicon from ``(word, kind, polarity, subjectivity, valence, factor, boost)`` tuples."""
-    return Lexicon(tuple(tuple(r) for r in rows))
+    return Lexicon(tuple((r[0], r[1], *_neutral(r[1], r[2:])) for r in rows))
 
 
 def lexicon_for_scoring(lexicon: DataFrame, max_words: int = MAX_INLINE_WORDS) -> "Lexicon | DataFrame":

@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions.lexicon import LEXICON_FIELDS, Lexicon
+from postpulse.functions.lexicon import Lexicon, neutral_entry_columns
 from postpulse.functions.text import col_, lexicon_tokens
 from postpulse.operators.joins import broadcast_if_small
 
@@ -59,7 +59,7 @@ def with_lexicon_hits(
         return df.withColumn(out, F.transform(tokens, lambda t: F.try_element_at(lex, F.lower(t))))
     if key is None:
         raise ValueError("scoring with a lexicon table needs a unique row key")
-    entry = F.struct(*[F.col(c).cast("string" if c == "kind" else "double").alias(c) for c in LEXICON_FIELDS])
+    entry = F.struct(*neutral_entry_columns())
     table = broadcast_if_small(
         lexicon.where(F.col("word").isNotNull() & F.col("kind").isNotNull())
         .groupBy("word")

@@ -55,7 +55,10 @@ scoring_tokens AS (
   FROM (SELECT k, regexp_extract_all(clean, '[\p{L}'']+') AS tk FROM scoring_input)
 ),
 scoring_hits AS (
-  SELECT t.k, t.i, l.kind, l.polarity, l.subjectivity, l.factor
+  SELECT t.k, t.i, l.kind,
+         CASE WHEN l.kind = 'term' THEN coalesce(l.polarity, 0.0) ELSE l.polarity END AS polarity,
+         CASE WHEN l.kind = 'term' THEN coalesce(l.subjectivity, 0.0) ELSE l.subjectivity END AS subjectivity,
+         CASE WHEN l.kind = 'modifier' THEN coalesce(l.factor, 1.0) ELSE l.factor END AS factor
   FROM scoring_tokens t LEFT JOIN lexicon l ON lower(t.tok) = l.word
 ),
 scoring_ctx AS (

@@ -135,3 +135,16 @@ def test_join_form_equals_inline_form(spark, sf001):
     for r in want:
         for x, y in zip(r, got[r[0]]):
             assert math.isclose(x, y, abs_tol=1e-12)
+
+
+def test_missing_lexicon_scores_count_as_neutral(spark):
+    # Made-up lexicon rows with missing scores, as a damaged export might hold.
+    rows = ROWS + [("crazy", "term", None, 0.9, None, None, None), ("kinda", "modifier", None, None, None, None, None)]
+    lex = lexicon_from_rows(rows)
+    df = spark.createDataFrame([("crazy good",), ("kinda good",)], "text string")
+    got = {r.text: r for r in with_intensity(with_polarity(df, "text", lex), "text", lex).collect()}
+    assert math.isclose(got["crazy good"].polarity, 0.3) and math.isclose(got["crazy good"].subjectivity, 0.7)
+    assert math.isclose(got["kinda good"].polarity, 0.6) and math.isclose(got["kinda good"].subjectivity, 0.5)
+    assert all(r.compound is not None for r in got.values())
+    py = polarity_scorer(lex.as_dict())
+    assert py("crazy good") == (got["crazy good"].polarity, got["crazy good"].subjectivity)
