@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm import mixing, piece_codec, token_counts
+from postpulse.llm import html_text, language_filters, mixing, piece_codec, token_counts
 from postpulse.llm.pieces import read_model
 from postpulse.llm.words import stored, word_count
 from postpulse.sources.tables import read_table
@@ -48,3 +48,23 @@ def document_token_counts(spark: SparkSession, root: str, model: str | None = No
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), count("text").alias("n_tokens")
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The article of each web page, without what surrounds it."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", html_text.extract_main_text("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _part(key: str, parts: int) -> Column:
+    """Which of ``parts`` parts a row belongs to, by the CRC-32 of its key as text."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % parts
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.coalesce(_part("doc_id", 4) == 2, F.lit(False))
+    filters = language_filters.learn_filters(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_filters.language_of(filters)("text").alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
