@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm import html_text, language_filters, mixing, piece_codec, token_counts
+from postpulse.llm import html_text, language_filters, mixing, piece_codec, quality_rules, token_counts
 from postpulse.llm.pieces import read_model
 from postpulse.llm.words import stored, word_count
 from postpulse.sources.tables import read_table
@@ -68,3 +68,24 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     filters = language_filters.learn_filters(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language_filters.language_of(filters)("text").alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def labelled_documents(spark: SparkSession, root: str, label: str) -> DataFrame:
+    """``(key, text, label)`` of the documents that have the label."""
+    labels = read_table(spark, root, "labels").select(F.col("doc_id").alias("key"), F.col(label).alias("label"))
+    docs = read_table(spark, root, "documents").select(F.col("doc_id").alias("key"), "text")
+    return docs.join(labels.where("label IS NOT NULL"), "key")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of each document, and whether it passes fixed limits and the learned rules."""
+    rules = quality_rules.learn_rules(labelled_documents(spark, root, "quality"))
+    docs = read_table(spark, root, "documents").select("doc_id", quality_rules.text_statistics(F.col("text")).alias("s"))
+    failed = (F.col("s.n_words") < 20) | (100 * F.col("s.n_repeat_words") > 30 * F.col("s.n_words"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return docs.select(
+        "doc_id",
+        *(F.col(f"s.{name}") for name in counts),
+        failed.alias("base_failed"),
+        (~failed & quality_rules.verdict(rules, F.col("s"))).alias("kept"),
+    )
