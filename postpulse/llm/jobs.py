@@ -8,7 +8,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.llm import html_text, language_filters, mixing, piece_codec, quality_rules, token_counts
+from postpulse.llm import (
+    html_text,
+    language_filters,
+    mixing,
+    piece_codec,
+    quality_rules,
+    token_counts,
+    toxicity,
+)
 from postpulse.llm.pieces import read_model
 from postpulse.llm.words import stored, word_count
 from postpulse.sources.tables import read_table
@@ -89,3 +97,10 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
         failed.alias("base_failed"),
         (~failed & quality_rules.verdict(rules, F.col("s"))).alias("kept"),
     )
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How severe the toxicity of each document is expected to be, and whether it counts as toxic."""
+    model = toxicity.learn_severity(labelled_documents(spark, root, "toxic"))
+    found = read_table(spark, root, "documents").select("doc_id", toxicity.severity_of(model)("text").alias("found"))
+    return found.select("doc_id", F.col("found.severity").alias("severity"), F.col("found.toxic").alias("toxic"))
