@@ -14,6 +14,7 @@ from postpulse.llm import (
     mixing,
     piece_codec,
     quality_rules,
+    shingle_join,
     token_counts,
     toxicity,
 )
@@ -104,3 +105,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.learn_severity(labelled_documents(spark, root, "toxic"))
     found = read_table(spark, root, "documents").select("doc_id", toxicity.severity_of(model)("text").alias("found"))
     return found.select("doc_id", F.col("found.severity").alias("severity"), F.col("found.toxic").alias("toxic"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that each document belongs to, named by its smallest id."""
+    return shingle_join.near_duplicates(read_table(spark, root, "documents"), words=4, percent=85)
