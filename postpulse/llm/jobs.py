@@ -39,14 +39,14 @@ def _sha256(text: Column) -> Column:
 
 def piece_round_trip(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
     """Number and digest of each document's SentencePiece ids, and digest of the text they decode to."""
-    pieces = read_model(model)
-    encode, decode = piece_codec.encoder(pieces), piece_codec.decoder(pieces)
-    ids = read_table(spark, root, "documents").select("doc_id", encode("text").alias("ids"))
-    return ids.select(
+    coded = read_table(spark, root, "documents").select(
+        "doc_id", piece_codec.round_trip(read_model(model))("text").alias("coded")
+    )
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
-        _sha256(decode("ids")).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        _sha256(F.array_join(F.col("coded.ids").cast("array<string>"), ",")).alias("ids_sha256"),
+        _sha256(F.col("coded.text")).alias("decoded_sha256"),
     )
 
 

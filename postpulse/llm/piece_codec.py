@@ -12,8 +12,7 @@ any length are encoded whole.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,18 +22,37 @@ from sentencepiece import SentencePieceProcessor
 
 from postpulse.llm.pieces import MarkedWords
 
+#: Rows that are encoded before their results leave the task.
+ROWS = 256
+
+
+def _few(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for rows in batches:
+        for start in range(0, len(rows), ROWS):
+            yield rows.slice(start, ROWS)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, np.int32).tobytes()
+
+
+def _encode(words: MarkedWords, texts: Iterable[str | None]) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(ids), np.int32) for ids in words.values(texts)]
+
+
+def _id_lists(ids: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
+
 
 def encoder(model: bytes) -> Callable[[Column], Column]:
     """A column function from a text to its ids (``array<int>``), without begin and end ids."""
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = MarkedWords(model, tuple)
-        for texts in batches:
-            by_word = words.values(text.as_py() for text in texts)
-            ids = [np.fromiter(chain.from_iterable(x), np.int32) for x in by_word]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
+        words = MarkedWords(model, _packed)
+        for texts in _few(batches):
+            yield _id_lists(_encode(words, texts.to_pylist()))
 
     return encode
 
@@ -45,7 +63,21 @@ def decoder(model: bytes) -> Callable[[Column], Column]:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = SentencePieceProcessor(model_proto=model)
-        for ids in batches:
+        for ids in _few(batches):
             yield pa.array([pieces.decode(x.as_py() or []) for x in ids], pa.string())
 
     return decode
+
+
+def round_trip(model: bytes) -> Callable[[Column], Column]:
+    """A column function from a text to a struct of its ``ids`` and the ``text`` they decode to."""
+
+    @F.arrow_udf("ids array<int>, text string")
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words = MarkedWords(model, _packed)
+        for texts in _few(batches):
+            ids = _encode(words, texts.to_pylist())
+            decoded = pa.array([words.model.decode(x.tolist()) for x in ids], pa.string())
+            yield pa.StructArray.from_arrays([_id_lists(ids), decoded], ["ids", "text"])
+
+    return encode_and_decode
