@@ -79,16 +79,19 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
 
 
-def labelled_documents(spark: SparkSession, root: str, label: str) -> DataFrame:
-    """``(key, text, label)`` of the documents that have the label."""
-    labels = read_table(spark, root, "labels").select(F.col("doc_id").alias("key"), F.col(label).alias("label"))
-    docs = read_table(spark, root, "documents").select(F.col("doc_id").alias("key"), "text")
-    return docs.join(labels.where("label IS NOT NULL"), "key")
+def document_texts(spark: SparkSession, root: str) -> DataFrame:
+    """``(key, text)`` of the documents."""
+    return read_table(spark, root, "documents").select(F.col("doc_id").alias("key"), "text")
+
+
+def document_labels(spark: SparkSession, root: str, label: str) -> DataFrame:
+    """``(key, label)`` of the labelled documents."""
+    return read_table(spark, root, "labels").select(F.col("doc_id").alias("key"), F.col(label).alias("label"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Statistics of each document, and whether it passes fixed limits and the learned rules."""
-    rules = quality_rules.learn_rules(labelled_documents(spark, root, "quality"))
+    rules = quality_rules.learn_rules(document_texts(spark, root), document_labels(spark, root, "quality"))
     docs = read_table(spark, root, "documents").select("doc_id", quality_rules.text_statistics(F.col("text")).alias("s"))
     failed = (F.col("s.n_words") < 20) | (100 * F.col("s.n_repeat_words") > 30 * F.col("s.n_words"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -102,7 +105,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """How severe the toxicity of each document is expected to be, and whether it counts as toxic."""
-    model = toxicity.learn_severity(labelled_documents(spark, root, "toxic"))
+    model = toxicity.learn_severity(document_texts(spark, root), document_labels(spark, root, "toxic"))
     found = read_table(spark, root, "documents").select("doc_id", toxicity.severity_of(model)("text").alias("found"))
     return found.select("doc_id", F.col("found.severity").alias("severity"), F.col("found.toxic").alias("toxic"))
 

@@ -23,7 +23,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.words import WORD
+from postpulse.llm.words import WORD, labelled_sample
 
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 8
@@ -178,15 +178,12 @@ def cover(values: dict[str, np.ndarray], bad: np.ndarray, precision: float = 0.9
     return rules
 
 
-def learn_rules(labelled: DataFrame, sample: int = 8_000) -> list[Rule]:
-    """Rules that reject what is labelled 0, from rows of ``(key, text, label)``.
+def learn_rules(texts: DataFrame, labels: DataFrame, sample: int = 8_000) -> list[Rule]:
+    """Rules that reject what is labelled 0, from ``(key, text)`` and ``(key, label)``.
 
-    ``sample`` bounds the rows learned from, which are those with the smallest hash
-    of ``key``.  Rows with a null label are left out.
+    ``sample`` bounds the labels learned from (see ``labelled_sample``).
     """
-    # Keys first: texts are read and described for the sample only.
-    keys = labelled.where("label IS NOT NULL").select("key", "label").orderBy(F.xxhash64("key"), "key", "label").limit(sample)
-    chosen = labelled.select("key", "text").join(keys, "key").select("key", "label", text_statistics(F.col("text")).alias("s"))
+    chosen = labelled_sample(texts, labels, sample).select("key", "label", text_statistics(F.col("text")).alias("s"))
     rows = chosen.select("key", "label", *(_ratio(F.col("s"), name).alias(name) for name in RATIOS)).collect()
     rows.sort(key=lambda row: (row.key, tuple(row)))
     if len({row.label == 0 for row in rows}) < 2:

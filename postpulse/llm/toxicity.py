@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.words import stored
+from postpulse.llm.words import labelled_sample, stored
 
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = range(4, 9)
@@ -132,14 +132,16 @@ def fit_grades(x: np.ndarray, grade: np.ndarray, steps: int = 400, rate: float =
     return p[: x.shape[1]], p[x.shape[1]] + np.concatenate([[0.0], np.cumsum(np.exp(p[x.shape[1] + 1 :]))])
 
 
-def learn_severity(labelled: DataFrame, sample: int = 10_000, most_features: int = 1_000) -> SeverityModel:
-    """A model from rows of ``(key, text, label)``, label 1 being toxic and 0 clean.
+def learn_severity(
+    texts: DataFrame, labels: DataFrame, sample: int = 10_000, most_features: int = 1_000
+) -> SeverityModel:
+    """A model from ``(key, text)`` and ``(key, label)``, label 1 being toxic and 0 clean.
 
-    ``sample`` bounds the rows learned from, which are those with the smallest hash
-    of ``key``; ``most_features`` bounds the model.
+    ``sample`` bounds the labels learned from (see ``labelled_sample``), and
+    ``most_features`` the model.
     """
-    keys = labelled.where("label IN (0, 1)").select("key", "label").orderBy(F.xxhash64("key"), "key", "label").limit(sample)
-    rows = stored(labelled.select("key", "text").join(keys, "key").select("key", "text", F.col("label").cast("int").alias("toxic")), "toxicity-sample")
+    labelled = labelled_sample(texts, labels.where("label IN (0, 1)"), sample)
+    rows = stored(labelled.select("key", "text", F.col("label").cast("int").alias("toxic")), "toxicity-sample")
     chosen = _associated_features(rows, most_features)
     model = SeverityModel([f for f, _ in chosen], np.zeros(len(chosen)), np.full(GRADES - 1, 1e9))
 

@@ -16,6 +16,16 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def labelled_sample(texts: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """``(key, text, label)`` for at most ``size`` labels, those with the smallest hash of their key.
+
+    ``texts`` has ``(key, text)``, ``labels`` ``(key, label)``; null labels are left out.
+    The sampled labels go to the texts, which are read once and not shuffled.
+    """
+    sample = labels.where("label IS NOT NULL").select("key", "label").orderBy(F.xxhash64("key"), "key", "label").limit(size)
+    return texts.select("key", "text").join(F.broadcast(sample), "key")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 
