@@ -27,8 +27,8 @@ from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType, StructField, StructType
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = set(
@@ -53,6 +53,8 @@ NEGATED = {"has", "no", "with", "without"}
 ENDS_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 MARKS = re.compile(r"[.,;:!?¿¡…。，、；：！？]")
 SPACE = re.compile(r"\s+")
+#: Pages whose texts leave a task together.
+ROWS = 256
 #: Weights of a block and its neighbours in smoothing; share of the best path's score that a path needs.
 SMOOTHING, LEAST_SHARE = np.array([0.25, 0.5, 0.25]), 0.05
 
@@ -175,8 +177,15 @@ def main_text(html: str | None) -> str:
     return "\n".join(text for path, text, *_ in blocks if path in kept)
 
 
-@F.arrow_udf(StringType())
-def extract_main_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """``main_text`` of a column of pages."""
-    for pages in batches:
-        yield pa.array([main_text(page.as_py()) for page in pages], pa.string())
+def main_texts(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:
+    """``pages`` with the column ``html`` replaced by the ``text`` of its article."""
+    kept = [field for field in pages.schema if field.name != html]
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(start, ROWS)
+                texts = pa.array([main_text(page.as_py()) for page in rows[html]], pa.string())
+                yield pa.RecordBatch.from_arrays([*(rows[f.name] for f in kept), texts], [*(f.name for f in kept), text])
+
+    return pages.mapInArrow(extract, StructType([*kept, StructField(text, StringType())]))

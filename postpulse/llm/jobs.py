@@ -61,7 +61,7 @@ def document_token_counts(spark: SparkSession, root: str, model: str | None = No
 
 def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     """The article of each web page, without what surrounds it."""
-    pages = read_table(spark, root, "pages").select("page_id", "url", html_text.extract_main_text("html").alias("text"))
+    pages = html_text.main_texts(read_table(spark, root, "pages").select("page_id", "url", "html"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
 
 
