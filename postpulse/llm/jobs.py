@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from postpulse.llm import (
     html_text,
+    kneser_ney,
     language_filters,
     mixing,
+    multi_index,
     piece_codec,
     quality_rules,
     shingle_join,
@@ -113,3 +115,26 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to, named by its smallest id."""
     return shingle_join.near_duplicates(read_table(spark, root, "documents"), words=4, percent=85)
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding."""
+    vectors = read_table(spark, root, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return multi_index.nearest_neighbours(vectors, F.col("id") % 20 == 0)
+
+
+def document_language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is under a model of four fifths of them, and under their word counts alone."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.coalesce(_part("doc_id", 5) == 1, F.lit(False))
+    model = kneser_ney.learn_bigrams(docs.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), kneser_ney.score_of(model)("text").alias("found"))
+    return scored.select(
+        "doc_id",
+        "held_out",
+        "found.n_tokens",
+        "found.n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "found.base_score",
+        "found.score",
+    )
