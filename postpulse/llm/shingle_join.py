@@ -15,12 +15,18 @@ Segments that are empty on both sides agree without saying anything, so a set wi
 too many of them is also cut by another hash.
 
 **Groups of copies.**  Sets that share a signature are not paired with each other.
-All are compared with the smallest, the pivot.  If two of them are linked and one
-is not linked to the pivot, they share a shingle that the pivot lacks: otherwise
-their difference would be at least as large as the unlinked one's from the pivot.
-So sets that share a pivot and such a shingle form the next, much smaller groups,
-until no group has an unlinked set.  Work grows with the edits, not with the square
-of a group.
+All are compared with one of them, the pivot: the one that shares most signatures
+with others, as an original does with its edited copies.  Suppose two sets are
+linked and one of them is not linked to the pivot.  Then both differ from the pivot
+in some same shingle, or they would be no more alike than that set and the pivot.
+
+* If it is one that the pivot lacks, they meet in the next, much smaller groups, of
+  sets that share a pivot and such a shingle.  The smallest of these are compared pair
+  by pair, others with a pivot again.
+* If it can only be one that both lack, the other set is smaller than the pivot by at
+  least what the first is beyond the bound.  Few sets are, and these pairs are compared.
+
+So work grows with the edits, and not with the square of a group.
 
 Equal sets are one node throughout.  A text shorter than a shingle is one shingle.
 A text without words, or null, has no shingles and no links, and its component is
@@ -44,6 +50,8 @@ from postpulse.operators.graph import connected_components
 #: Hashes by which the universe is cut, in turn, for sets with too many empty segments.
 CUTS = 4
 ROWS = 512
+#: Sets up to which a group is compared pair by pair.
+SMALL_GROUP = 32
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -188,37 +196,80 @@ def text_sets(texts: DataFrame, words: int) -> DataFrame:
     return found.select("found.*").dropDuplicates(["node"]).select("node", F.size("shingles").cast("long").alias("size"), "shingles")
 
 
-def _pivots(groups: DataFrame, by: list[str]) -> DataFrame:
-    """``(pivot, node)``: each member of a group with an unlinked one, and the group's smallest set."""
-    group = Window.partitionBy(*by)
-    smallest = F.min(F.struct("size", "node")).over(group)["node"]
-    found = groups.withColumn("smallest", smallest).withColumn("open", F.max("unlinked").over(group))
-    return found.where("open AND node <> smallest").select(F.col("smallest").alias("pivot"), "node").distinct()
+def _by_pivot(groups: DataFrame, by: list[str]) -> DataFrame:
+    """``(pivot, node)``: the members of each group with its first node by ``place``."""
+    pivot = F.min(F.struct("place", "node")).over(Window.partitionBy(*by))["node"]
+    return groups.withColumn("pivot", pivot).where("node <> pivot").select("pivot", "node").distinct()
+
+
+def _agreeing(members: DataFrame) -> DataFrame:
+    """``(pivot, node, last)``: what to compare next among sets that agree in a shingle that their pivot lacks.
+
+    ``members`` has a row for each set, its ``former`` pivot and such a ``shingle``.  Small
+    groups are compared pair by pair and done with; others get a pivot again.
+    """
+    group = Window.partitionBy("former", "shingle")
+    # Sets that were both compared with a better pivot meet in that pivot's groups.
+    apart = (F.min("best").over(group) < F.max("best").over(group)) | (F.col("best") == F.col("former"))
+    open_ = F.max("unlinked").over(group) & (F.min("node").over(group) < F.max("node").over(group))
+    found = members.withColumn("open", open_ & apart).withColumn("members", F.count("node").over(group))
+    found = stored(found.where("open").drop("open"), "agreeing")
+    few = found.where(F.col("members") <= SMALL_GROUP)
+    others = few.select("former", "shingle", F.col("node").alias("other"), F.col("best").alias("other_best"))
+    pairs = few.where("unlinked").join(others, ["former", "shingle"]).where("node <> other AND (best <> other_best OR best = former)")
+    pairs = pairs.select(F.least("node", "other").alias("pivot"), F.greatest("node", "other").alias("node")).distinct()
+    many = _by_pivot(found.where(F.col("members") > SMALL_GROUP), ["former", "shingle"])
+    return pairs.withColumn("last", F.lit(True)).union(many.withColumn("last", F.lit(False)))
+
+
+def shared_signatures(signed: DataFrame) -> DataFrame:
+    """``(group, node, place)`` of the signatures that several sets have; sets that share most come first."""
+    group = Window.partitionBy("group")
+    several = signed.withColumn("more", F.min("node").over(group) < F.max("node").over(group)).where("more")
+    several = stored(several.select("group", "node", "size"), "groups")
+    shared = several.groupBy("node").agg((-F.count("group") * 1000 / F.max("size")).cast("long").alias("place"))
+    return several.select("group", "node").join(shared, "node")
 
 
 def similar_sets(first: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``(u, v)``: links that connect all linked sets, from ``(pivot, node)`` of the first groups."""
-    pairs, links = first, None
-    small = sets.select(F.col("node").alias("pivot"), F.col("size").alias("pivot_size"), F.col("shingles").alias("pivot_shingles"))
+    """``(u, v)``: links that connect all linked sets, from ``(pivot, node)`` of the first groups.
+
+    ``sets`` has ``(node, place, size, shingles)``.
+    """
+    pairs, links = first.withColumn("last", F.lit(False)), None
+    pivots = sets.select(*(F.col(name).alias(f"pivot_{name}" if name != "node" else "pivot") for name in ("node", "place", "size", "shingles")))
+    added, lacking = F.array_except("shingles", "pivot_shingles"), F.array_except("pivot_shingles", "shingles")
+    both = F.col("size") - F.size("added")
     while True:
-        added = F.array_except("shingles", "pivot_shingles")
-        both = F.col("size") - F.size("added")
         compared = stored(
             pairs.join(sets, "node")
-            .join(small, "pivot")
-            .select("pivot", "node", "size", "pivot_size", added.alias("added"))
+            .join(pivots, "pivot")
+            .select("pivot", "pivot_place", "node", "place", "size", "pivot_size", "last", added.alias("added"), lacking.alias("lacking"))
             .withColumn("unlinked", 100 * both < percent * (F.col("size") + F.col("pivot_size") - both)),
             "compared",
         )
         found = compared.where("NOT unlinked").select(F.col("pivot").alias("u"), F.col("node").alias("v"))
         links = found if links is None else links.union(found)
-        if compared.where("unlinked").isEmpty():
+        members = compared.where("NOT last")
+        if members.where("unlinked").isEmpty():
             return links
         # Linked sets share most of their shingles.  Beyond what one has in common with the pivot, so many
         # are among the added ones that two linked sets agree in one of the first few, in order of hash.
         few = F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1
-        groups = compared.select("pivot", "node", "size", "unlinked", F.explode(F.slice("added", F.lit(1), few)).alias("shingle"))
-        pairs = _pivots(groups, ["pivot", "shingle"])
+        best = F.min(F.struct("pivot_place", "pivot")).over(Window.partitionBy("node"))["pivot"]
+        first_added = F.explode(F.slice("added", F.lit(1), few)).alias("shingle")
+        groups = members.withColumn("best", best).select(F.col("pivot").alias("former"), "best", "node", "place", "unlinked", first_added)
+        # Sets that agree only in what they lack have few shingles of their own.
+        lean = members.where(F.size("added") <= few).withColumn("differences", F.size("added") + F.size("lacking"))
+        lean = lean.select("pivot", "node", "size", "pivot_size", "unlinked", "differences", F.explode("lacking").alias("shingle"))
+        far = lean.where("unlinked").select("pivot", "shingle", "node", F.col("size").alias("far_size"), "differences")
+        small = lean.where("size < pivot_size").select("pivot", "shingle", F.col("node").alias("other"), "size", "pivot_size")
+        bound = (100 - percent) * (F.col("far_size") + F.col("size")) / (100 + percent)
+        lacking_alike = far.join(small, ["pivot", "shingle"]).where(
+            (F.col("node") != F.col("other")) & (F.col("differences") - bound <= F.col("pivot_size") - F.col("size"))
+        )
+        lacking_alike = lacking_alike.select(F.col("other").alias("pivot"), "node").distinct()
+        pairs = _agreeing(groups).union(lacking_alike.withColumn("last", F.lit(True)))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -228,12 +279,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     """
     texts = docs.select(docs[key].alias("key"), docs[text].alias("text"))
     rows = stored(text_nodes(texts, words), "nodes")
-    groups = text_signatures(texts, words, percent).withColumn("unlinked", F.lit(True))
-    first = stored(_pivots(groups, ["group"]), "pairs")
-    wanted = first.select("node").union(first.select("pivot")).distinct()
+    groups = stored(shared_signatures(text_signatures(texts, words, percent)), "shared")
+    first = _by_pivot(groups, ["group"])
+    wanted = groups.select("node", "place").distinct()
     # One text for each set that is compared.
-    chosen = rows.join(wanted, "node").groupBy("node").agg(F.min("key").alias("key")).withColumnRenamed("node", "wanted")
-    sets = stored(text_sets(texts.join(chosen, "key"), words), "sets")
+    chosen = rows.join(wanted.select("node"), "node").groupBy("node").agg(F.min("key").alias("key")).withColumnRenamed("node", "wanted")
+    sets = stored(text_sets(texts.join(chosen, "key"), words).join(wanted, "node"), "sets")
     links = similar_sets(first, sets, percent)
     labels = connected_components(links.select(F.col("u").alias("node")).union(links.select("v")), links)
     placed = rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
