@@ -294,3 +294,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
         F.col("size").alias("n_shingles"),
         F.when(F.col("key").isNotNull(), F.coalesce("component_id", "key")).alias("component_id"),
     )
+
+
+def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` without near copies: of each group the rows with the smallest key stay.
+
+    Rows that repeat this key all stay.  So do rows with a null key and rows without
+    words, which are in no group.
+    """
+    groups = near_duplicates(docs, key, text, words, percent)
+    copies = groups.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_copy")).distinct()
+    return docs.join(copies, docs[key] == copies["_copy"], "left_anti")

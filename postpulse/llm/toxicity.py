@@ -179,3 +179,14 @@ def severity_of(model: SeverityModel) -> Callable[[Column], Column]:
             yield pa.StructArray.from_arrays([pa.array(above.sum(axis=1)), pa.array(above[:, 0] > 0.5)], ["severity", "toxic"])
 
     return score
+
+
+def without_toxic(docs: DataFrame, model: SeverityModel, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that do not count as toxic, with all their columns."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            above = model.above(x.as_py() for x in batch[text])
+            yield batch.filter(pa.array(above[:, 0] <= 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
