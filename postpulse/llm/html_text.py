@@ -13,6 +13,7 @@ What HTML itself or an element's class, id or role calls something else (menus,
 adverts, notices, forms, reader comments ...) is never a candidate.  Where a
 page marks its main part with ``article`` or ``main``, only that part is, and a
 path in it is left out only if it is far below the best and mostly links.
+Elsewhere paths of mostly links are left out, and paths beside the best one stay.
 
 A null or empty page, and one without an article, give an empty text.  Markup
 may be broken or cut off.  Pages of any length are read whole.
@@ -169,11 +170,11 @@ def main_text(html: str | None) -> str:
         links[path] += linked
         length[path] += len(text)
     best = max(scores, key=scores.get)
-    kept = {
-        path
-        for path, score in scores.items()
-        if score >= LEAST_SHARE * scores[best] or (2 * links[path] < length[path] and (marked or path[:-1] == best[:-1]))
-    }
+    kept = set()
+    for path, score in scores.items():
+        running = 2 * links[path] < length[path]
+        if running and (marked or path[:-1] == best[:-1]) or (running or marked) and score >= LEAST_SHARE * scores[best]:
+            kept.add(path)
     return "\n".join(text for path, text, *_ in blocks if path in kept)
 
 
