@@ -15,7 +15,7 @@ from postpulse.plans import reference_sql as _r
 from postpulse.plans.sentiment_jobs import SUMMARY
 from postpulse.session import run_dir
 from postpulse.sources import archive
-from postpulse.sources.tables import read_table
+from postpulse.sources.tables import read_table, table_path
 
 COLLECTION = ["db", "keyword"]
 
@@ -37,9 +37,13 @@ def archive_catalog(spark: SparkSession, root: str) -> DataFrame:
     return archive.catalog(stored_posts(spark, root))
 
 
-def collection_posts(spark: SparkSession, archive_root: str, db: str, keyword: str) -> DataFrame:
-    """Every document of one collection of a partitioned archive, reading only its partition."""
-    return archive.scan_collection(spark, archive_root, db, keyword).select(
+def archive_collection_posts(spark: SparkSession, root: str, db: str = "news", keyword: str = "prince") -> DataFrame:
+    """Every document of one collection of the stored posts.
+
+    Of a table partitioned by ``db`` and ``keyword`` only that partition is read; otherwise
+    the filter goes down to the scan.
+    """
+    return archive.scan_collection(spark, table_path(root, "archive_posts"), db, keyword).select(
         "oid", "id", "created_at", "text", "full_text", "hashtags"
     )
 

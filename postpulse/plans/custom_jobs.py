@@ -9,11 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postpulse.functions.udf import POLARITY_TYPE, polarity_scorer, with_scorer
-from postpulse.operators.summary import COUNTRY_SUMMARY_SQL
 from postpulse.plans import inputs
 
 POSTS_VIEW = "tweets"
 
+#: How many posts are negative (-1), neutral (0) and positive (1), and from how many places.
+MOODS_SQL = """
+SELECT CAST(sign(sentiment.polarity) AS int) AS mood,
+       count(*) AS posts,
+       count(DISTINCT nullif(country, '??')) AS countries
+FROM {view}
+GROUP BY ALL
+"""
+
 
 def score_with_udf(
     spark: SparkSession,
@@ -43,7 +51,7 @@ def query_posts(view_df: DataFrame, sql: str, view: str = POSTS_VIEW) -> DataFra
     return view_df.sparkSession.sql(sql.format(view=view))
 
 
-def sql_over_posts(spark: SparkSession, root: str, sql: str = COUNTRY_SUMMARY_SQL) -> DataFrame:
-    """Run ``sql`` over a view of all scored posts; by default the country summary."""
+def sql_over_posts(spark: SparkSession, root: str, sql: str = MOODS_SQL) -> DataFrame:
+    """Run ``sql`` over a view of all scored posts; by default the number of posts by mood."""
     view = scored_post_view(inputs.posts(spark, root), inputs.lexicon(spark, root))
     return query_posts(view, sql)

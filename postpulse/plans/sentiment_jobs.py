@@ -168,15 +168,6 @@ GROUP BY tag
 
 LINE_COUNTRY_SENTIMENT_SQL = _r.LINE_SUMMARY
 
-COUNTRY_SENTIMENT_ALL_POSTS_SQL = f"""
-WITH {_r.FEED_POSTS},
-scoring_input AS (SELECT msg_seq AS k, {_r.CLEAN_POST} AS clean FROM feed_posts),
-{_r.SCORES}
-SELECT country, {_r.SUMMARY_SELECT}
-FROM feed_posts JOIN scores ON feed_posts.msg_seq = scores.k
-GROUP BY country
-"""
-
 KEYWORD_HOURLY_SENTIMENT_SQL = f"""
 WITH {_r.FEED_POSTS},
 dated AS (

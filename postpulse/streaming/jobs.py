@@ -35,7 +35,8 @@ from postpulse.streaming.sources import feed_stream, line_stream, table_glob
 
 SUMMARY_TRIGGER = "5 seconds"
 DASHBOARD_TRIGGER = "40 seconds"
-ARRIVAL_WATERMARK = "1 hour"
+#: Size of a sketch of distinct tags as a power of two; 14 keeps estimates within 2% or so.
+SKETCH_BITS = 14
 DRAIN = {"availableNow": True}
 
 
@@ -58,7 +59,7 @@ def _trigger(every: str | None, override: dict | None) -> dict:
     return {"processingTime": every} if every else DRAIN
 
 
-def finish(query: StreamingQuery, expected_rows: int | None = None, timeout_s: float = 3600.0) -> None:
+def finish(query: StreamingQuery, expected_rows: int | None = None) -> None:
     """Process everything available, then stop; re-raise a failure of the query.
 
     With ``expected_rows`` (the rows a finite source holds) the query stops as
@@ -69,12 +70,9 @@ def finish(query: StreamingQuery, expected_rows: int | None = None, timeout_s: f
         query.processAllAvailable()
     elif query.isActive:
         seen: dict[int, int] = {}
-        deadline = time.monotonic() + timeout_s
         while query.isActive and sum(seen.values()) < expected_rows:
             for p in query.recentProgress:
                 seen[p["batchId"]] = p["numInputRows"]
-            if time.monotonic() > deadline:
-                raise TimeoutError("stream did not read the expected rows in time")
             time.sleep(0.05)
     query.stop()
     err = query.exception()
@@ -162,7 +160,7 @@ class LiveGeoDashboard:
 
     def __init__(self, spark: SparkSession, lines_path: str, lexicon: Lexicon, dimension: DataFrame,
                  name: str = "alltweets", trigger: dict | None = None, checkpoint: str | None = None,
-                 max_files_per_trigger: int | None = 1):
+                 max_files_per_trigger: int | None = None):
         self.spark, self.name, self.dimension = spark, name, dimension
         lines = line_stream(spark, lines_path, max_files_per_trigger)
         summary = line_country_sentiment_of(lines, lexicon)
@@ -182,14 +180,11 @@ class LiveGeoDashboard:
             "country", *SUMMARY, "country_name", "alpha3", "latitude", "longitude"
         )
 
-    def await_batches(self, n: int = 1, timeout_s: float = 600.0) -> None:
+    def await_batches(self, n: int = 1) -> None:
         """Block until ``n`` micro-batches have completed."""
-        deadline = time.monotonic() + timeout_s
         while len(self.query.recentProgress) < n:
             if not self.query.isActive:
                 raise self.query.exception() or RuntimeError("dashboard stream stopped")
-            if time.monotonic() > deadline:
-                raise TimeoutError("no micro-batch completed in time")
             time.sleep(0.2)
 
     def stop(self) -> None:
@@ -203,7 +198,7 @@ def live_geo_dashboard(spark: SparkSession, root: str) -> DataFrame:
     dim = geo.country_dimension(read_table(spark, root, "countries"))
     # The first micro-batch takes every file already present, so one batch covers the table.
     board = LiveGeoDashboard(spark, table_glob(root, "feed_lines"), inputs.inline_lexicon(spark, root), dim,
-                             name=f"alltweets_{uuid.uuid4().hex[:8]}", max_files_per_trigger=None)
+                             name=f"alltweets_{uuid.uuid4().hex[:8]}")
     board.await_batches(1)
     view = board.refresh()
     board.stop()
@@ -226,23 +221,35 @@ def stream_running_word_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_batch_word_count(
-    spark: SparkSession, lines_path: str, paths: StreamPaths, trigger: dict | None = None, watermark: str = ARRIVAL_WATERMARK
+    spark: SparkSession,
+    lines_path: str,
+    paths: StreamPaths,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ):
-    """Word counts per one-second window of arrival time; windows older than the watermark leave state."""
-    lines = line_stream(spark, lines_path).withColumn("_arrived", utc_instant("received_at"))
-    counts = (
-        word_uses(lines.withWatermark("_arrived", watermark), keep=["_arrived"])
-        .groupBy(F.window("_arrived", "1 second").alias("_w"), "word")
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select(F.col("_w.start").alias("window_start"), "word", "count")
-    )
-    return _foreach(counts, "update", paths, _trigger(None, trigger), sinks.versioned_sink(paths.out))
+    """Word counts per one-second window of arrival time.
+
+    Each micro-batch writes the counts of its own lines, so the stream keeps no state and a
+    line counts however late its file comes.  ``windowed_word_counts`` adds them up.
+    """
+
+    def count(lines: DataFrame) -> DataFrame:
+        second = F.date_trunc("second", utc_instant("received_at")).alias("window_start")
+        return count_by(word_uses(lines.select("value", second), keep=["window_start"]), ["window_start", "word"])
+
+    sink = sinks.versioned_sink(paths.out, of_batch=count)
+    return _foreach(line_stream(spark, lines_path, max_files_per_trigger), "append", paths, _trigger(None, trigger), sink)
+
+
+def windowed_word_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The word counts of each window over all micro-batches."""
+    return sinks.all_batches(spark, path).groupBy("window_start", "word").agg(F.sum("count").alias("count"))
 
 
 def stream_batch_word_count(spark: SparkSession, root: str) -> DataFrame:
     paths = StreamPaths.fresh(spark, "stream_batch_word_count")
     finish(start_batch_word_count(spark, table_glob(root, "feed_lines"), paths))
-    return sinks.latest_per_key(spark, paths.out, ["window_start", "word"])
+    return windowed_word_counts(spark, paths.out)
 
 
 def start_hashtag_counts(spark: SparkSession, feed_path: str, paths: StreamPaths, trigger: dict | None = None):
@@ -258,23 +265,37 @@ def stream_hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_distinct_hashtags_hourly(
-    spark: SparkSession, feed_path: str, paths: StreamPaths, trigger: dict | None = None, watermark: str = ARRIVAL_WATERMARK
+    spark: SparkSession,
+    feed_path: str,
+    paths: StreamPaths,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ):
-    """HyperLogLog++ count of distinct tags per arrival hour; each hour's state is a fixed-size sketch."""
-    posts = feed_posts(feed_stream(spark, feed_path)).withColumn("_arrived", utc_instant("received_at"))
-    tags = tag_uses(posts.withWatermark("_arrived", watermark), keep=["_arrived"])
-    est = (
-        tags.groupBy(F.window("_arrived", "1 hour").alias("_w"))
-        .agg(F.approx_count_distinct("tag", 0.01).cast("double").alias("distinct_tags"))
-        .select(F.col("_w.start").alias("window_start"), "distinct_tags")
-    )
-    return _foreach(est, "update", paths, _trigger(None, trigger), sinks.versioned_sink(paths.out))
+    """HyperLogLog sketches of the tags of each arrival hour.
+
+    Each micro-batch writes a sketch of fixed size for each hour it has posts of, and
+    ``distinct_hashtags_hourly`` merges them: no state, and no post comes too late.
+    """
+
+    def sketch(messages: DataFrame) -> DataFrame:
+        hour = F.date_trunc("hour", utc_instant("received_at")).alias("window_start")
+        tags = tag_uses(feed_posts(messages).select("hashtags", hour), keep=["window_start"])
+        return tags.groupBy("window_start").agg(F.hll_sketch_agg("tag", SKETCH_BITS).alias("tags"))
+
+    sink = sinks.versioned_sink(paths.out, of_batch=sketch)
+    return _foreach(feed_stream(spark, feed_path, max_files_per_trigger), "append", paths, _trigger(None, trigger), sink)
+
+
+def distinct_hashtags_hourly(spark: SparkSession, path: str) -> DataFrame:
+    """Estimated number of distinct tags of each hour over all micro-batches."""
+    merged = sinks.all_batches(spark, path).groupBy("window_start").agg(F.hll_union_agg("tags").alias("tags"))
+    return merged.select("window_start", F.hll_sketch_estimate("tags").cast("double").alias("distinct_tags"))
 
 
 def approx_distinct_hashtags_hourly(spark: SparkSession, root: str) -> DataFrame:
     paths = StreamPaths.fresh(spark, "approx_distinct_hashtags_hourly")
     finish(start_distinct_hashtags_hourly(spark, table_glob(root, "feed_messages"), paths))
-    return sinks.latest_per_key(spark, paths.out, ["window_start"])
+    return distinct_hashtags_hourly(spark, paths.out)
 
 
 def start_windowed_country_sentiment(

@@ -23,10 +23,16 @@ def write_version(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/{VERSION}={batch_id}")
 
 
-def versioned_sink(path: str, show_rows: int = 0) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch to ``path/batch_id=N`` (and printing it when asked)."""
+def versioned_sink(
+    path: str, show_rows: int = 0, of_batch: Callable[[DataFrame], DataFrame] | None = None
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each batch to ``path/batch_id=N`` (and printing it when asked).
+
+    ``of_batch`` turns a batch into what is written.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = of_batch(batch) if of_batch else batch
         if show_rows:
             print(f"Batch: {batch_id}")
             batch.show(show_rows, truncate=False)

@@ -13,9 +13,9 @@ def table_glob(root: str, name: str) -> str:
 
 
 def parquet_stream(
-    spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = 1, partitions: int | None = None
+    spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None, partitions: int | None = None
 ) -> DataFrame:
-    """Rows of Parquet files arriving under ``path``.
+    """Rows of Parquet files arriving under ``path``; a micro-batch takes all files that are there.
 
     ``partitions`` redistributes each micro-batch round-robin before any work,
     for micro-batches of a few large-row-group files that would otherwise be
@@ -29,14 +29,14 @@ def parquet_stream(
 
 
 def feed_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = 1, partitions: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, partitions: int | None = None
 ) -> DataFrame:
     """Feed messages (``msg_seq, received_at, track, value``) arriving as Parquet files under ``path``."""
     return parquet_stream(spark, path, FEED_MESSAGES, max_files_per_trigger, partitions)
 
 
 def line_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = 1, partitions: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, partitions: int | None = None
 ) -> DataFrame:
     """Tagged lines (``line_seq, received_at, value``) arriving as Parquet files under ``path``."""
     return parquet_stream(spark, path, FEED_LINES, max_files_per_trigger, partitions)

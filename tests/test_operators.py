@@ -10,6 +10,7 @@ from postpulse.operators.counting import desc_then_asc, global_rank, top_k, top_
 from postpulse.operators.geo import country_dimension, with_geography
 from postpulse.operators.graph import connected_components, pagerank
 from postpulse.operators.sketches import count_min_sketch, heavy_hitters, sketch_estimates
+from postpulse.plans import custom_jobs, sentiment_jobs
 
 
 def test_global_rank_equals_sorted_order(spark):
@@ -146,3 +147,9 @@ def test_country_csv_keeps_na_and_file_order(spark, tmp_path):
     dim = country_dimension(read_countries_csv(spark, str(path)))
     got = {r.alpha2: (r.country_name, r.row_no) for r in dim.collect()}
     assert got == {"RU": ("Russian Federation", 1), "NA": ("Namibia", 3), "KR": ("Korea, Republic of", 4)}
+
+
+def test_moods_count_every_post_once(spark, sf0001):
+    scores = [r.polarity for r in sentiment_jobs.polarity_scores(spark, sf0001).collect()]
+    found = {r.mood: r.posts for r in custom_jobs.sql_over_posts(spark, sf0001).collect()}
+    assert found == Counter((x > 0) - (x < 0) for x in scores)

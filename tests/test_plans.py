@@ -25,9 +25,9 @@ def test_geography_lookup_is_a_broadcast_join(spark, sf0001):
 
 
 def test_collection_scan_prunes_partitions(spark, sf0001, tmp_path):
-    root = str(tmp_path / "archive")
-    read_table(spark, sf0001, "archive_posts").write.partitionBy("db", "keyword").parquet(root)
-    df = archive_jobs.collection_posts(spark, root, "news", "prince")
+    root = str(tmp_path)
+    read_table(spark, sf0001, "archive_posts").write.partitionBy("db", "keyword").parquet(f"{root}/archive_posts.parquet")
+    df = archive_jobs.archive_collection_posts(spark, root, "news", "prince")
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(db" in plan and "(keyword" in plan
     files = [r[0] for r in df.select(F.input_file_name()).distinct().collect()]

@@ -8,7 +8,7 @@ import pytest
 from postpulse.plans import archive_jobs, feed_jobs, hashtag_jobs, inputs, sentiment_jobs, word_jobs
 from postpulse.sources.tables import read_table
 from postpulse.streaming import jobs, sinks
-from tests.compare import assert_rows_match
+from tests.compare import assert_matches_sql, assert_rows_match
 
 DRAIN = {"availableNow": True}
 
@@ -146,3 +146,27 @@ def test_console_sink_runs_to_the_end(spark, replay, tmp_path):
                                 checkpoint=str(tmp_path / "ck"))
     query.awaitTermination()
     assert query.exception() is None
+
+
+def _newest_first(spark, root, name, folder, parts=6):
+    """``name`` as ``parts`` files that arrive in the opposite order of ``received_at``."""
+    files = _split(f"{root}/{name}.parquet", str(folder), parts)
+    for age, path in enumerate(files):
+        os.utime(path, (2_000_000_000 - age, 2_000_000_000 - age))
+    return str(folder)
+
+
+def test_windowed_counts_do_not_depend_on_the_order_of_files(spark, sf0001, tmp_path):
+    path = _newest_first(spark, sf0001, "feed_lines", tmp_path / "lines")
+    paths = jobs.StreamPaths(str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    jobs.finish(jobs.start_batch_word_count(spark, path, paths, max_files_per_trigger=1))
+    assert_matches_sql(jobs.windowed_word_counts(spark, paths.out), sf0001, word_jobs.WINDOWED_WORD_COUNTS_SQL)
+
+
+def test_distinct_tags_do_not_depend_on_the_order_of_files(spark, sf0001, tmp_path):
+    path = _newest_first(spark, sf0001, "feed_messages", tmp_path / "feed")
+    paths = jobs.StreamPaths(str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    jobs.finish(jobs.start_distinct_hashtags_hourly(spark, path, paths, max_files_per_trigger=1))
+    split = {r.window_start: round(r.distinct_tags) for r in jobs.distinct_hashtags_hourly(spark, paths.out).collect()}
+    whole = {r.window_start: round(r.distinct_tags) for r in jobs.approx_distinct_hashtags_hourly(spark, sf0001).collect()}
+    assert split == whole and len(whole) > 10
