@@ -30,20 +30,20 @@ from xxhash import xxh64_intdigest
 from postpulse.session import run_dir
 
 START, END = 1, 2
-#: Bytes of text whose pairs share a file, and tokens that are handled at a time.
-FILE_BYTES, STRETCH = 8_000_000, 1_000_000
+#: Bytes of text whose pairs share a file, and tokens that are counted and scored at a time.
+FILE_BYTES, COUNTED, SCORED = 8_000_000, 1_000_000, 150_000
 _A = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _tokens(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Hashes of the tokens of some texts at a time, and the number of each text's tokens."""
+def _tokens(texts: Iterable[str | None], most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of the tokens of some texts at a time, about ``most``, and the number of each text's tokens."""
     some, ends = [], []
     for text in texts:
         before = len(some)
         some.extend(map(xxh64_intdigest, (text or "").encode().lower().split()))
         some.append(END)
         ends.append(len(some) - before)
-        if len(some) >= STRETCH:
+        if len(some) >= most:
             yield np.array(some, np.uint64), np.array(ends)
             some, ends = [], []
     if ends:
@@ -130,7 +130,7 @@ class BigramModel:
 
     def scores(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """For some texts at a time rows of tokens, known tokens, unigram score and model score."""
-        for tokens, lengths in _tokens(texts):
+        for tokens, lengths in _tokens(texts, SCORED):
             before = _before(tokens, lengths)
             count, follows = self.find("words", tokens, "counts", "follows")
             general = self.floor + (follows - self.word_discounts[np.minimum(follows, 3).astype(int)]) / max(1, self.follows)
@@ -159,7 +159,7 @@ def learn_bigrams(texts: DataFrame) -> BigramModel:
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for tokens, lengths in _tokens(text.as_py() for text in batch["text"]):
+            for tokens, lengths in _tokens((text.as_py() for text in batch["text"]), COUNTED):
                 before = _before(tokens, lengths)
                 _, first, n = np.unique(_pair(before, tokens), return_index=True, return_counts=True)
                 columns = _file(before[first], bits), before[first].view(np.int64), tokens[first].view(np.int64), n
