@@ -156,3 +156,33 @@ SELECT db, keyword, country, {_r.SUMMARY_SELECT}
 FROM docs JOIN scores ON docs.oid = scores.k
 GROUP BY db, keyword, country
 """
+
+
+def collection_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Posts that each pair of collections has in common.
+
+    Posts are counted by the set of collections they are in, of which there are few, and pairs
+    are taken from these sets.
+    """
+    stored = read_table(spark, root, "collection_posts")
+    sets = (
+        stored.groupBy("post_id")
+        .agg(F.sort_array(F.collect_set(F.struct("db", "keyword"))).alias("collections"))
+        .where(F.size("collections") > 1)
+        .groupBy("collections")
+        .agg(F.count(F.lit(1)).alias("posts"))
+    )
+    first = sets.select("posts", "collections", F.posexplode("collections").alias("place", "a"))
+    later = F.slice("collections", F.col("place") + 2, F.size("collections"))
+    pairs = first.select("posts", "a", F.explode(later).alias("b"))
+    return pairs.groupBy(
+        F.col("a.db").alias("db_a"), F.col("a.keyword").alias("keyword_a"), F.col("b.db").alias("db_b"), F.col("b.keyword").alias("keyword_b")
+    ).agg(F.sum("posts").alias("shared_posts"))
+
+
+COLLECTION_OVERLAP_SQL = """
+WITH p AS (SELECT DISTINCT post_id, db, keyword FROM collection_posts)
+SELECT a.db AS db_a, a.keyword AS keyword_a, b.db AS db_b, b.keyword AS keyword_b, count(*) AS shared_posts
+FROM p a JOIN p b ON a.post_id = b.post_id AND (a.db, a.keyword) < (b.db, b.keyword)
+GROUP BY ALL
+"""

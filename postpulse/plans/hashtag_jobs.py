@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.timeparse import hour_start
 from postpulse.operators.counting import count_by, desc_then_asc, tag_uses, top_k, top_k_per_group
+from postpulse.operators.filters import has_hashtags
 from postpulse.plans import inputs
 from postpulse.plans import reference_sql as _r
 
@@ -103,3 +104,8 @@ SELECT (SELECT count(*) FROM feed_posts) AS posts,
        (SELECT count(*) FROM feed_posts WHERE len(hashtags) > 0) AS tagged_posts,
        (SELECT count(DISTINCT tag) FROM tag_uses) AS distinct_tags
 """
+
+
+def tagged_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Posts that carry at least one hashtag, with their tags in order."""
+    return has_hashtags(inputs.posts(spark, root)).select("msg_seq", "id", "hashtags")

@@ -10,7 +10,7 @@ from postpulse.operators.counting import desc_then_asc, global_rank, top_k, top_
 from postpulse.operators.geo import country_dimension, with_geography
 from postpulse.operators.graph import connected_components, pagerank
 from postpulse.operators.sketches import count_min_sketch, heavy_hitters, sketch_estimates
-from postpulse.plans import custom_jobs, sentiment_jobs
+from postpulse.plans import custom_jobs, hashtag_jobs, sentiment_jobs
 
 
 def test_global_rank_equals_sorted_order(spark):
@@ -153,3 +153,9 @@ def test_moods_count_every_post_once(spark, sf0001):
     scores = [r.polarity for r in sentiment_jobs.polarity_scores(spark, sf0001).collect()]
     found = {r.mood: r.posts for r in custom_jobs.sql_over_posts(spark, sf0001).collect()}
     assert found == Counter((x > 0) - (x < 0) for x in scores)
+
+
+def test_tagged_posts_are_those_of_the_feed_statistics(spark, sf0001):
+    rows = hashtag_jobs.tagged_posts(spark, sf0001).collect()
+    assert len(rows) == hashtag_jobs.feed_post_stats(spark, sf0001).first().tagged_posts
+    assert all(r.hashtags for r in rows)
