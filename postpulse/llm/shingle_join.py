@@ -21,12 +21,12 @@ linked and one of them is not linked to the pivot.  Then both differ from the pi
 in some same shingle, or they would be no more alike than that set and the pivot.
 
 * If it is one that the pivot lacks, they meet in the next, much smaller groups, of
-  sets that share a pivot and such a shingle.  The smallest of these are compared pair
-  by pair, others with a pivot again.
+  sets that share a pivot and such a shingle.  Small groups are compared pair by pair.
+  Where many copies share an edit, the unlinked ones are compared with all in blocks.
 * If it can only be one that both lack, the other set is smaller than the pivot by at
   least what the first is beyond the bound.  Few sets are, and these pairs are compared.
 
-So work grows with the edits, and not with the square of a group.
+So work grows with the edits, and with the square only of those that many copies share.
 
 Equal sets are one node throughout.  A text shorter than a shingle is one shingle.
 A text without words, or null, has no shingles and no links, and its component is
@@ -39,9 +39,11 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from xxhash import xxh64_intdigest
 
 from postpulse.llm.words import stored
@@ -50,8 +52,10 @@ from postpulse.operators.graph import connected_components
 #: Hashes by which the universe is cut, in turn, for sets with too many empty segments.
 CUTS = 4
 ROWS = 512
-#: Sets up to which a group is compared pair by pair.
-SMALL_GROUP = 32
+#: Bits of the map that tells which texts are compared.
+SLOTS = 1 << 22
+#: Sets up to which a group is compared pair by pair, and those of a larger one that are compared at a time.
+SMALL_GROUP, BLOCK = 16, 512
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -178,22 +182,38 @@ def text_signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
     return texts.select("text").mapInArrow(sign, "group long, node long, size long")
 
 
-def text_sets(texts: DataFrame, words: int) -> DataFrame:
-    """``(node, size, shingles)`` of the rows of ``(text, wanted)`` whose node is ``wanted``."""
+def _slot(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(SLOTS))
 
-    @F.arrow_udf("node long, shingles array<long>")
-    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+
+def text_sets(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """``(node, size, shingles)`` for each row of ``wanted``, ``(key, node)`` with distinct nodes.
+
+    A bitmap of fixed size passes the texts whose key may be wanted, so that others are not
+    shuffled.  When it is full, all texts pass, and the join that follows still decides.
+    """
+    slot = _slot(F.col("key")) + 1
+    bitmaps = wanted.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    open_ = np.zeros(SLOTS, bool)
+    for row in bitmaps.collect():
+        bits = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little").astype(bool)
+        open_[(row.part - 1) * len(bits) : row.part * len(bits)] = bits
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), ROWS):
-                found = [shingles(text.as_py(), words) for text in batch.slice(start, ROWS)]
+            batch = batch.filter(pa.array(open_[batch["slot"].to_numpy()]))
+            for start in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(start, ROWS)
+                found = [shingles(text.as_py(), words) for text in rows["text"]]
                 ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
                 values = np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64)
-                yield pa.StructArray.from_arrays(
-                    [pa.array(map(node_of, found), pa.int64()), pa.ListArray.from_arrays(ends, values)], ["node", "shingles"]
-                )
+                columns = rows["key"], pa.array(map(node_of, found), pa.int64()), pa.ListArray.from_arrays(ends, values)
+                yield pa.RecordBatch.from_arrays(list(columns), ["key", "node", "shingles"])
 
-    found = texts.select("wanted", describe("text").alias("found")).where("found.node = wanted")
-    return found.select("found.*").dropDuplicates(["node"]).select("node", F.size("shingles").cast("long").alias("size"), "shingles")
+    schema = StructType([texts.schema["key"], StructField("node", LongType()), StructField("shingles", ArrayType(LongType()))])
+    keyed = texts.where("key IS NOT NULL").select("key", "text", _slot(F.col("key")).alias("slot"))
+    found = keyed.mapInArrow(describe, schema).join(wanted, ["key", "node"]).dropDuplicates(["node"])
+    return found.select("node", F.size("shingles").cast("long").alias("size"), "shingles")
 
 
 def _by_pivot(groups: DataFrame, by: list[str]) -> DataFrame:
@@ -202,11 +222,62 @@ def _by_pivot(groups: DataFrame, by: list[str]) -> DataFrame:
     return groups.withColumn("pivot", pivot).where("node <> pivot").select("pivot", "node").distinct()
 
 
-def _agreeing(members: DataFrame) -> DataFrame:
-    """``(pivot, node, last)``: what to compare next among sets that agree in a shingle that their pivot lacks.
-
-    ``members`` has a row for each set, its ``former`` pivot and such a ``shingle``.  Small
-    groups are compared pair by pair and done with; others get a pivot again.
+def _block_links(percent: int):
+    """Links between some unlinked sets and a block of others, as few as connect what is linked."""
+
+    def link(probes: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        links = []
+        if len(probes) and len(block):
+            sets = [*probes["shingles"], *block["shingles"]]
+            sizes = np.array(list(map(len, sets)))
+            found, column, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+            shared = seen > 1
+            rows = np.repeat(np.arange(len(sets)), sizes)[shared[column]]
+            held = np.zeros((len(sets), int(shared.sum())), np.float32)
+            held[rows, (np.cumsum(shared) - 1)[column[shared[column]]]] = 1
+            n = len(probes)
+            both = held[:n] @ held[n:].T
+            linked = 100 * both >= percent * (sizes[:n, None] + sizes[None, n:] - both)
+            names = np.concatenate([probes["node"], block["node"]])
+            parent = list(range(len(sets)))
+
+            def root(i: int) -> int:
+                while parent[i] != i:
+                    parent[i] = i = parent[parent[i]]
+                return i
+
+            for i, j in np.argwhere(linked):
+                u, v = root(int(i)), root(n + int(j))
+                if u != v:
+                    parent[u] = v
+                    links.append((names[i], names[n + j]))
+        return pd.DataFrame(links, columns=["u", "v"], dtype="int64")
+
+    return lambda _, probes, block: link(probes, block)
+
+
+def _large_groups(found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``(u, v)``: links of the unlinked members of large groups, from rows of ``(former, node, unlinked)``.
+
+    The members of a pivot's large groups are compared in blocks, and no pairs leave a block but links.
+    """
+    members = stored(found.groupBy("former", "node").agg(F.max("unlinked").alias("unlinked")), "members")
+    blocks = members.groupBy("former").agg(F.ceil(F.count("node") / BLOCK).alias("blocks"))
+    placed = members.join(blocks, "former").join(sets.select("node", "shingles"), "node")
+    placed = placed.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    placed = stored(placed, "placed")
+    others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    probes = placed.where("unlinked").select("former", "node", "shingles", F.col("own").alias("probes"), others.alias("block"))
+    block = stored(placed.select("former", "node", "shingles", F.col("own").alias("block"), others.alias("probes")), "blocks")
+    by = ["former", "probes", "block"]
+    return probes.groupBy(*by).cogroup(block.groupBy(*by)).applyInPandas(_block_links(percent), "u long, v long")
+
+
+def _agreeing(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What to compare next among sets that agree in a shingle that their pivot lacks.
+
+    ``members`` has a row for each set, its ``former`` pivot and such a ``shingle``.  Returns
+    the pairs ``(pivot, node)`` within small groups, and the members of large ones.
     """
     group = Window.partitionBy("former", "shingle")
     # Sets that were both compared with a better pivot meet in that pivot's groups.
@@ -218,8 +289,7 @@ def _agreeing(members: DataFrame) -> DataFrame:
     others = few.select("former", "shingle", F.col("node").alias("other"), F.col("best").alias("other_best"))
     pairs = few.where("unlinked").join(others, ["former", "shingle"]).where("node <> other AND (best <> other_best OR best = former)")
     pairs = pairs.select(F.least("node", "other").alias("pivot"), F.greatest("node", "other").alias("node")).distinct()
-    many = _by_pivot(found.where(F.col("members") > SMALL_GROUP), ["former", "shingle"])
-    return pairs.withColumn("last", F.lit(True)).union(many.withColumn("last", F.lit(False)))
+    return pairs, found.where(F.col("members") > SMALL_GROUP)
 
 
 def shared_signatures(signed: DataFrame) -> DataFrame:
@@ -231,45 +301,44 @@ def shared_signatures(signed: DataFrame) -> DataFrame:
     return several.select("group", "node").join(shared, "node")
 
 
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` with what each set adds to its pivot and lacks of it, and whether the two are unlinked."""
+    pivots = sets.select(*(F.col(name).alias(f"pivot_{name}" if name != "node" else "pivot") for name in ("node", "place", "size", "shingles")))
+    added, lacking = F.array_except("shingles", "pivot_shingles"), F.array_except("pivot_shingles", "shingles")
+    both = F.col("size") - F.size("added")
+    found = pairs.join(sets, "node").join(pivots, "pivot").withColumns({"added": added, "lacking": lacking})
+    unlinked = 100 * both < percent * (F.col("size") + F.col("pivot_size") - both)
+    return found.withColumn("unlinked", unlinked).drop("shingles", "pivot_shingles")
+
+
+def _links(compared: DataFrame) -> DataFrame:
+    return compared.where("NOT unlinked").select(F.col("pivot").alias("u"), F.col("node").alias("v"))
+
+
 def similar_sets(first: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``(u, v)``: links that connect all linked sets, from ``(pivot, node)`` of the first groups.
 
     ``sets`` has ``(node, place, size, shingles)``.
     """
-    pairs, links = first.withColumn("last", F.lit(False)), None
-    pivots = sets.select(*(F.col(name).alias(f"pivot_{name}" if name != "node" else "pivot") for name in ("node", "place", "size", "shingles")))
-    added, lacking = F.array_except("shingles", "pivot_shingles"), F.array_except("pivot_shingles", "shingles")
-    both = F.col("size") - F.size("added")
-    while True:
-        compared = stored(
-            pairs.join(sets, "node")
-            .join(pivots, "pivot")
-            .select("pivot", "pivot_place", "node", "place", "size", "pivot_size", "last", added.alias("added"), lacking.alias("lacking"))
-            .withColumn("unlinked", 100 * both < percent * (F.col("size") + F.col("pivot_size") - both)),
-            "compared",
-        )
-        found = compared.where("NOT unlinked").select(F.col("pivot").alias("u"), F.col("node").alias("v"))
-        links = found if links is None else links.union(found)
-        members = compared.where("NOT last")
-        if members.where("unlinked").isEmpty():
-            return links
-        # Linked sets share most of their shingles.  Beyond what one has in common with the pivot, so many
-        # are among the added ones that two linked sets agree in one of the first few, in order of hash.
-        few = F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1
-        best = F.min(F.struct("pivot_place", "pivot")).over(Window.partitionBy("node"))["pivot"]
-        first_added = F.explode(F.slice("added", F.lit(1), few)).alias("shingle")
-        groups = members.withColumn("best", best).select(F.col("pivot").alias("former"), "best", "node", "place", "unlinked", first_added)
-        # Sets that agree only in what they lack have few shingles of their own.
-        lean = members.where(F.size("added") <= few).withColumn("differences", F.size("added") + F.size("lacking"))
-        lean = lean.select("pivot", "node", "size", "pivot_size", "unlinked", "differences", F.explode("lacking").alias("shingle"))
-        far = lean.where("unlinked").select("pivot", "shingle", "node", F.col("size").alias("far_size"), "differences")
-        small = lean.where("size < pivot_size").select("pivot", "shingle", F.col("node").alias("other"), "size", "pivot_size")
-        bound = (100 - percent) * (F.col("far_size") + F.col("size")) / (100 + percent)
-        lacking_alike = far.join(small, ["pivot", "shingle"]).where(
-            (F.col("node") != F.col("other")) & (F.col("differences") - bound <= F.col("pivot_size") - F.col("size"))
-        )
-        lacking_alike = lacking_alike.select(F.col("other").alias("pivot"), "node").distinct()
-        pairs = _agreeing(groups).union(lacking_alike.withColumn("last", F.lit(True)))
+    members = stored(_compared(first, sets, percent), "compared")
+    # Linked sets share most of their shingles.  Beyond what one has in common with the pivot, so many
+    # are among the added ones that two linked sets agree in one of the first few, in order of hash.
+    few = F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1
+    best = F.min(F.struct("pivot_place", "pivot")).over(Window.partitionBy("node"))["pivot"]
+    first_added = F.explode(F.slice("added", F.lit(1), few)).alias("shingle")
+    groups = members.withColumn("best", best).select(F.col("pivot").alias("former"), "best", "node", "unlinked", first_added)
+    pairs, large = _agreeing(groups)
+    # Sets that agree only in what they lack have few shingles of their own.
+    lean = members.where(F.size("added") <= few).withColumn("differences", F.size("added") + F.size("lacking"))
+    lean = lean.select("pivot", "node", "size", "pivot_size", "unlinked", "differences", F.explode("lacking").alias("shingle"))
+    far = lean.where("unlinked").select("pivot", "shingle", "node", F.col("size").alias("far_size"), "differences")
+    small = lean.where("size < pivot_size").select("pivot", "shingle", F.col("node").alias("other"), "size", "pivot_size")
+    bound = (100 - percent) * (F.col("far_size") + F.col("size")) / (100 + percent)
+    lacking_alike = far.join(small, ["pivot", "shingle"]).where(
+        (F.col("node") != F.col("other")) & (F.col("differences") - bound <= F.col("pivot_size") - F.col("size"))
+    )
+    pairs = pairs.union(lacking_alike.select(F.col("other").alias("pivot"), "node")).distinct()
+    return _links(members).union(_links(_compared(pairs, sets, percent))).union(_large_groups(large, sets, percent))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -283,8 +352,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     first = _by_pivot(groups, ["group"])
     wanted = groups.select("node", "place").distinct()
     # One text for each set that is compared.
-    chosen = rows.join(wanted.select("node"), "node").groupBy("node").agg(F.min("key").alias("key")).withColumnRenamed("node", "wanted")
-    sets = stored(text_sets(texts.join(chosen, "key"), words).join(wanted, "node"), "sets")
+    chosen = stored(rows.join(wanted.select("node"), "node").groupBy("node").agg(F.min("key").alias("key")), "chosen")
+    sets = stored(text_sets(texts, chosen, words).join(wanted, "node"), "sets")
     links = similar_sets(first, sets, percent)
     labels = connected_components(links.select(F.col("u").alias("node")).union(links.select("v")), links)
     placed = rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))

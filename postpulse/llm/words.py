@@ -10,6 +10,8 @@ from postpulse.session import run_dir
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def word_count(text: Column) -> Column:
     """Number of words in ``text``; 0 when it is null."""
@@ -30,9 +32,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 
     Later steps then read the rows instead of computing them again, and a lost
-    executor costs no more than a new read.
+    executor costs no more than a new read.  Shuffle files of the write go with it.
     """
     spark = df.sparkSession
     path = run_dir(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
