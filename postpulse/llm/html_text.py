@@ -10,8 +10,12 @@ paths keeps the one-word paragraph of an article, which a test of single blocks
 would lose.
 
 What HTML itself or an element's class, id or role calls something else (menus,
-adverts, notices, forms, reader comments ...) is never a candidate.  Where a
-page marks its main part with ``article`` or ``main``, only that part is, and a
+adverts, notices, forms, reader comments ...) is no candidate.  Such a name can also
+be that of a wrapper around the article: an element inside which most of the page's
+running text lies stays.  Comments may outweigh an article, so an element named
+after them stays only if it holds the main heading too.
+
+Where a page marks its main part with ``article`` or ``main``, only that part is, and a
 path in it is left out only if it is far below the best and mostly links.
 Elsewhere paths of mostly links are left out, and paths beside the best one stay.
 
@@ -38,7 +42,7 @@ BLOCKS = set(
     " section summary table tbody td tfoot th thead tr ul".split()
 )
 NEVER_TEXT = set(
-    "applet aside audio button canvas datalist dialog embed fieldset footer form frameset head iframe input math menu"
+    "applet aside audio button canvas datalist dialog embed footer frameset head iframe input math menu"
     " nav noframes noscript object option script search select style svg template textarea title video".split()
 )
 #: Parts of a class, id or role that name what is not the article.
@@ -49,7 +53,13 @@ NOT_ARTICLE = set(
     " promoted promotion recommended related replies reply respond search share sharing sidebar signup skip social"
     " sponsor sponsored sponsors subscribe subscription toolbar trackbacks widget".split()
 )
+#: Those of them that name texts which may be longer than the article, and those that an ``article`` may be.
+LONG_PARTS = set("comment comments discussion disqus feedback recommended related replies reply respond trackbacks".split())
+OTHER_ARTICLES = LONG_PARTS | set("ad ads advert adverts advertisement promo promoted promotion sponsored".split())
+#: What follows these in a name is a feature of the element, not the element.
 NEGATED = {"has", "no", "with", "without"}
+#: Names that begin so tell what an article is about.
+TOPICS = {"category", "tag"}
 #: Elements that end when another of their kind begins.
 ENDS_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 MARKS = re.compile(r"[.,;:!?¿¡…。，、；：！？]")
@@ -58,31 +68,49 @@ SPACE = re.compile(r"\s+")
 ROWS = 256
 #: Weights of a block and its neighbours in smoothing; share of the best path's score that a path needs.
 SMOOTHING, LEAST_SHARE = np.array([0.25, 0.5, 0.25]), 0.05
+#: Share of the page's running text that makes an element a wrapper of the article.
+MOST = 0.75
 
 
-def _is_other_part(tag: str, attributes: dict[str, str | None], in_main: bool) -> bool:
+def _is_never_text(tag: str, attributes: dict[str, str | None], in_main: bool) -> bool:
     if tag in NEVER_TEXT or (tag == "header" and not in_main) or "hidden" in attributes:
         return True
-    if "style" in attributes and re.search(r"display\s*:\s*none", attributes["style"] or "", re.I):
-        return True
-    if tag in ("html", "body", "main"):
-        return False
-    names = " ".join(attributes.get(k) or "" for k in ("class", "id", "role")) if attributes else ""
-    for name in names.split():
+    return "style" in attributes and bool(re.search(r"display\s*:\s*none", attributes["style"] or "", re.I))
+
+
+def _other_names(tag: str, attributes: dict[str, str | None], in_main: bool) -> set[str]:
+    """What the element is called that is not the article."""
+    if tag in ("form", "fieldset"):
+        return {tag}
+    if tag in ("html", "body", "main") or not attributes:
+        return set()
+    found = set()
+    for name in " ".join(attributes.get(k) or "" for k in ("class", "id", "role")).split():
         parts = re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower()
         parts = re.split(r"[^a-z]+", parts)
-        if parts[0] not in NEGATED and (not NOT_ARTICLE.isdisjoint(parts) or ("header" in parts and not in_main)):
-            return True
-    return False
+        if parts[0] in TOPICS and len(parts) > 1:
+            continue
+        if not NEGATED.isdisjoint(parts):
+            parts = parts[: min(parts.index(x) for x in NEGATED.intersection(parts))]
+        found |= NOT_ARTICLE.intersection(parts)
+        if "header" in parts and not in_main:
+            found.add("header")
+    return found & OTHER_ARTICLES if tag == "article" else found
 
 
 class _Blocks(HTMLParser):
-    """Collects ``(path, text, characters in links, in a marked main part)`` for each block of candidate text."""
+    """Collects ``(path, text, characters in links, in a marked main part, element)`` for each block of text.
+
+    Elements that hold blocks are numbered as they open; 0 is the page.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[tuple[str, ...], str, int, bool]] = []
-        self.open: list[tuple[str, str, bool, bool]] = []  # tag, name in the path, left out, in the main part
+        self.blocks: list[tuple[tuple[str, ...], str, int, bool, int]] = []
+        self.open: list[tuple[str, str, bool, bool, int]] = []  # tag, name in the path, left out, in the main part, element
+        self.parents = [0]
+        self.others: dict[int, set[str]] = {}  # elements by what they are called that is not the article
+        self.headings: set[int] = set()
         self.text: list[str] = []
         self.linked = 0
 
@@ -93,7 +121,7 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         if text := SPACE.sub(" ", "".join(self.text)).strip():
             path = tuple(name for tag, name, *_ in self.open if tag in BLOCKS)
-            self.blocks.append((path, text, self.linked, bool(self.open) and self.open[-1][3]))
+            self.blocks.append((path, text, self.linked, *(self.open[-1][3:] if self.open else (False, 0))))
         self.text, self.linked = [], 0
 
     def close_from(self, index: int) -> None:
@@ -116,11 +144,19 @@ class _Blocks(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        out, in_main = self.open[-1][2:] if self.open else (False, False)
+        out, in_main, element = self.open[-1][2:] if self.open else (False, False, 0)
         attributes = dict(attrs)
         name = ".".join([tag, *(attributes.get("class") or "").split()[:1]])
-        out = out or _is_other_part(tag, attributes, in_main)
-        self.open.append((tag, name, out, in_main or tag in ("article", "main")))
+        out = out or _is_never_text(tag, attributes, in_main)
+        others = set() if out else _other_names(tag, attributes, in_main)
+        if tag in BLOCKS and not out:
+            self.parents.append(element)
+            element = len(self.parents) - 1
+            if others:
+                self.others[element] = others
+            if tag == "h1":
+                self.headings.add(element)
+        self.open.append((tag, name, out or bool(others) and tag not in BLOCKS, in_main or tag in ("article", "main"), element))
 
     def handle_endtag(self, tag):
         for i in range(len(self.open) - 1, -1, -1):
@@ -138,8 +174,31 @@ class _Blocks(HTMLParser):
     def unknown_decl(self, data):
         """Marked sections are not text."""
 
-
-def path_scores(blocks: list[tuple[tuple[str, ...], str, int, bool]]) -> dict[tuple[str, ...], float]:
+    def candidates(self) -> list[tuple[tuple[str, ...], str, int, bool, int]]:
+        """The blocks outside elements that are called something else, unless those wrap the article."""
+        if not self.others:
+            return self.blocks
+        running, inside = [0] * len(self.parents), [0] * len(self.parents)
+        for _, text, linked, _, element in self.blocks:
+            if 2 * linked < len(text) and MARKS.search(text):
+                running[element] += len(text)
+        headed, left_out = set(self.headings), set()
+        for element in range(len(self.parents) - 1, 0, -1):
+            parent = self.parents[element]
+            if element in headed:
+                headed.add(parent)
+            elif not LONG_PARTS.isdisjoint(self.others.get(element, ())):
+                left_out.add(element)
+                continue
+            inside[parent] += running[element] + inside[element]
+        least = MOST * (running[0] + inside[0])
+        for element in range(1, len(self.parents)):
+            if self.parents[element] in left_out or element in self.others and (not inside[element] or inside[element] < least):
+                left_out.add(element)
+        return [block for block in self.blocks if block[4] not in left_out]
+
+
+def path_scores(blocks: list[tuple[tuple[str, ...], str, int, bool, int]]) -> dict[tuple[str, ...], float]:
     """Each path's smoothed and fused text and punctuation ratio."""
     total = defaultdict(lambda: np.zeros(3))
     for path, text, *_ in blocks:
@@ -160,13 +219,14 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_block()
-    marked = any(in_main for *_, in_main in page.blocks)
-    blocks = [b for b in page.blocks if b[3] or not marked]
+    candidates = page.candidates()
+    marked = any(block[3] for block in candidates)
+    blocks = [block for block in candidates if block[3] or not marked]
     if not blocks:
         return ""
     scores = path_scores(blocks)
     links, length = defaultdict(int), defaultdict(int)
-    for path, text, linked, _ in blocks:
+    for path, text, linked, *_ in blocks:
         links[path] += linked
         length[path] += len(text)
     best = max(scores, key=scores.get)

@@ -54,6 +54,29 @@ def test_main_text_leaves_the_article(spark):
     assert [found[i] for i in range(len(PAGES))] == list(PAGES.values())
 
 
+# Pieces of pages made up for the tests.
+MENU = "<div class=top><a href=x>Home</a></div>"
+LONG = "The river rose, and the town, which lies low, was warned in time. " * 4 + "It held."
+
+
+@pytest.mark.parametrize(
+    "start",
+    [
+        "<article class='post category-social'>",
+        "<article class='post tag-newsletter'>",
+        "<article class='newsletter'>",
+        "<div class='content-with-sidebar'><article>",
+        "<div class='page widget'>",
+        "<form id=page><div>",
+        "<div class='story comments-open'><h1>Flood</h1>",
+    ],
+)
+def test_main_text_keeps_an_article_whose_wrapper_has_another_name(start):
+    other = f"<div class=sidebar><p>Read on, please.</div><div class=comments><p>{LONG}<p>{LONG}<p>{LONG}<p>{LONG}</div>"
+    found = html_text.main_text(f"<body>{start}<p>{LONG}</p><p>End.</p>{other}")
+    assert found.removeprefix("Flood\n") == f"{LONG}\nEnd."
+
+
 def _sentences(words, n, seed):
     chosen = random.Random(seed)
     return [" ".join(chosen.choices(words, k=12)) for _ in range(n)]
