@@ -15,7 +15,8 @@ be that of a wrapper around the article: an element inside which most of the pag
 running text lies stays.  Comments may outweigh an article, so an element named
 after them stays only if it holds the main heading too.
 
-Where a page marks its main part with ``article`` or ``main``, only that part is, and a
+Where a page marks its main part with ``article`` or ``main``, and the best path is
+in it, only that part is read, and a
 path in it is left out only if it is far below the best and mostly links.
 Elsewhere paths of mostly links are left out, and paths beside the best one stay.
 
@@ -219,12 +220,15 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_block()
-    candidates = page.candidates()
-    marked = any(block[3] for block in candidates)
-    blocks = [block for block in candidates if block[3] or not marked]
+    blocks = page.candidates()
     if not blocks:
         return ""
     scores = path_scores(blocks)
+    best = max(scores, key=scores.get)
+    # An ``article`` without the best path is another one, such as a teaser.
+    marked = any(path == best and in_main for path, _, _, in_main, _ in blocks)
+    blocks = [block for block in blocks if block[3] == marked]
+    scores = path_scores(blocks)
     links, length = defaultdict(int), defaultdict(int)
     for path, text, linked, *_ in blocks:
         links[path] += linked

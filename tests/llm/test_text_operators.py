@@ -77,6 +77,11 @@ def test_main_text_keeps_an_article_whose_wrapper_has_another_name(start):
     assert found.removeprefix("Flood\n") == f"{LONG}\nEnd."
 
 
+def test_main_text_prefers_a_long_text_to_marked_teasers():
+    teasers = "<article><h3><a href=x>Other</a></h3><p>A short one, too.</p></article>" * 3
+    assert html_text.main_text(f"{MENU}<div class=story><p>{LONG}</p><p>{LONG}</p></div>{teasers}") == f"{LONG}\n{LONG}"
+
+
 def _sentences(words, n, seed):
     chosen = random.Random(seed)
     return [" ".join(chosen.choices(words, k=12)) for _ in range(n)]
