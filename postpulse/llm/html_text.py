@@ -16,9 +16,9 @@ running text lies stays.  Comments may outweigh an article, so an element named
 after them stays only if it holds the main heading too.
 
 Where a page marks its main part with ``article`` or ``main``, and the best path is
-in it, only that part is read, and a
-path in it is left out only if it is far below the best and mostly links.
-Elsewhere paths of mostly links are left out, and paths beside the best one stay.
+in it, only that part is read, and a path in it is left out only if it is far below
+the best and mostly links.  Elsewhere the paths near the best one show which element
+contains the article.  All of that element stays but paths of mostly links.
 
 A null or empty page, and one without an article, give an empty text.  Markup
 may be broken or cut off.  Pages of any length are read whole.
@@ -63,6 +63,8 @@ NEGATED = {"has", "no", "with", "without"}
 TOPICS = {"category", "tag"}
 #: Elements that end when another of their kind begins.
 ENDS_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+#: Elements that are a part of a text, not what contains it.
+PARAGRAPHS = set("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre".split())
 MARKS = re.compile(r"[.,;:!?¿¡…。，、；：！？]")
 SPACE = re.compile(r"\s+")
 #: Pages whose texts leave a task together.
@@ -214,6 +216,32 @@ def path_scores(blocks: list[tuple[tuple[str, ...], str, int, bool, int]]) -> di
     return scores
 
 
+def _container(parents: list[int], blocks: list[tuple[tuple[str, ...], str, int, bool, int]], near: set, best: tuple) -> set[int]:
+    """The elements inside the one that contains the article, and itself.
+
+    It is the outermost one around the longest block of the best path that adds more
+    text of paths ``near`` the best than text in links to the element that the block is a paragraph of.
+    """
+    running, links = [0] * len(parents), [0] * len(parents)
+    for path, text, linked, _, element in blocks:
+        running[element] += len(text) * (path in near)
+        links[element] += linked
+    for element in range(len(parents) - 1, 0, -1):
+        running[parents[element]] += running[element]
+        links[parents[element]] += links[element]
+    longest = max((block for block in blocks if block[0] == best), key=lambda block: len(block[1]))
+    start = at = found = parents[longest[4]] if best[-1:] and best[-1].split(".")[0] in PARAGRAPHS else longest[4]
+    while at:
+        at = parents[at]
+        if running[at] - running[start] > links[at] - links[start]:
+            found = at
+    inside = {found}
+    for element in range(found + 1, len(parents)):
+        if parents[element] in inside:
+            inside.add(element)
+    return inside
+
+
 def main_text(html: str | None) -> str:
     """The blocks of the page's article, one a line."""
     page = _Blocks()
@@ -225,21 +253,25 @@ def main_text(html: str | None) -> str:
         return ""
     scores = path_scores(blocks)
     best = max(scores, key=scores.get)
-    # An ``article`` without the best path is another one, such as a teaser.
     marked = any(path == best and in_main for path, _, _, in_main, _ in blocks)
-    blocks = [block for block in blocks if block[3] == marked]
-    scores = path_scores(blocks)
+    if marked and not all(block[3] for block in blocks):
+        blocks = [block for block in blocks if block[3]]
+        scores = path_scores(blocks)
+        best = max(scores, key=scores.get)
     links, length = defaultdict(int), defaultdict(int)
     for path, text, linked, *_ in blocks:
         links[path] += linked
         length[path] += len(text)
-    best = max(scores, key=scores.get)
-    kept = set()
-    for path, score in scores.items():
-        running = 2 * links[path] < length[path]
-        if running and (marked or path[:-1] == best[:-1]) or (running or marked) and score >= LEAST_SHARE * scores[best]:
-            kept.add(path)
-    return "\n".join(text for path, text, *_ in blocks if path in kept)
+    running = {path for path in scores if 2 * links[path] < length[path]}
+    near = {path for path, score in scores.items() if score >= LEAST_SHARE * scores[best]}
+    if marked:
+        return "\n".join(text for path, text, *_ in blocks if path in running or path in near)
+    near = {path for path in running if path in near or path[:-1] == best[:-1]}
+    inside = _container(page.parents, blocks, near, best)
+    # An ``article`` elsewhere on the page is another one, such as a teaser.
+    return "\n".join(
+        text for path, text, _, in_main, element in blocks if path in running and (element in inside or path in near and not in_main)
+    )
 
 
 def main_texts(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

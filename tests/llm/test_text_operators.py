@@ -59,6 +59,13 @@ MENU = "<div class=top><a href=x>Home</a></div>"
 LONG = "The river rose, and the town, which lies low, was warned in time. " * 4 + "It held."
 
 
+def test_main_text_keeps_short_items_of_an_unmarked_article():
+    items, cells = [f"item number {i}" for i in range(10)], [f"cell {i}" for i in range(10)]
+    lists = "<ul><li>" + "<li>".join(items) + "</ul><table><tr><td>" + "<tr><td>".join(cells) + "</table>"
+    page = f"{MENU}<div class=text><p>{LONG}<p>{LONG}</p>{lists}<p>{LONG}</div><div class=low><a href=y>Imprint</a></div>"
+    assert html_text.main_text(page).split("\n") == [LONG, LONG, *items, *cells, LONG]
+
+
 @pytest.mark.parametrize(
     "start",
     [
