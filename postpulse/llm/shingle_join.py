@@ -11,8 +11,9 @@ one added to each, come to more than ``H``, two linked sets agree in some segmen
 A segment's signature is a hash of the set's shingles in it; one that tolerates a
 difference also has a signature with each of them left out.  ``allocate`` picks the
 cheapest mix: few large segments for tiny sets, many small ones otherwise.
-Segments that are empty on both sides agree without saying anything, so a set with
-too many of them is also cut by another hash.
+Segments that are empty on both sides agree without saying anything, and so do those
+that tolerate a difference when one side is empty and the other has one shingle.  A set
+with too many that may be so is also cut by another hash.
 
 **Groups of copies.**  Sets that share a signature are not paired with each other.
 All are compared with one of them, the pivot: the one that shares most signatures
@@ -128,9 +129,11 @@ def signatures(found: np.ndarray, percent: int) -> np.ndarray:
             segment = ((values >> np.uint64(32)) % np.uint64(segments)).astype(np.int64)
             total = np.zeros(segments, np.uint64)
             np.add.at(total, segment, values)
-            filled = np.bincount(segment, minlength=segments) > 0
+            held = np.bincount(segment, minlength=segments)
+            filled = held > 0
             names = name + np.arange(segments, dtype=np.uint64)
-            enough = (~filled).sum() + (~filled[:tolerant]).sum() <= spare
+            # The other set may be empty where this one has a single shingle and a difference is tolerated.
+            enough = (~filled[tolerant:]).sum() + 2 * (held[:tolerant] < 2).sum() <= spare
             emitted = filled if enough or cut < CUTS - 1 else np.ones(segments, bool)
             result.append(_mix(_mix(names) + total)[emitted])
             if tolerant:

@@ -87,6 +87,14 @@ def test_near_duplicates_equal_brute_force(spark, words, percent):
     assert [found[i].component_id for i in range(len(texts))] == expected
 
 
+def test_near_duplicates_of_many_short_pairs(spark):
+    # 10 and 8 shingles: just at the bound.
+    texts = [[f"w{i}x{j}" for j in range(14)] for i in range(3000)]
+    docs = spark.createDataFrame([(2 * i + k, " ".join(t[: 14 - 2 * k])) for i, t in enumerate(texts) for k in (0, 1)], "doc_id long, text string")
+    found = shingle_join.near_duplicates(docs, words=5, percent=80)
+    assert found.where("component_id <> doc_id - doc_id % 2").count() == 0
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (3, "A b c d e f")], "doc_id long, text string")
     found = sorted((r.doc_id or 0, r.component_id or 0) for r in shingle_join.near_duplicates(docs).collect())
