@@ -145,6 +145,24 @@ class BigramModel:
             yield np.column_stack([lengths, *(x.astype(float) for x in sums)])
 
 
+def count_pairs(texts: DataFrame, bits: int) -> DataFrame:
+    """``(file, before, word, n)``: each distinct pair of words once, with those of a file together.
+
+    Pairs are dealt out by file before they are summed, so that they are shuffled only once.
+    """
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tokens, lengths in _tokens((text.as_py() for text in batch["text"]), COUNTED):
+                before = _before(tokens, lengths)
+                _, first, n = np.unique(_pair(before, tokens), return_index=True, return_counts=True)
+                columns = _file(before[first], bits), before[first].view(np.int64), tokens[first].view(np.int64), n
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["file", "before", "word", "n"])
+
+    found = texts.select("text").mapInArrow(pairs, "file long, before long, word long, n long")
+    return found.repartition("file").groupBy("file", "before", "word").agg(F.sum("n").alias("n"))
+
+
 def learn_bigrams(texts: DataFrame) -> BigramModel:
     """Counts the pairs of every row of ``(text)``.
 
@@ -157,14 +175,6 @@ def learn_bigrams(texts: DataFrame) -> BigramModel:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(16, max(1, int(size // FILE_BYTES).bit_length()))
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tokens, lengths in _tokens((text.as_py() for text in batch["text"]), COUNTED):
-                before = _before(tokens, lengths)
-                _, first, n = np.unique(_pair(before, tokens), return_index=True, return_counts=True)
-                columns = _file(before[first], bits), before[first].view(np.int64), tokens[first].view(np.int64), n
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["file", "before", "word", "n"])
-
     def save_pairs(rows: pa.Table) -> pa.Table:
         """Writes a file's pairs and first words; returns its words with their counts and the words they follow."""
         before, word = (rows[name].to_numpy().view(np.uint64) for name in ("before", "word"))
@@ -197,8 +207,7 @@ def learn_bigrams(texts: DataFrame) -> BigramModel:
         return pa.table({"file": [file], "totals": [[int(counts.sum()), len(words), int(follows.sum()), *of_follows]]})
 
     totals = (
-        texts.select("text")
-        .mapInArrow(pairs, "file long, before long, word long, n long")
+        count_pairs(texts, bits)
         .groupBy("file")
         .applyInArrow(save_pairs, "file long, word long, counts long, follows long")
         .groupBy("file")

@@ -156,6 +156,14 @@ def test_rules_reject_what_was_labelled_bad(spark):
     assert quality_rules.learn_rules(texts, texts.where("label = 1")) == []
 
 
+def test_pairs_are_summed_before_they_are_grouped(spark):
+    texts = spark.createDataFrame([("a b a b",)] * 40, "text string").repartition(4)
+    counts = kneser_ney.count_pairs(texts, 1)
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    # The end of a text counts as a word.
+    assert sorted(row.n for row in counts.collect()) == [40, 40, 40, 80]
+
+
 def test_bigram_chances_add_up(spark):
     rows = [("a b a c",), ("a b b",), ("A  b",), (None,), ("",)]
     model = kneser_ney.learn_bigrams(spark.createDataFrame(rows, "text string"))
