@@ -14,6 +14,7 @@ from postpulse.llm import (
     language_filters,
     mixing,
     multi_index,
+    passage_attention,
     piece_codec,
     quality_rules,
     shingle_join,
@@ -105,6 +106,16 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def document_passage_quality(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is of good quality, learned from four fifths of the labels."""
+    held_out = F.coalesce(_part("doc_id", 5) == 0, F.lit(False))
+    labels = read_table(spark, root, "labels").where(~held_out)
+    labels = labels.select(F.col("doc_id").alias("key"), F.col("quality").alias("label"))
+    score = passage_attention.quality_of(passage_attention.learn_quality(document_texts(spark, root), labels))
+    scored = read_table(spark, root, "documents").select("doc_id", held_out.alias("held_out"), score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """How severe the toxicity of each document is expected to be, and whether it counts as toxic."""
     model = toxicity.learn_severity(document_texts(spark, root), document_labels(spark, root, "toxic"))
