@@ -18,6 +18,7 @@ from postpulse.llm import (
     piece_codec,
     quality_rules,
     shingle_join,
+    token_alignment,
     token_counts,
     toxicity,
 )
@@ -62,6 +63,16 @@ def document_token_counts(spark: SparkSession, root: str, model: str | None = No
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
+def document_token_alignment(
+    spark: SparkSession, root: str, tokenizer: str | None = None, model: str | None = None
+) -> DataFrame:
+    """How the tokens of two tokenizers match in each document, with a digest of the matching groups."""
+    docs = read_table(spark, root, "documents")
+    aligned = token_alignment.align_tokens(docs, token_alignment.read_tokenizer(tokenizer), read_model(model))
+    digest = F.when(F.col("n_groups") > 0, _sha256(F.col("groups"))).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
 def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     """The article of each web page, without what surrounds it."""
     pages = html_text.main_texts(read_table(spark, root, "pages").select("page_id", "url", "html"))
