@@ -24,8 +24,9 @@ from __future__ import annotations
 import os
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate, chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +43,8 @@ from postpulse.llm.words import stored
 
 #: Characters of the texts of a block, of words encoded at a time, and texts returned at a time.
 BLOCK, STRETCH, ROWS = 8_000_000, 20_000, 256
-_WORD_START = re.compile(r"(?<=\S)(?= )")
-_SPACE_WITHIN = re.compile(rb"[^\x09-\x0D\x20] ")
+_WORD_START = re.compile(r"(?<=\S)(?= +[^ ])")
+_SPACE_WITHIN = re.compile(r"\S ")
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -81,6 +82,16 @@ def common_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
     return in_a, in_b
 
 
+class Aligned(NamedTuple):
+    """Words with their groups as text (``a1,a2|b1;a3|b2,b3``), or None if a tokenizer changes the word;
+    the numbers of tokens of A, of B and of groups; and the links of all words, with each word's number."""
+
+    groups: list[str | None]
+    sizes: np.ndarray
+    links: np.ndarray
+    per_word: np.ndarray
+
+
 class Aligner:
     """Aligns the tokens of texts that start with a space."""
 
@@ -97,58 +108,82 @@ class Aligner:
         self.b_bytes = [
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(MARKER, " ").encode() for i, piece in pieces
         ]
-        self.whole_texts = any(map(_SPACE_WITHIN.search, chain(self.a_bytes, self.b_bytes)))
+        tokens = (token.decode(errors="replace") for token in chain(self.a_bytes, self.b_bytes))
+        self.whole_texts = any(map(_SPACE_WITHIN.search, tokens))
 
     def words(self, text: str) -> list[str]:
         """The parts of a text that can be aligned by themselves, each with the space before it."""
         return [text] if self.whole_texts else _WORD_START.split(text)
 
-    def groups(self, words: list[str]) -> list[list[tuple[list[int], list[int]]] | None]:
-        """For each word its groups, as ids of A and of B; None if a tokenizer changes the word."""
-        found: dict[int, list | None] = {}
-        stretch, length = [], 0
-        for place, word in enumerate(words):
+    def align(self, words: Iterable[str]) -> Iterator[Aligned]:
+        """Aligns the words, many at a time."""
+        stretch, size = [], 0
+        for word in words:
             # White space at the end of a text is cut differently when a word follows.
-            if self.whole_texts or word[-1].isspace():
-                found[place] = self._align([word])[0]
-                continue
-            stretch.append(place)
-            length += len(word)
-            if length >= STRETCH:
-                found.update(zip(stretch, self._align([words[i] for i in stretch]), strict=True))
-                stretch, length = [], 0
-        found.update(zip(stretch, self._align([words[i] for i in stretch]), strict=True))
-        return [found[place] for place in range(len(words))]
-
-    def _align(self, words: list[str]) -> list[list[tuple[list[int], list[int]]] | None]:
-        text = "".join(words)
-        if not text:
-            return []
-        (coded,) = self.a.encode_batch_fast([text], add_special_tokens=False)
-        a, b = coded.ids, self.b.encode(text[1:])
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_parts) == b"".join(b_parts) == text.encode():
-            return [None] if len(words) == 1 else [self._align([word])[0] for word in words]
-        a_ends, b_ends = list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts)))
-        result, groups, i, j = [], [], 0, 0
-        ends = accumulate(len(word.encode()) for word in words)
-        end = next(ends)
-        for x, y in zip(*common_ends(a_ends, b_ends), strict=True):
-            groups.append((a[i : x + 1], b[j : y + 1]))
-            i, j = x + 1, y + 1
-            if a_ends[x] == end:
-                result.append(groups)
-                groups, end = [], next(ends, None)
-        return result
-
-
-def notation(groups: list[tuple[list[int], list[int]]]) -> str:
-    """Groups as text: ``a1,a2|b1;a3|b2,b3``."""
-    return ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
-
-
-def _lists(values: np.ndarray | list, sizes: list[int], kind: pa.DataType) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array([0, *accumulate(sizes)], pa.int32()), pa.array(values, kind))
+            alone = self.whole_texts or word[-1].isspace()
+            if stretch and (alone or size >= STRETCH):
+                yield from self._align(stretch)
+                stretch, size = [], 0
+            if alone:
+                yield from self._align([word])
+            else:
+                stretch.append(word)
+                size += len(word)
+        if stretch:
+            yield from self._align(stretch)
+
+    def _align(self, words: list[str]) -> Iterator[Aligned]:
+        coded = [word.encode() for word in words]
+        content = b"".join(coded)
+        text = content.decode()
+        (found,) = self.a.encode_batch_fast([text], add_special_tokens=False)
+        a, b = found.ids, self.b.encode(text[1:])
+        a_parts, b_parts = list(map(self.a_bytes.__getitem__, a)), list(map(self.b_bytes.__getitem__, b))
+        if not b"".join(a_parts) == b"".join(b_parts) == content:
+            if len(words) > 1:
+                for word in words:
+                    yield from self._align([word])
+            else:
+                yield Aligned([None], np.zeros((1, 3), int), np.empty(0, int), np.zeros(1, int))
+            return
+        a_ends = list(accumulate(map(len, a_parts)))
+        in_a, in_b = common_ends(a_ends, list(accumulate(map(len, b_parts))))
+        x, y = np.array([-1, *in_a]) + 1, np.array([-1, *in_b]) + 1
+        # Where each word ends among the groups.
+        ends = np.searchsorted(np.array(a_ends)[in_a], np.cumsum(list(map(len, coded)))) + 1
+        ends = np.concatenate([[0], ends])
+        of_a, of_b = np.diff(x), np.diff(y)
+        links = of_a * of_b
+        number = _expand(np.zeros(len(links), int), links)
+        width = np.repeat(of_b, links)
+        first = np.array(a, np.int64)[np.repeat(x[:-1], links) + number // width]
+        second = np.array(b, np.int64)[np.repeat(y[:-1], links) + number % width]
+        groups = notations(list(map(str, a)), list(map(str, b)), x.tolist(), y.tolist())
+        cuts = ends.tolist()
+        yield Aligned(
+            [";".join(groups[i:j]) for i, j in zip(cuts[:-1], cuts[1:], strict=True)],
+            np.stack([np.diff(x[ends]), np.diff(y[ends]), np.diff(ends)], axis=1),
+            first << 32 | second,
+            _sums(links, ends),
+        )
+
+
+def notations(a: list[str], b: list[str], in_a: list[int], in_b: list[int]) -> list[str]:
+    """Each group as text, as in ``a1,a2|b1``, from ids and the places where groups end, which start with 0."""
+    return [
+        f"{a[i]}|{b[k]}" if j - i == 1 == n - k else f"{','.join(a[i:j])}|{','.join(b[k:n])}"
+        for i, j, k, n in zip(in_a[:-1], in_a[1:], in_b[:-1], in_b[1:], strict=True)
+    ]
+
+
+def _lists(values: np.ndarray, sizes: Sequence[int]) -> pa.ListArray:
+    """``values`` cut into lists of the given sizes."""
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(values, pa.int32()))
+
+
+def _one(values: pa.Array) -> pa.ListArray:
+    """One row that holds all ``values``."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
 def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -169,34 +204,36 @@ BLOCK_FIELDS = (
 )
 
 
-def _block(aligner: Aligner, number: int, keys: list, texts: list[np.ndarray], words: list[str], key_list: pa.DataType) -> pa.RecordBatch:
-    aligned = aligner.groups(words)
-    changed = np.array([groups is None for groups in aligned], bool)
+def _holders(texts: list[np.ndarray], links: np.ndarray, per_word: np.ndarray, pairs: int) -> np.ndarray:
+    """How many texts hold each pair, from the texts' words and the words' links."""
+    starts, found = np.cumsum(per_word) - per_word, np.zeros(pairs, np.int64)
+    for start in range(0, len(texts), ROWS):
+        few = texts[start : start + ROWS]
+        text = np.repeat(np.arange(len(few)), [len(words) for words in few])
+        text, word = np.divmod(np.unique(text * len(per_word) + np.concatenate(few)), max(1, len(per_word)))
+        held = np.repeat(text * pairs, per_word[word]) + links[_expand(starts[word], per_word[word])]
+        found += np.bincount(np.unique(held) % max(1, pairs), minlength=pairs)
+    return found
+
+
+def _block(aligner: Aligner, number: int, keys: list, texts: list[np.ndarray], words: dict[str, int], key_list: pa.DataType) -> pa.RecordBatch:
+    parts = [Aligned([], np.empty((0, 3), int), np.empty(0, int), np.empty(0, int)), *aligner.align(words)]
+    groups = [line for part in parts for line in part.groups]
+    sizes, links, per_word = (np.concatenate([part[i] for part in parts]) for i in (1, 2, 3))
+    changed = np.array([line is None for line in groups], bool)
     texts = [text[:0] if changed[text].any() else text for text in texts]
-    links, per_word = [], []
-    for groups in aligned:
-        before = len(links)
-        links.extend(x << 32 | y for a, b in groups or () for x in a for y in b)
-        per_word.append(len(links) - before)
-    pairs, links = np.unique(np.array(links, np.int64), return_inverse=True)
-    # Each text's distinct words, then the distinct pairs of these.
-    lengths, per_word = np.array([len(text) for text in texts], int), np.array(per_word, int)
-    held = np.unique(np.repeat(np.arange(len(texts)), lengths) * max(1, len(words)) + np.concatenate([np.empty(0, int), *texts]))
-    text, word = np.divmod(held, max(1, len(words)))
-    places = _expand((np.cumsum(per_word) - per_word)[word], per_word[word])
-    held = np.unique(np.repeat(text, per_word[word]) * max(1, len(pairs)) + links[places])
-    holders = np.bincount(held % max(1, len(pairs)), minlength=len(pairs))
-    sizes = [n for groups in aligned for n in (sum(len(a) for a, _ in groups or ()), sum(len(b) for _, b in groups or ()), len(groups or ()))]
+    pairs, links = np.unique(links, return_inverse=True)
+    holders = _holders(texts, links, per_word, len(pairs))
     return pa.RecordBatch.from_arrays(
         [
             pa.array([number], pa.int64()),
             pa.array([keys], key_list),
-            pa.ListArray.from_arrays([0, len(texts)], _lists(np.concatenate([np.empty(0, int), *texts]), lengths.tolist(), pa.int32())),
-            pa.array([[notation(groups or []) for groups in aligned]], pa.list_(pa.string())),
-            pa.ListArray.from_arrays([0, len(words)], _lists(sizes, [3] * len(words), pa.int32())),
-            pa.ListArray.from_arrays([0, len(words)], _lists(links, per_word.tolist(), pa.int32())),
-            _lists(pairs, [len(pairs)], pa.int64()),
-            _lists(holders, [len(pairs)], pa.int64()),
+            _one(_lists(np.concatenate(texts), [len(text) for text in texts])),
+            _one(pa.array(groups, pa.string())),
+            _one(_lists(sizes.ravel(), np.full(len(words), 3))),
+            _one(_lists(links, per_word)),
+            _one(pa.array(pairs)),
+            _one(pa.array(holders)),
         ],
         [field.split()[0] for field in BLOCK_FIELDS.split(", ")],
     )
@@ -214,7 +251,7 @@ def align_tokens(docs: DataFrame, tokenizer: str, model: bytes, key: str = "doc_
     Returns ``key``, ``n_a`` and ``n_b`` (tokens), ``n_groups``, ``n_links`` (pairs of tokens
     in one group), ``n_best`` (links that, for their id of A, as many texts hold as any
     other), ``count_sum`` (texts that hold the link, summed over links) and ``groups`` (see
-    ``notation``).
+    ``Aligned``).
     """
     key_type = docs.schema[key].dataType
     fields = BLOCK_FIELDS.format(key=key_type.simpleString())
@@ -229,14 +266,14 @@ def align_tokens(docs: DataFrame, tokenizer: str, model: bytes, key: str = "doc_
                 content = content.as_py() or ""
                 keys.append(value)
                 cut = aligner.words(" " + content) if content else []
-                texts.append(np.array([words.setdefault(word, len(words)) for word in cut], int))
+                texts.append(np.array([words.setdefault(word, len(words)) for word in cut], np.int32))
                 length += len(content) + 1
                 if length >= BLOCK:
-                    yield _block(aligner, number, keys, texts, list(words), key_list)
+                    yield _block(aligner, number, keys, texts, words, key_list)
                     number += 1
                     keys, texts, words, length = [], [], {}, 0
         if keys:
-            yield _block(aligner, number, keys, texts, list(words), key_list)
+            yield _block(aligner, number, keys, texts, words, key_list)
 
     def look_up(block: pa.Table, counts: pa.Table) -> pa.Table:
         row = {name: block[name].combine_chunks() for name in block.column_names}

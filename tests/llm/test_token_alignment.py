@@ -83,6 +83,11 @@ def test_alignment_equals_a_plain_count(spark, monkeypatch):
     assert ta.align_tokens(docs.limit(0), ta.read_tokenizer(), read_model()).collect() == []
 
 
+def test_words_are_aligned_once():
+    aligner = ta.Aligner(ta.read_tokenizer(), read_model())
+    assert aligner.words(" a  b\n c ") == [" a", "  b\n c "] and not aligner.whole_texts
+
+
 def test_documents_equal_a_plain_count(spark, sf0001):
     docs = read_table(spark, sf0001, "documents").select("doc_id", "text").collect()
     found = {r.doc_id: tuple(r)[1:] for r in document_token_alignment(spark, sf0001).collect()}
