@@ -69,27 +69,31 @@ def common_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
         return common_ends(b, a)[::-1]
     in_a, in_b, at, last = [], [], 0, len(b)
     for i, end in enumerate(a):
-        low, step = at, 1
-        while at + step < last and b[at + step] < end:
-            low = at + step
-            step *= 2
-        at = bisect_left(b, end, low, min(at + step + 1, last))
+        if at < last and b[at] < end:
+            step = 1
+            while at + step < last and b[at + step] < end:
+                at += step
+                step *= 2
+            at = bisect_left(b, end, at + 1, min(at + step + 1, last))
         if at == last:
             break
         if b[at] == end:
             in_a.append(i)
             in_b.append(at)
+            at += 1
     return in_a, in_b
 
 
 class Aligned(NamedTuple):
-    """Words with their groups as text (``a1,a2|b1;a3|b2,b3``), or None if a tokenizer changes the word;
-    the numbers of tokens of A, of B and of groups; and the links of all words, with each word's number."""
+    """Groups of tokens: how many each word has, or -1 if a tokenizer changes the word; how many tokens of A
+    and of B each group has; and its links, as ``id of A << 32 | id of B``."""
 
-    groups: list[str | None]
+    per_word: np.ndarray
     sizes: np.ndarray
     links: np.ndarray
-    per_word: np.ndarray
+
+
+NO_GROUPS = np.empty((0, 2), int), np.empty(0, int)
 
 
 class Aligner:
@@ -144,36 +148,32 @@ class Aligner:
                 for word in words:
                     yield from self._align([word])
             else:
-                yield Aligned([None], np.zeros((1, 3), int), np.empty(0, int), np.zeros(1, int))
+                yield Aligned(np.array([-1]), *NO_GROUPS)
             return
         a_ends = list(accumulate(map(len, a_parts)))
         in_a, in_b = common_ends(a_ends, list(accumulate(map(len, b_parts))))
         x, y = np.array([-1, *in_a]) + 1, np.array([-1, *in_b]) + 1
-        # Where each word ends among the groups.
-        ends = np.searchsorted(np.array(a_ends)[in_a], np.cumsum(list(map(len, coded)))) + 1
-        ends = np.concatenate([[0], ends])
-        of_a, of_b = np.diff(x), np.diff(y)
-        links = of_a * of_b
-        number = _expand(np.zeros(len(links), int), links)
-        width = np.repeat(of_b, links)
+        sizes = np.stack([np.diff(x), np.diff(y)], axis=1)
+        links = sizes.prod(axis=1)
+        number, width = _expand(np.zeros(len(links), int), links), np.repeat(sizes[:, 1], links)
         first = np.array(a, np.int64)[np.repeat(x[:-1], links) + number // width]
         second = np.array(b, np.int64)[np.repeat(y[:-1], links) + number % width]
-        groups = notations(list(map(str, a)), list(map(str, b)), x.tolist(), y.tolist())
-        cuts = ends.tolist()
-        yield Aligned(
-            [";".join(groups[i:j]) for i, j in zip(cuts[:-1], cuts[1:], strict=True)],
-            np.stack([np.diff(x[ends]), np.diff(y[ends]), np.diff(ends)], axis=1),
-            first << 32 | second,
-            _sums(links, ends),
-        )
-
-
-def notations(a: list[str], b: list[str], in_a: list[int], in_b: list[int]) -> list[str]:
-    """Each group as text, as in ``a1,a2|b1``, from ids and the places where groups end, which start with 0."""
-    return [
-        f"{a[i]}|{b[k]}" if j - i == 1 == n - k else f"{','.join(a[i:j])}|{','.join(b[k:n])}"
-        for i, j, k, n in zip(in_a[:-1], in_a[1:], in_b[:-1], in_b[1:], strict=True)
-    ]
+        # Where each word ends among the groups.
+        ends = np.searchsorted(np.array(a_ends)[in_a], np.cumsum(list(map(len, coded)))) + 1
+        yield Aligned(np.diff(ends, prepend=0), sizes, first << 32 | second)
+
+
+def notations(sizes: np.ndarray, links: np.ndarray, pairs: np.ndarray) -> list[str]:
+    """Each group as text, as in ``a1,a2|b1``, from its size and its links' places in ``pairs``."""
+    a, b = list(map(str, (pairs >> 32).tolist())), list(map(str, (pairs & 0xFFFFFFFF).tolist()))
+    both = list(map("|".join, zip(a, b, strict=True)))
+    starts, links, found = np.cumsum(sizes.prod(axis=1)).tolist(), links.tolist(), []
+    for start, end, width in zip([0, *starts], starts, sizes[:, 1].tolist()):
+        if end - start == 1:
+            found.append(both[links[start]])
+        else:
+            found.append(",".join([a[i] for i in links[start:end:width]]) + "|" + ",".join([b[i] for i in links[start : start + width]]))
+    return found
 
 
 def _lists(values: np.ndarray, sizes: Sequence[int]) -> pa.ListArray:
@@ -196,12 +196,23 @@ def _expand(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes - starts, sizes)
 
 
-#: A block: its texts' keys and words, and of each distinct word the groups, their sizes and
-#: links as numbers of pairs; of each distinct pair the two ids and how many texts hold it.
-BLOCK_FIELDS = (
-    "block long, keys array<{key}>, texts array<array<int>>, groups array<string>, sizes array<array<int>>, "
-    "links array<array<int>>, pairs array<long>, holders array<long>"
-)
+#: What is known of a block: everything about its texts, packed, and of each distinct pair of
+#: ids how many texts hold it.
+BLOCK_FIELDS = "block long, texts binary, pairs array<long>, holders array<long>"
+
+
+def _packed(columns: dict[str, pa.Array]) -> bytes:
+    """Columns of any lengths, compressed."""
+    batch = pa.RecordBatch.from_arrays([_one(values) for values in columns.values()], list(columns))
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(packed: pa.Scalar) -> dict[str, pa.Array]:
+    batch = pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
+    return {name: batch[name].flatten() for name in batch.schema.names}
 
 
 def _holders(texts: list[np.ndarray], links: np.ndarray, per_word: np.ndarray, pairs: int) -> np.ndarray:
@@ -216,27 +227,24 @@ def _holders(texts: list[np.ndarray], links: np.ndarray, per_word: np.ndarray, p
     return found
 
 
-def _block(aligner: Aligner, number: int, keys: list, texts: list[np.ndarray], words: dict[str, int], key_list: pa.DataType) -> pa.RecordBatch:
-    parts = [Aligned([], np.empty((0, 3), int), np.empty(0, int), np.empty(0, int)), *aligner.align(words)]
-    groups = [line for part in parts for line in part.groups]
-    sizes, links, per_word = (np.concatenate([part[i] for part in parts]) for i in (1, 2, 3))
-    changed = np.array([line is None for line in groups], bool)
+def _block(aligner: Aligner, number: int, keys: list, texts: list[np.ndarray], words: dict[str, int], key_type: pa.DataType) -> pa.RecordBatch:
+    parts = [Aligned(np.empty(0, int), *NO_GROUPS), *aligner.align(words)]
+    groups, sizes, links = map(np.concatenate, zip(*parts, strict=True))
+    changed, groups = groups < 0, np.maximum(groups, 0)
     texts = [text[:0] if changed[text].any() else text for text in texts]
+    per_word = _sums(sizes.prod(axis=1), np.cumsum([0, *groups]))
     pairs, links = np.unique(links, return_inverse=True)
     holders = _holders(texts, links, per_word, len(pairs))
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array([number], pa.int64()),
-            pa.array([keys], key_list),
-            _one(_lists(np.concatenate(texts), [len(text) for text in texts])),
-            _one(pa.array(groups, pa.string())),
-            _one(_lists(sizes.ravel(), np.full(len(words), 3))),
-            _one(_lists(links, per_word)),
-            _one(pa.array(pairs)),
-            _one(pa.array(holders)),
-        ],
-        [field.split()[0] for field in BLOCK_FIELDS.split(", ")],
-    )
+    about_texts = {
+        "keys": pa.array(keys, key_type),
+        "texts": _lists(np.concatenate(texts), [len(text) for text in texts]),
+        "groups": pa.array(groups, pa.int32()),
+        "sizes": pa.array(sizes.ravel(), pa.int32()),
+        "links": pa.array(links, pa.int32()),
+        "pairs": pa.array(pairs),
+    }
+    columns = [pa.array([number], pa.int64()), pa.array([_packed(about_texts)]), _one(pa.array(pairs)), _one(pa.array(holders))]
+    return pa.RecordBatch.from_arrays(columns, ["block", "texts", "pairs", "holders"])
 
 
 def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -250,12 +258,10 @@ def align_tokens(docs: DataFrame, tokenizer: str, model: bytes, key: str = "doc_
 
     Returns ``key``, ``n_a`` and ``n_b`` (tokens), ``n_groups``, ``n_links`` (pairs of tokens
     in one group), ``n_best`` (links that, for their id of A, as many texts hold as any
-    other), ``count_sum`` (texts that hold the link, summed over links) and ``groups`` (see
-    ``Aligned``).
+    other), ``count_sum`` (texts that hold the link, summed over links) and ``groups`` (the ids
+    of A and of B in each group, as in ``a1,a2|b1;a3|b2,b3``).
     """
-    key_type = docs.schema[key].dataType
-    fields = BLOCK_FIELDS.format(key=key_type.simpleString())
-    key_list = pa.list_(to_arrow_type(key_type))
+    key_type = to_arrow_type(docs.schema[key].dataType)
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(tokenizer, model)
@@ -269,23 +275,31 @@ def align_tokens(docs: DataFrame, tokenizer: str, model: bytes, key: str = "doc_
                 texts.append(np.array([words.setdefault(word, len(words)) for word in cut], np.int32))
                 length += len(content) + 1
                 if length >= BLOCK:
-                    yield _block(aligner, number, keys, texts, words, key_list)
+                    yield _block(aligner, number, keys, texts, words, key_type)
                     number += 1
                     keys, texts, words, length = [], [], {}, 0
         if keys:
-            yield _block(aligner, number, keys, texts, words, key_list)
+            yield _block(aligner, number, keys, texts, words, key_type)
 
     def look_up(block: pa.Table, counts: pa.Table) -> pa.Table:
-        row = {name: block[name].combine_chunks() for name in block.column_names}
+        row = _unpacked(block["texts"][0])
         count, best = np.zeros((2, len(counts)), np.int64)
         place = np.asarray(counts["place"])
         count[place], best[place] = np.asarray(counts["count"]), np.asarray(counts["best"])
-        links, link_ends = _flat(row["links"].flatten())
-        words, ends = _flat(row["texts"].flatten())
-        sizes = np.asarray(row["sizes"].flatten().flatten()).reshape(-1, 3)
-        of_word = [*sizes.T, np.diff(link_ends), _sums(best[links], link_ends), _sums(count[links], link_ends)]
+        words, ends = _flat(row["texts"])
+        links, sizes = np.asarray(row["links"]), np.asarray(row["sizes"]).reshape(-1, 2)
+        group_ends = np.cumsum([0, *np.asarray(row["groups"])])
+        link_ends = np.concatenate([[0], np.cumsum(sizes.prod(axis=1))])[group_ends]
+        of_word = [
+            *(_sums(tokens, group_ends) for tokens in sizes.T),
+            np.diff(group_ends),
+            np.diff(link_ends),
+            _sums(best[links], link_ends),
+            _sums(count[links], link_ends),
+        ]
         numbers = [pa.array(_sums(values[words], ends), pa.int64()) for values in of_word]
-        groups, keys = row["groups"].flatten().to_pylist(), row["keys"].flatten()
+        groups, keys = notations(sizes, links, np.asarray(row["pairs"])), row["keys"]
+        groups = [";".join(groups[x:y]) for x, y in zip(group_ends[:-1], group_ends[1:], strict=True)]
         batches = []
         for start in range(0, len(keys), ROWS):
             cuts = ends[start : start + ROWS + 1]
@@ -295,8 +309,8 @@ def align_tokens(docs: DataFrame, tokenizer: str, model: bytes, key: str = "doc_
         return pa.Table.from_batches(batches)
 
     result_names = [key, "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"]
-    result = ", ".join([f"`{key}` {key_type.simpleString()}", *(f"{name} long" for name in result_names[1:-1]), "groups string"])
-    blocks = stored(docs.select(key, text).mapInArrow(to_blocks, fields), "alignment-blocks")
+    result = ", ".join([f"`{key}` {docs.schema[key].dataType.simpleString()}", *(f"{name} long" for name in result_names[1:-1]), "groups string"])
+    blocks = stored(docs.select(key, text).mapInArrow(to_blocks, BLOCK_FIELDS), "alignment-blocks")
     pairs = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "holders")).alias("place", "pair"))
     pairs = pairs.select("block", "place", F.col("pair.pairs").alias("pair"), F.col("pair.holders").alias("holders"))
     # At most as many rows as both vocabularies have pairs, and for each id of A as B has ids.
@@ -304,4 +318,4 @@ def align_tokens(docs: DataFrame, tokenizer: str, model: bytes, key: str = "doc_
     same_a = Window.partitionBy(F.shiftright("pair", 32))
     counts = counts.select("pair", "count", (F.col("count") == F.max("count").over(same_a)).cast("long").alias("best"))
     looked_up = pairs.join(counts, "pair").select(F.col("block").alias("in_block"), "place", "count", "best")
-    return blocks.groupBy("block").cogroup(looked_up.groupBy("in_block")).applyInArrow(look_up, result)
+    return blocks.select("block", "texts").groupBy("block").cogroup(looked_up.groupBy("in_block")).applyInArrow(look_up, result)
