@@ -2,22 +2,26 @@
 
 The lexicon is a table of ``word, kind, polarity, subjectivity, valence,
 factor, boost``; kind is ``term``, ``modifier`` or ``negator``.  It is turned
-into a literal map so scoring needs no join and no shuffle.  Loading checks
-the size first: a lexicon above ``MAX_INLINE_WORDS`` is not collected, and
-the scorers join the lexicon table instead (see ``with_lexicon_hits``).
+into a constant hash table so scoring needs no join and no shuffle, and runs
+on streams.  Loading checks the size first: a lexicon above
+``MAX_INLINE_WORDS``, more than published ones hold, is not collected, and the
+scorers join the lexicon table instead (see ``with_lexicon_hits``).
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from functools import cached_property
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_INLINE_WORDS = 5000
+MAX_INLINE_WORDS = 200_000
 
 LEXICON_FIELDS = ("kind", "polarity", "subjectivity", "valence", "factor", "boost")
+ENTRY_FIELDS = "kind string, polarity double, subjectivity double, valence double, factor double, boost double"
 
 
 class LexiconTooLarge(ValueError):
@@ -35,30 +39,23 @@ class Lexicon:
         return [r[0] for r in self.rows]
 
     @cached_property
-    def map_sql(self) -> str:
-        """The lexicon as one SQL map literal expression (word -> struct)."""
-
-        def text(v) -> str:
-            return "CAST(NULL AS STRING)" if v is None else "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-        def num(v) -> str:
-            return "CAST(NULL AS DOUBLE)" if v is None else f"CAST({float(v)!r} AS DOUBLE)"
-
-        keys = ", ".join(text(r[0]) for r in self.rows)
-        values = ", ".join(
-            f"named_struct('kind', {text(r[1])}, 'polarity', {num(r[2])}, 'subjectivity', {num(r[3])}, "
-            f"'valence', {num(r[4])}, 'factor', {num(r[5])}, 'boost', {num(r[6])})"
-            for r in self.rows
-        )
-        return f"map_from_arrays(CAST(array({keys}) AS ARRAY<STRING>), array({values}))"
-
-    def as_map(self) -> Column:
-        """The lexicon as a literal map; Spark folds it into a constant."""
-        return F.expr(self.map_sql)
+    def buckets_json(self) -> str:
+        """The words spread over about as many maps, by the CRC-32 of the word."""
+        buckets: list[dict] = [{} for _ in range(max(1, len(self.rows)))]
+        for word, *fields in self.rows:
+            buckets[crc32(word.encode()) % len(buckets)][word] = dict(zip(LEXICON_FIELDS, fields, strict=True))
+        return json.dumps(buckets, ensure_ascii=False)
 
     def entry(self, word: Column) -> Column:
-        """The lexicon struct for a lower-cased word, or null."""
-        return F.try_element_at(self.as_map(), word)
+        """The lexicon struct for a lower-cased word, or null.
+
+        A map is searched from its start, so each word is looked up only in the map that its
+        hash names: the cost does not grow with the lexicon.  Spark parses the text once for
+        each plan.
+        """
+        buckets = F.from_json(F.lit(self.buckets_json), f"array<map<string, struct<{ENTRY_FIELDS}>>>")
+        place = F.crc32(word.cast("binary")) % F.lit(max(1, len(self.rows)))
+        return F.try_element_at(F.get(buckets, place.cast("int")), word)
 
     def as_dict(self) -> dict:
         return {r[0]: dict(zip(LEXICON_FIELDS, r[1:])) for r in self.rows}

@@ -20,7 +20,7 @@ Intensity (neg, neu, pos, compound)
     shares of P, N and Z.  No tokens gives all zeros.
 
 Both work on batch and streaming DataFrames: the work is array higher-order
-functions over each row's own tokens, with the lexicon inlined as a map.
+functions over each row's own tokens, with the lexicon as a constant hash table.
 """
 
 from __future__ import annotations
@@ -48,15 +48,14 @@ def with_lexicon_hits(
 ) -> DataFrame:
     """Add ``out``: for each token of ``text``, its lexicon entry (struct) or null.
 
-    With a :class:`Lexicon` this is a map lookup inside the row.  With a lexicon
+    With a :class:`Lexicon` this is a hashed lookup inside the row.  With a lexicon
     table the tokens are exploded with their positions and equi-joined to the
     table (broadcast when its size allows), the hits are grouped per row by
     ``key`` (at most one entry per token of that row) and joined back.
     """
     tokens = lexicon_tokens(col_(text))
     if isinstance(lexicon, Lexicon):
-        lex = lexicon.as_map()
-        return df.withColumn(out, F.transform(tokens, lambda t: F.try_element_at(lex, F.lower(t))))
+        return df.withColumn(out, F.transform(F.transform(tokens, lambda t: F.lower(t)), lexicon.entry))
     if key is None:
         raise ValueError("scoring with a lexicon table needs a unique row key")
     entry = F.struct(*neutral_entry_columns())

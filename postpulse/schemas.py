@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-CORRUPT_COLUMN = "_corrupt_record"
-
 # The fields of a feed post that the jobs read.  Unknown fields are skipped by
 # the parser, so large optional fields (such as user descriptions) cost little.
 POST_SCHEMA = T.StructType(
@@ -26,31 +24,8 @@ POST_SCHEMA = T.StructType(
             ),
         ),
         T.StructField("lang", T.StringType()),
-        T.StructField(CORRUPT_COLUMN, T.StringType()),
     ]
 )
 
 FEED_MESSAGES = "msg_seq bigint, received_at timestamp_ntz, track string, value string"
 FEED_LINES = "line_seq bigint, received_at timestamp_ntz, value string"
-
-SUMMARY_COLUMNS = [
-    "tweets_by_country",
-    "avg_polarity",
-    "std_polarity",
-    "avg_subjectivity",
-    "std_subjectivity",
-]
-
-GEO_COLUMNS = ["country_name", "alpha3", "latitude", "longitude"]
-
-TYPED_POST_COLUMNS = [
-    "msg_seq",
-    "id",
-    "created_at",
-    "user_id",
-    "lang",
-    "text",
-    "full_text",
-    "country_code",
-    "hashtags",
-]

@@ -2,27 +2,40 @@
 
 A message is a *post* when its value parses as one JSON object whose
 extended text or short text is non-null.  Other messages are *unparsable*
-(not a JSON object: cut off, junk, arrays) or have *no text* (notices such as
+(anything but one JSON object: cut off, junk, arrays, several objects) or have *no text* (notices such as
 ``{"limit": ...}`` and posts with null text).  Parsing never fails a job.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postpulse.functions.text import effective_text, post_country
 from postpulse.functions.timeparse import parse_post_time
 from postpulse.operators.once import with_column_once
-from postpulse.schemas import CORRUPT_COLUMN, POST_SCHEMA
+from postpulse.schemas import POST_SCHEMA
 
 POST = "post"
 UNPARSABLE = "unparsable"
 NO_TEXT = "no_text"
 
 
-def _parsed(value: Column) -> Column:
-    return F.from_json(value, POST_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "mode": "PERMISSIVE"})
+def with_object(df: DataFrame, name: str, value: str, schema: T.StructType) -> DataFrame:
+    """Add ``name``: the column ``value`` as a struct of ``schema``, or null unless it is exactly one JSON object.
+
+    The parser stops at the end of the first object and ignores what follows, so the value is
+    read as a field of an outer object whose second field must be found too.  It flags objects
+    in which a field has another type than expected, and goes on after some errors.  Only
+    flagged values are parsed again, to tell the two apart.
+    """
+    fields = [("message", schema), ("complete", T.BooleanType()), ("flagged", T.StringType())]
+    outer = T.StructType([T.StructField(field, kind) for field, kind in fields])
+    text = F.concat(F.lit('{"message":'), F.col(value), F.lit(',"complete":true}'))
+    parsed = F.from_json(text, outer, {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flagged"})
+    whole = F.col("_outer.complete") & (F.col("_outer.flagged").isNull() | F.try_parse_json(F.col(value)).isNotNull())
+    return with_column_once(with_column_once(df, "_outer", parsed), name, F.when(whole, F.col("_outer.message"))).drop("_outer")
 
 
 def parse_feed(messages: DataFrame, value: str = "value") -> DataFrame:
@@ -35,21 +48,17 @@ def parse_feed(messages: DataFrame, value: str = "value") -> DataFrame:
     else short text) and ``country`` (code, or ``??``).
     """
     p = F.col("_post")
-    # A record the parser flagged is still an object when only a field had an
-    # unexpected type; the strict object check runs only for flagged records.
-    unparsable = p.isNull() | (p[CORRUPT_COLUMN].isNotNull() & F.json_object_keys(F.col(value)).isNull())
     full_text = p["extended_tweet"]["full_text"]
     text = p["text"]
     return (
-        with_column_once(messages, "_post", _parsed(F.col(value)))
-        .withColumn("_unparsable", unparsable)
+        with_object(messages, "_post", value, POST_SCHEMA)
         .select(
             "*",
-            F.when(F.col("_unparsable"), F.lit(UNPARSABLE))
+            F.when(p.isNull(), F.lit(UNPARSABLE))
             .when(effective_text(full_text, text).isNull(), F.lit(NO_TEXT))
             .otherwise(F.lit(POST))
             .alias("status"),
-            F.when(~F.col("_unparsable"), p["id"]).alias("id"),
+            p["id"].alias("id"),
             p["created_at"].alias("created_at_text"),
             parse_post_time(p["created_at"]).alias("created_at"),
             p["user"]["id"].alias("user_id"),
@@ -62,7 +71,7 @@ def parse_feed(messages: DataFrame, value: str = "value") -> DataFrame:
             effective_text(full_text, text).alias("post_text"),
             post_country(p["place"]["country_code"]).alias("country"),
         )
-        .drop("_post", "_unparsable")
+        .drop("_post")
     )
 
 

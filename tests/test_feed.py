@@ -47,3 +47,15 @@ def test_relayed_lines_are_one_post_per_line(spark, sf0001, tmp_path):
     back = spark.read.option("lineSep", "\n").text(out).collect()
     assert lines and sorted(r.line for r in lines) == sorted(r.value for r in back)
     assert all("\n" not in r.line and " p_" in r.line for r in lines)
+
+
+def test_only_one_json_object_is_a_message(spark):
+    # Malformed messages made up for the test.
+    post = '{"text":"a"}'
+    bad = [f"{post} junk", post * 2, f"{post},{post}", f"{post}}}", f"{post}] x", "{'text':'a'}", f"[{post}]", '{"text":"a",}', '"a"', "null", "5", "", None]
+    assert {r.status for r in parse_feed(_feed(spark, bad)).collect()} == {"unparsable"}
+    good = [f" {post}\n", '{"text":"a","id":"x","user":[1]}', '{"text":"a","entities":{"hashtags":3},"lang":"en"}']
+    rows = parse_feed(_feed(spark, good)).collect()
+    assert [(r.status, r.text) for r in rows] == [("post", "a")] * 3 and rows[2].lang == "en"
+    plan = parse_feed(_feed(spark, good)).where("status = 'post' AND lang = 'en'")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1

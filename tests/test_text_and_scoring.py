@@ -1,10 +1,12 @@
 """Text cleaning, phrase matching and the lexicon scorers on small hand-made rows."""
 
 import math
+import time
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from postpulse.functions.lexicon import lexicon_from_rows
 from postpulse.functions.sentiment import with_intensity, with_polarity
@@ -148,3 +150,38 @@ def test_missing_lexicon_scores_count_as_neutral(spark):
     assert all(r.compound is not None for r in got.values())
     py = polarity_scorer(lex.as_dict())
     assert py("crazy good") == (got["crazy good"].polarity, got["crazy good"].subjectivity)
+
+
+def _made_up_words(n):
+    """A lexicon with ``n`` more terms, which no text holds."""
+    return lexicon_from_rows(ROWS + [(f"{i:x}'ß".translate(DIGITS), "term", 0.5, 0.5, 1.0, None, None) for i in range(n)])
+
+
+DIGITS = str.maketrans("0123456789", "ghijklmnop")
+
+
+def test_cost_does_not_grow_with_the_lexicon(spark):
+    texts_ = spark.range(40_000).selectExpr("concat_ws(' ', repeat('we saw a very good show and ', 6), id) AS text").cache()
+    texts_.count()
+    seconds, scores = {}, {}
+    for n in (80, 10_000):
+        scored = with_polarity(texts_, "text", _made_up_words(n)).agg(F.sum("polarity"), F.sum("subjectivity"))
+        scores[n] = scored.first()
+        runs = []
+        for _ in range(3):
+            start = time.perf_counter()
+            scored.collect()
+            runs.append(time.perf_counter() - start)
+        seconds[n] = min(runs)
+    texts_.unpersist()
+    assert scores[80] == scores[10_000] and scores[80][0] > 0
+    assert seconds[10_000] < 2 * seconds[80] + 0.3
+
+
+def test_words_that_share_a_hash_bucket_are_told_apart(spark):
+    lex = _made_up_words(3_000)
+    words = [r[0] for r in lex.rows] + ["missing", ""]
+    df = spark.createDataFrame([(w,) for w in words], "w string").select("w", lex.entry(F.col("w")).alias("e"))
+    expected = lex.as_dict()
+    for r in df.collect():
+        assert (r.e and r.e.asDict()) == expected.get(r.w)
