@@ -24,6 +24,8 @@ POST_SCHEMA = T.StructType(
             ),
         ),
         T.StructField("lang", T.StringType()),
+        # Of a notice that another post was deleted.
+        T.StructField("delete", T.StructType([T.StructField("status", T.StructType([T.StructField("id", T.LongType())]))])),
     ]
 )
 

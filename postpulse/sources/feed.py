@@ -45,7 +45,8 @@ def parse_feed(messages: DataFrame, value: str = "value") -> DataFrame:
     ``created_at_text``, ``created_at``, ``user_id``, ``screen_name``,
     ``lang``, ``text``, ``full_text``, ``country_code``, ``hashtags``
     (tag texts in order, null when absent), ``post_text`` (extended text,
-    else short text) and ``country`` (code, or ``??``).
+    else short text), ``country`` (code, or ``??``) and ``deleted_id`` (the post
+    that a delete notice names).  Only the column ``value`` is read.
     """
     p = F.col("_post")
     full_text = p["extended_tweet"]["full_text"]
@@ -70,6 +71,7 @@ def parse_feed(messages: DataFrame, value: str = "value") -> DataFrame:
             p["entities"]["hashtags"]["text"].alias("hashtags"),
             effective_text(full_text, text).alias("post_text"),
             post_country(p["place"]["country_code"]).alias("country"),
+            p["delete"]["status"]["id"].alias("deleted_id"),
         )
         .drop("_post")
     )

@@ -3,7 +3,9 @@
 Each job has a ``start_*`` function that starts the continuous query (source
 path, output folder, checkpoint folder and trigger are arguments) and a
 ``(spark, root)`` runner that streams the tables under ``root`` to the end,
-stops, and returns the final result read from the sink.  Restarting a
+stops, and returns the final result read from the sink.  The source may also be
+any streaming DataFrame with the columns that the job reads, such as lines from
+a socket.  Without a trigger, a query runs until it is stopped.  Restarting a
 ``start_*`` function with the same checkpoint resumes where it stopped; the
 sinks replace a retried batch instead of writing it twice.
 """
@@ -12,16 +14,15 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from postpulse.functions.lexicon import Lexicon
-from postpulse.functions.timeparse import utc_instant
+from postpulse.functions.timeparse import hour_start, utc_instant
 from postpulse.operators import geo
 from postpulse.operators.counting import count_by, tag_uses, word_uses
 from postpulse.plans import inputs
@@ -38,6 +39,7 @@ DASHBOARD_TRIGGER = "40 seconds"
 #: Size of a sketch of distinct tags as a power of two; 14 keeps estimates within 2% or so.
 SKETCH_BITS = 14
 DRAIN = {"availableNow": True}
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 @dataclass(frozen=True)
@@ -53,10 +55,9 @@ class StreamPaths:
         return StreamPaths(f"{base}/out", f"{base}/checkpoint")
 
 
-def _trigger(every: str | None, override: dict | None) -> dict:
-    if override is not None:
-        return override
-    return {"processingTime": every} if every else DRAIN
+def trigger_of(every: str | None, override: dict | None) -> dict:
+    """The trigger asked for, else one ``every`` so often, else a micro-batch as soon as there is data."""
+    return override or {"processingTime": every or "0 seconds"}
 
 
 def finish(query: StreamingQuery, expected_rows: int | None = None) -> None:
@@ -66,7 +67,7 @@ def finish(query: StreamingQuery, expected_rows: int | None = None) -> None:
     soon as its progress reports have covered them, instead of waiting for a
     further trigger to find no new data.
     """
-    if query.isActive and expected_rows is None:
+    if query.isActive and not expected_rows:
         query.processAllAvailable()
     elif query.isActive:
         seen: dict[int, int] = {}
@@ -84,7 +85,7 @@ def _rows_in(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count()
 
 
-def _foreach(df: DataFrame, mode: str, paths: StreamPaths, trigger: dict, sink, name: str | None = None):
+def run_sink(df: DataFrame, mode: str, paths: StreamPaths, trigger: dict, sink, name: str | None = None):
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", paths.checkpoint).trigger(**trigger)
     if name:
         writer = writer.queryName(name)
@@ -96,7 +97,7 @@ def _foreach(df: DataFrame, mode: str, paths: StreamPaths, trigger: dict, sink,
 
 def start_country_sentiment(
     spark: SparkSession,
-    feed_path: str,
+    feed: str | DataFrame,
     lexicon: Lexicon,
     paths: StreamPaths,
     phrases: Sequence[str] = ("prince",),
@@ -105,9 +106,9 @@ def start_country_sentiment(
     partitions: int | None = None,
 ) -> StreamingQuery:
     """Country sentiment since start-up, re-emitted whole every 5 seconds (complete mode)."""
-    posts = feed_posts(feed_stream(spark, feed_path, partitions=partitions))
+    posts = feed_posts(feed_stream(spark, feed, partitions=partitions))
     summary = country_sentiment_of(posts, lexicon, phrases, languages)
-    return _foreach(summary, "complete", paths, _trigger(SUMMARY_TRIGGER, trigger), sinks.versioned_sink(paths.out))
+    return run_sink(summary, "complete", paths, trigger_of(SUMMARY_TRIGGER, trigger), sinks.versioned_sink(paths.out))
 
 
 def stream_country_sentiment(
@@ -128,17 +129,17 @@ def stream_country_sentiment(
 
 def start_line_country_sentiment(
     spark: SparkSession,
-    lines_path: str,
+    lines: str | DataFrame,
     lexicon: Lexicon,
     paths: StreamPaths,
     trigger: dict | None = None,
-    show_rows: int = 1000,
+    show: bool = True,
     partitions: int | None = None,
 ) -> StreamingQuery:
     """The line summary in complete mode every 5 seconds, printing each trigger's whole result."""
-    summary = line_country_sentiment_of(line_stream(spark, lines_path, partitions=partitions), lexicon)
-    sink = sinks.versioned_sink(paths.out, show_rows=show_rows)
-    return _foreach(summary, "complete", paths, _trigger(SUMMARY_TRIGGER, trigger), sink)
+    summary = line_country_sentiment_of(line_stream(spark, lines, partitions=partitions), lexicon)
+    sink = sinks.versioned_sink(paths.out, show=show)
+    return run_sink(summary, "complete", paths, trigger_of(SUMMARY_TRIGGER, trigger), sink)
 
 
 def stream_line_country_sentiment(spark: SparkSession, root: str) -> DataFrame:
@@ -158,18 +159,17 @@ class LiveGeoDashboard:
     refresh copies the table once, which gives a consistent snapshot.
     """
 
-    def __init__(self, spark: SparkSession, lines_path: str, lexicon: Lexicon, dimension: DataFrame,
+    def __init__(self, spark: SparkSession, lines: str | DataFrame, lexicon: Lexicon, dimension: DataFrame,
                  name: str = "alltweets", trigger: dict | None = None, checkpoint: str | None = None,
                  max_files_per_trigger: int | None = None):
         self.spark, self.name, self.dimension = spark, name, dimension
-        lines = line_stream(spark, lines_path, max_files_per_trigger)
-        summary = line_country_sentiment_of(lines, lexicon)
+        summary = line_country_sentiment_of(line_stream(spark, lines, max_files_per_trigger), lexicon)
         self.query = (
             summary.writeStream.format("memory")
             .queryName(name)
             .outputMode("complete")
             .option("checkpointLocation", checkpoint or run_dir(spark, "dashboard_checkpoint"))
-            .trigger(**_trigger(DASHBOARD_TRIGGER, trigger))
+            .trigger(**trigger_of(DASHBOARD_TRIGGER, trigger))
             .start()
         )
 
@@ -208,21 +208,21 @@ def live_geo_dashboard(spark: SparkSession, root: str) -> DataFrame:
 # Word and hashtag counts -------------------------------------------------------------------
 
 
-def start_running_word_count(spark: SparkSession, lines_path: str, paths: StreamPaths, trigger: dict | None = None):
+def start_running_word_count(spark: SparkSession, lines: str | DataFrame, paths: StreamPaths, trigger: dict | None = None):
     """Word counts since start-up, emitting changed words each trigger (update mode)."""
-    counts = count_by(word_uses(line_stream(spark, lines_path)), ["word"])
-    return _foreach(counts, "update", paths, _trigger(None, trigger), sinks.versioned_sink(paths.out))
+    counts = count_by(word_uses(line_stream(spark, lines)), ["word"])
+    return run_sink(counts, "update", paths, trigger_of(None, trigger), sinks.versioned_sink(paths.out, keys=["word"]))
 
 
 def stream_running_word_count(spark: SparkSession, root: str) -> DataFrame:
     paths = StreamPaths.fresh(spark, "stream_running_word_count")
-    finish(start_running_word_count(spark, table_glob(root, "feed_lines"), paths))
+    finish(start_running_word_count(spark, table_glob(root, "feed_lines"), paths, trigger=DRAIN))
     return sinks.latest_per_key(spark, paths.out, ["word"])
 
 
 def start_batch_word_count(
     spark: SparkSession,
-    lines_path: str,
+    lines: str | DataFrame,
     paths: StreamPaths,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
@@ -238,7 +238,7 @@ def start_batch_word_count(
         return count_by(word_uses(lines.select("value", second), keep=["window_start"]), ["window_start", "word"])
 
     sink = sinks.versioned_sink(paths.out, of_batch=count)
-    return _foreach(line_stream(spark, lines_path, max_files_per_trigger), "append", paths, _trigger(None, trigger), sink)
+    return run_sink(line_stream(spark, lines, max_files_per_trigger), "append", paths, trigger_of(None, trigger), sink)
 
 
 def windowed_word_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -248,25 +248,25 @@ def windowed_word_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_batch_word_count(spark: SparkSession, root: str) -> DataFrame:
     paths = StreamPaths.fresh(spark, "stream_batch_word_count")
-    finish(start_batch_word_count(spark, table_glob(root, "feed_lines"), paths))
+    finish(start_batch_word_count(spark, table_glob(root, "feed_lines"), paths, trigger=DRAIN))
     return windowed_word_counts(spark, paths.out)
 
 
-def start_hashtag_counts(spark: SparkSession, feed_path: str, paths: StreamPaths, trigger: dict | None = None):
+def start_hashtag_counts(spark: SparkSession, feed: str | DataFrame, paths: StreamPaths, trigger: dict | None = None):
     """Running hashtag uses over the feed (update mode)."""
-    counts = count_by(tag_uses(feed_posts(feed_stream(spark, feed_path))), ["tag"])
-    return _foreach(counts, "update", paths, _trigger(None, trigger), sinks.versioned_sink(paths.out))
+    counts = count_by(tag_uses(feed_posts(feed_stream(spark, feed))), ["tag"])
+    return run_sink(counts, "update", paths, trigger_of(None, trigger), sinks.versioned_sink(paths.out, keys=["tag"]))
 
 
 def stream_hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
     paths = StreamPaths.fresh(spark, "stream_hashtag_counts")
-    finish(start_hashtag_counts(spark, table_glob(root, "feed_messages"), paths))
+    finish(start_hashtag_counts(spark, table_glob(root, "feed_messages"), paths, trigger=DRAIN))
     return sinks.latest_per_key(spark, paths.out, ["tag"])
 
 
 def start_distinct_hashtags_hourly(
     spark: SparkSession,
-    feed_path: str,
+    feed: str | DataFrame,
     paths: StreamPaths,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
@@ -278,12 +278,12 @@ def start_distinct_hashtags_hourly(
     """
 
     def sketch(messages: DataFrame) -> DataFrame:
-        hour = F.date_trunc("hour", utc_instant("received_at")).alias("window_start")
+        hour = hour_start(utc_instant("received_at")).alias("window_start")
         tags = tag_uses(feed_posts(messages).select("hashtags", hour), keep=["window_start"])
         return tags.groupBy("window_start").agg(F.hll_sketch_agg("tag", SKETCH_BITS).alias("tags"))
 
     sink = sinks.versioned_sink(paths.out, of_batch=sketch)
-    return _foreach(feed_stream(spark, feed_path, max_files_per_trigger), "append", paths, _trigger(None, trigger), sink)
+    return run_sink(feed_stream(spark, feed, max_files_per_trigger), "append", paths, trigger_of(None, trigger), sink)
 
 
 def distinct_hashtags_hourly(spark: SparkSession, path: str) -> DataFrame:
@@ -294,74 +294,76 @@ def distinct_hashtags_hourly(spark: SparkSession, path: str) -> DataFrame:
 
 def approx_distinct_hashtags_hourly(spark: SparkSession, root: str) -> DataFrame:
     paths = StreamPaths.fresh(spark, "approx_distinct_hashtags_hourly")
-    finish(start_distinct_hashtags_hourly(spark, table_glob(root, "feed_messages"), paths))
+    finish(start_distinct_hashtags_hourly(spark, table_glob(root, "feed_messages"), paths, trigger=DRAIN))
     return distinct_hashtags_hourly(spark, paths.out)
 
 
 def start_windowed_country_sentiment(
-    spark: SparkSession, feed_path: str, lexicon: Lexicon, paths: StreamPaths, trigger: dict | None = None
+    spark: SparkSession, feed: str | DataFrame, lexicon: Lexicon, paths: StreamPaths, trigger: dict | None = None
 ):
     """Posts and mean polarity per post-time hour and country; late posts still count in their hour."""
-    posts = feed_posts(feed_stream(spark, feed_path)).where(F.col("created_at").isNotNull())
+    posts = feed_posts(feed_stream(spark, feed)).where(F.col("created_at").isNotNull())
     scored = inputs.score_posts(posts, lexicon)
     agg = (
         scored.groupBy(F.window("created_at", "1 hour").alias("_w"), "country")
         .agg(F.count(F.lit(1)).alias("posts"), F.avg("polarity").alias("avg_polarity"))
         .select(F.col("_w.start").alias("window_start"), "country", "posts", "avg_polarity")
     )
-    return _foreach(agg, "update", paths, _trigger(None, trigger), sinks.versioned_sink(paths.out))
+    sink = sinks.versioned_sink(paths.out, keys=["window_start", "country"])
+    return run_sink(agg, "update", paths, trigger_of(None, trigger), sink)
 
 
 def windowed_country_sentiment(spark: SparkSession, root: str) -> DataFrame:
     paths = StreamPaths.fresh(spark, "windowed_country_sentiment")
-    finish(start_windowed_country_sentiment(spark, table_glob(root, "feed_messages"), inputs.inline_lexicon(spark, root), paths))
+    finish(start_windowed_country_sentiment(spark, table_glob(root, "feed_messages"), inputs.inline_lexicon(spark, root), paths, trigger=DRAIN))
     return sinks.latest_per_key(spark, paths.out, ["window_start", "country"])
 
 
 # Echo, de-duplication, landing and archiving -----------------------------------------------
 
 
-def start_echo_lines(spark: SparkSession, lines_path: str, paths: StreamPaths, trigger: dict | None = None, show_rows: int = 20):
-    """Stateless echo of arriving lines, printing each micro-batch like a console sink."""
-    lines = line_stream(spark, lines_path).select("line_seq", "value")
-    return _foreach(lines, "append", paths, _trigger(None, trigger), sinks.versioned_sink(paths.out, show_rows=show_rows))
+def start_echo_lines(spark: SparkSession, lines: str | DataFrame, paths: StreamPaths, trigger: dict | None = None):
+    """Stateless echo of arriving lines, printing each micro-batch."""
+    echoed = line_stream(spark, lines).select("line_seq", "value")
+    return run_sink(echoed, "append", paths, trigger_of(None, trigger), sinks.versioned_sink(paths.out, show=True))
 
 
 def stream_echo_lines(spark: SparkSession, root: str) -> DataFrame:
     paths = StreamPaths.fresh(spark, "stream_echo_lines")
-    finish(start_echo_lines(spark, table_glob(root, "feed_lines"), paths))
+    finish(start_echo_lines(spark, table_glob(root, "feed_lines"), paths, trigger=DRAIN))
     return sinks.all_batches(spark, paths.out)
 
 
-def _dedup_sink(path: str):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        first = F.min_by(F.struct("msg_seq", "track", "received_at"), F.col("msg_seq"))
-        firsts = (
-            parse_feed(batch)
-            .where((F.col("status") == POST) & F.col("id").isNotNull())
-            .groupBy("id")
-            .agg(first.alias("_f"))
-            .select("id", "_f.msg_seq", "_f.track", utc_instant("_f.received_at").alias("received_at"))
-        )
-        try:
-            seen = batch.sparkSession.read.parquet(path).where(F.col(sinks.VERSION) < batch_id).select("id")
-            firsts = firsts.join(seen, "id", "left_anti")
-        except AnalysisException:
-            pass
-        sinks.write_version(firsts, path, batch_id)
+def start_with_disk_state(spark: SparkSession, start: Callable[[], StreamingQuery]) -> StreamingQuery:
+    """Start a query that keeps a row of state for each post on the executors' disks instead of in memory."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return start()
+    finally:
+        spark.conf.unset(STATE_STORE) if before is None else spark.conf.set(STATE_STORE, before)
 
-    return sink
 
+def start_dedup_posts(
+    spark: SparkSession, feed: str | DataFrame, paths: StreamPaths, trigger: dict | None = None, max_files_per_trigger: int | None = None
+):
+    """Each post id once, from its delivery with the smallest ``msg_seq``, in whatever order the feed is read.
 
-def start_dedup_posts(spark: SparkSession, feed_path: str, paths: StreamPaths, trigger: dict | None = None):
-    """Emit each post id once, from its first arrival; ids already emitted by earlier batches are skipped."""
-    return _foreach(feed_stream(spark, feed_path), "append", paths, _trigger(None, trigger), _dedup_sink(paths.out))
+    State holds each id's first delivery so far; a batch writes the ids for which it changed.
+    """
+    posts = feed_posts(feed_stream(spark, feed, max_files_per_trigger)).where(F.col("id").isNotNull())
+    first = F.min_by(F.struct("msg_seq", "track", "received_at"), F.col("msg_seq"))
+    firsts = posts.groupBy("id").agg(first.alias("_f")).select(
+        "id", "_f.msg_seq", "_f.track", utc_instant("_f.received_at").alias("received_at")
+    )
+    sink = sinks.versioned_sink(paths.out, keys=["id"])
+    return start_with_disk_state(spark, lambda: run_sink(firsts, "update", paths, trigger_of(None, trigger), sink))
 
 
 def stream_dedup_posts(spark: SparkSession, root: str) -> DataFrame:
     paths = StreamPaths.fresh(spark, "stream_dedup_posts")
-    finish(start_dedup_posts(spark, table_glob(root, "feed_messages"), paths))
-    return sinks.all_batches(spark, paths.out).select("id", "msg_seq", "track", "received_at")
+    finish(start_dedup_posts(spark, table_glob(root, "feed_messages"), paths, trigger=DRAIN))
+    return sinks.latest_per_key(spark, paths.out, ["id"])
 
 
 def _landing_sink(posts_path: str, quarantine_path: str):
@@ -380,34 +382,34 @@ def _landing_sink(posts_path: str, quarantine_path: str):
     return sink
 
 
-def start_post_landing(spark: SparkSession, feed_path: str, paths: StreamPaths, trigger: dict | None = None):
+def start_post_landing(spark: SparkSession, feed: str | DataFrame, paths: StreamPaths, trigger: dict | None = None):
     """Land the feed into a typed post table (``out/posts``) and a quarantine (``out/quarantine``)."""
     sink = _landing_sink(f"{paths.out}/posts", f"{paths.out}/quarantine")
-    return _foreach(feed_stream(spark, feed_path), "append", paths, _trigger(None, trigger), sink)
+    return run_sink(feed_stream(spark, feed), "append", paths, trigger_of(None, trigger), sink)
 
 
 def stream_post_landing(spark: SparkSession, root: str) -> DataFrame:
     paths = StreamPaths.fresh(spark, "stream_post_landing")
-    finish(start_post_landing(spark, table_glob(root, "feed_messages"), paths))
+    finish(start_post_landing(spark, table_glob(root, "feed_messages"), paths, trigger=DRAIN))
     return sinks.all_batches(spark, f"{paths.out}/posts")
 
 
 def start_archive_ingest(
-    spark: SparkSession, feed_path: str, subscriptions: DataFrame, paths: StreamPaths, trigger: dict | None = None
+    spark: SparkSession, feed: str | DataFrame, subscriptions: DataFrame, paths: StreamPaths, trigger: dict | None = None
 ):
     """Append posts to the archive as they arrive; the file sink's log makes output exactly-once."""
-    records = archive.archive_records(feed_stream(spark, feed_path), subscriptions)
+    records = archive.archive_records(feed_stream(spark, feed), subscriptions)
     return (
         records.writeStream.format("parquet")
         .partitionBy("db", "keyword")
         .outputMode("append")
         .option("checkpointLocation", paths.checkpoint)
-        .trigger(**_trigger(None, trigger))
+        .trigger(**trigger_of(None, trigger))
         .start(paths.out)
     )
 
 
 def stream_archive_ingest(spark: SparkSession, root: str) -> DataFrame:
     paths = StreamPaths.fresh(spark, "stream_archive_ingest")
-    finish(start_archive_ingest(spark, table_glob(root, "feed_messages"), read_table(spark, root, "subscriptions"), paths))
+    finish(start_archive_ingest(spark, table_glob(root, "feed_messages"), read_table(spark, root, "subscriptions"), paths, trigger=DRAIN))
     return spark.read.parquet(paths.out).select("db", "keyword", "msg_seq", "id", "raw")

@@ -29,23 +29,30 @@ def parquet_stream(
 
 
 def feed_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, partitions: int | None = None
+    spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None = None, partitions: int | None = None
 ) -> DataFrame:
-    """Feed messages (``msg_seq, received_at, track, value``) arriving as Parquet files under ``path``."""
-    return parquet_stream(spark, path, FEED_MESSAGES, max_files_per_trigger, partitions)
+    """Feed messages (``msg_seq, received_at, track, value``) arriving as Parquet files under the path ``source``.
+
+    A streaming DataFrame is taken as it is, so that jobs run on any source that has the columns they read.
+    """
+    if isinstance(source, DataFrame):
+        return source
+    return parquet_stream(spark, source, FEED_MESSAGES, max_files_per_trigger, partitions)
 
 
 def line_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, partitions: int | None = None
+    spark: SparkSession, source: str | DataFrame, max_files_per_trigger: int | None = None, partitions: int | None = None
 ) -> DataFrame:
-    """Tagged lines (``line_seq, received_at, value``) arriving as Parquet files under ``path``."""
-    return parquet_stream(spark, path, FEED_LINES, max_files_per_trigger, partitions)
+    """Tagged lines (``line_seq, received_at, value``) arriving as Parquet files under the path ``source``, or any stream."""
+    if isinstance(source, DataFrame):
+        return source
+    return parquet_stream(spark, source, FEED_LINES, max_files_per_trigger, partitions)
 
 
 def text_line_stream(spark: SparkSession, fmt: str = "text", **options) -> DataFrame:
     """Raw lines (``value``) from text files (``path=...``) or any line source such as ``socket``.
 
-    Text files are split on line feeds only, so carriage returns stay in the text.
+    With JSON Lines files it is a feed: each line is a message.  Text files are split on line feeds only, so carriage returns stay in the text.
     """
     reader = spark.readStream.format(fmt)
     if fmt == "text":

@@ -67,7 +67,7 @@ def test_line_summary_survives_restart(spark, sf0001, replay, tmp_path):
     _, lines, more = replay
     lex = inputs.lexicon(spark, sf0001)
     paths = jobs.StreamPaths(str(tmp_path / "out"), str(tmp_path / "ck"))
-    _twice(lambda: jobs.start_line_country_sentiment(spark, lines, lex, paths, trigger=DRAIN, show_rows=0), more)
+    _twice(lambda: jobs.start_line_country_sentiment(spark, lines, lex, paths, trigger=DRAIN, show=False), more)
     assert_rows_match(sinks.latest_batch(spark, paths.out).collect(), sentiment_jobs.line_country_sentiment(spark, sf0001).collect())
 
 
@@ -93,7 +93,7 @@ def test_dedup_keeps_first_arrival_once(spark, sf0001, replay, tmp_path):
     feed, _, more = replay
     paths = jobs.StreamPaths(str(tmp_path / "out"), str(tmp_path / "ck"))
     _twice(lambda: jobs.start_dedup_posts(spark, feed, paths, trigger=DRAIN), more)
-    got = sinks.all_batches(spark, paths.out).select("id", "msg_seq").collect()
+    got = sinks.latest_per_key(spark, paths.out, ["id"]).select("id", "msg_seq").collect()
     posts = inputs.posts(spark, sf0001).where("id is not null")
     want = posts.groupBy("id").agg({"msg_seq": "min"}).collect()
     assert_rows_match(got, want)
