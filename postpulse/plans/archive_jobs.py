@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from postpulse.functions.sentiment import with_intensity, with_polarity
-from postpulse.functions.text import clean_text, effective_text, flatten_newlines, post_country
+from postpulse.functions.text import clean_text, effective_text, flatten_newlines, lexicon_tokens, post_country
 from postpulse.operators.counting import count_by, desc_then_asc, tag_uses, top_k_per_group
 from postpulse.operators.parallelism import spread
 from postpulse.operators.summary import sentiment_summary
@@ -107,6 +108,27 @@ def archive_country_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return sentiment_summary(scored, [*COLLECTION, "country"]).select(*COLLECTION, "country", *SUMMARY)
 
 
+def collection_distinctive_words(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that most set each collection apart from the rest of the archive.
+
+    Words are ranked by log-likelihood (Dunning, 1993): how much less likely their uses in the
+    collection are if it used them as often as the whole archive does.
+    """
+    text = clean_text(flatten_newlines(effective_text("full_text", "text")))
+    words = stored_posts(spark, root).select(*COLLECTION, F.explode(lexicon_tokens(text)).alias("word"))
+    counts = words.groupBy(*COLLECTION, F.lower("word").alias("word")).agg(F.count(F.lit(1)).alias("count"))
+    # One row per collection, with the uses of all words in it and in the archive.
+    sizes = counts.groupBy(*COLLECTION).agg(F.sum("count").alias("_in"))
+    sizes = sizes.withColumn("_all", F.sum("_in").over(Window.partitionBy()))
+    known = counts.withColumn("_uses", F.sum("count").over(Window.partitionBy("word"))).join(sizes, COLLECTION)
+    inside, outside = F.col("count"), F.col("_uses") - F.col("count")
+    expected = F.col("_in") * F.col("_uses") / F.col("_all")
+    rest = (F.col("_all") - F.col("_in")) * F.col("_uses") / F.col("_all")
+    score = 2 * (inside * F.ln(inside / expected) + F.when(outside > 0, outside * F.ln(outside / rest)).otherwise(0.0))
+    scored = known.where(inside > expected).withColumn("score", score)
+    return top_k_per_group(scored, COLLECTION, k, desc_then_asc("score", "word")).select(*COLLECTION, "rank", "word", "count", "score")
+
+
 # Reference statements of the jobs above, in DuckDB SQL (used by the tests).
 
 ARCHIVE_CATALOG_SQL = """
@@ -186,3 +208,26 @@ SELECT a.db AS db_a, a.keyword AS keyword_a, b.db AS db_b, b.keyword AS keyword_
 FROM p a JOIN p b ON a.post_id = b.post_id AND (a.db, a.keyword) < (b.db, b.keyword)
 GROUP BY ALL
 """
+
+COLLECTION_DISTINCTIVE_WORDS_SQL = f"""
+WITH texts AS (SELECT db, keyword, coalesce(full_text, text) AS post_text FROM archive_posts),
+words AS (
+  SELECT db, keyword, {_r.full_lower('word')} AS word
+  FROM (SELECT db, keyword, unnest(regexp_extract_all({_r.CLEAN_POST}, '[\\p{{L}}'']+')) AS word FROM texts)
+),
+uses AS (SELECT db, keyword, word, count(*) AS a FROM words GROUP BY ALL),
+sizes AS (SELECT db, keyword, count(*) AS n FROM words GROUP BY ALL),
+split AS (
+  SELECT u.db, u.keyword, u.word, u.a, w.uses - u.a AS b, s.n AS a_all, t.n - s.n AS b_all
+  FROM uses u JOIN sizes s ON u.db = s.db AND u.keyword = s.keyword
+  JOIN (SELECT word, count(*) AS uses FROM words GROUP BY word) w ON u.word = w.word
+  CROSS JOIN (SELECT count(*) AS n FROM words) t
+),
+scored AS (
+  SELECT *, 2 * (a * ln(a * (a_all + b_all) / (a_all * (a + b)))
+                 + CASE WHEN b = 0 THEN 0 ELSE b * ln(b * (a_all + b_all) / (b_all * (a + b))) END) AS score
+  FROM split WHERE a * (a_all + b_all) > a_all * (a + b)
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY db, keyword ORDER BY round(score, 7) DESC, word) AS rank FROM scored)
+SELECT db, keyword, CAST(rank AS INTEGER) AS rank, word, a AS count, score FROM ranked WHERE rank <= 10
+"""

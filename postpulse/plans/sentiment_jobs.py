@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from postpulse.functions.sentiment import with_intensity, with_polarity
 from postpulse.functions.text import clean_text, line_country
@@ -46,6 +47,23 @@ def country_sentiment(
     return country_sentiment_of(inputs.posts(spark, root), inputs.lexicon(spark, root), phrases, languages)
 
 
+def country_sentiment_shift(
+    spark: SparkSession, root: str, phrases: Sequence[str] = ("prince",), languages: Sequence[str] | None = ("en",)
+) -> DataFrame:
+    """Mean polarity of the flagship's posts per UTC day and country, and its change since the day before.
+
+    The change is null when the country had no post on that day: gaps are not bridged.
+    """
+    posts = language_filter(keyword_filter(inputs.posts(spark, root), phrases), languages).where(F.col("created_at").isNotNull())
+    number = F.floor(F.unix_seconds("created_at") / 86_400).cast("int")
+    daily = inputs.score_posts(posts, inputs.lexicon(spark, root)).groupBy(number.alias("_day"), "country").agg(
+        F.count(F.lit(1)).alias("posts"), F.avg("polarity").alias("avg_polarity")
+    )
+    day_before = Window.partitionBy("country").orderBy("_day").rangeBetween(-1, -1)
+    change = F.col("avg_polarity") - F.max("avg_polarity").over(day_before)
+    return daily.select(F.date_from_unix_date("_day").alias("day"), "country", "posts", "avg_polarity", change.alias("change"))
+
+
 def keyword_country_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """The country summary for every subscription at once, by ``sub_id`` and country."""
     lex = inputs.lexicon(spark, root)
@@ -188,3 +206,20 @@ SELECT sub_id, date_trunc('hour', created_at) AS window_start, count(*) AS posts
 FROM matched JOIN scores ON matched.msg_seq = scores.k
 GROUP BY 1, 2
 """
+
+COUNTRY_SENTIMENT_SHIFT_SQL = f"""
+WITH {_r.FEED_POSTS},
+kept AS (
+  SELECT p.*, CAST(timezone('UTC', try_strptime(s.j->>'$.created_at', '%a %b %d %H:%M:%S %z %Y')) AS DATE) AS day
+  FROM feed_posts p JOIN feed_status s ON p.msg_seq = s.msg_seq
+  WHERE list_contains({_r.MATCH_TOKENS}, 'prince') AND lang IN ('en')
+),
+scoring_input AS (SELECT msg_seq AS k, {_r.CLEAN_POST} AS clean FROM kept),
+{_r.SCORES},
+daily AS (
+  SELECT day, country, count(*) AS posts, avg(polarity) AS avg_polarity
+  FROM kept JOIN scores ON kept.msg_seq = scores.k WHERE day IS NOT NULL GROUP BY day, country
+)
+SELECT d.day, d.country, d.posts, d.avg_polarity, d.avg_polarity - b.avg_polarity AS change
+FROM daily d LEFT JOIN daily b ON b.country = d.country AND b.day = d.day - 1
+"""
