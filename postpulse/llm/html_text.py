@@ -21,13 +21,13 @@ the best and mostly links.  Elsewhere the paths near the best one show which ele
 contains the article.  All of that element stays but paths of mostly links.
 
 A null or empty page, and one without an article, give an empty text.  Markup
-may be broken or cut off.  Pages of any length are read whole.
+may be broken or cut off.  Pages of any length are read whole, and repeated rows alike.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -43,7 +43,7 @@ BLOCKS = set(
     " section summary table tbody td tfoot th thead tr ul".split()
 )
 NEVER_TEXT = set(
-    "applet aside audio button canvas datalist dialog embed footer frameset head iframe input math menu"
+    "applet aside audio button canvas datalist dialog embed footer frameset head iframe input menu"
     " nav noframes noscript object option script search select style svg template textarea title video".split()
 )
 #: Parts of a class, id or role that name what is not the article.
@@ -61,6 +61,13 @@ OTHER_ARTICLES = LONG_PARTS | set("ad ads advert adverts advertisement promo pro
 NEGATED = {"has", "no", "with", "without"}
 #: Names that begin so tell what an article is about.
 TOPICS = {"category", "tag"}
+#: Stands for the name of a part of an article that tells what the part is about.
+TOPIC = "topic"
+#: Words of a name that say only where or how large an element is, or that it holds something.
+PLACES = set(
+    "above area bar below body bottom box buttons card column container content cta frame group holder inline inner item items"
+    " label left link links list main message module now outer panel right row section slot text this title top unit us wrap wrapper".split()
+)
 #: Elements that end when another of their kind begins.
 ENDS_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Elements that are a part of a text, not what contains it.
@@ -81,6 +88,12 @@ def _is_never_text(tag: str, attributes: dict[str, str | None], in_main: bool) -
     return "style" in attributes and bool(re.search(r"display\s*:\s*none", attributes["style"] or "", re.I))
 
 
+def _names_a_topic(parts: list[str]) -> bool:
+    """Whether a name such as ``notice-period`` or ``menu-of-the-day`` is about something, not for it."""
+    parts = [part for part in parts if len(part) > 1 and part not in PLACES]
+    return bool(parts) and parts[-1] not in NOT_ARTICLE and LONG_PARTS.isdisjoint(parts) and parts[0] not in ("ad", "ads")
+
+
 def _other_names(tag: str, attributes: dict[str, str | None], in_main: bool) -> set[str]:
     """What the element is called that is not the article."""
     if tag in ("form", "fieldset"):
@@ -95,7 +108,8 @@ def _other_names(tag: str, attributes: dict[str, str | None], in_main: bool) ->
             continue
         if not NEGATED.isdisjoint(parts):
             parts = parts[: min(parts.index(x) for x in NEGATED.intersection(parts))]
-        found |= NOT_ARTICLE.intersection(parts)
+        named = NOT_ARTICLE.intersection(parts)
+        found |= {TOPIC} if named and in_main and _names_a_topic(parts) else named
         if "header" in parts and not in_main:
             found.add("header")
     return found & OTHER_ARTICLES if tag == "article" else found
@@ -104,13 +118,15 @@ def _other_names(tag: str, attributes: dict[str, str | None], in_main: bool) ->
 class _Blocks(HTMLParser):
     """Collects ``(path, text, characters in links, in a marked main part, element)`` for each block of text.
 
-    Elements that hold blocks are numbered as they open; 0 is the page.
+    Elements that hold blocks are numbered as they open, and so are their paths; 0 is the page.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[tuple[str, ...], str, int, bool, int]] = []
-        self.open: list[tuple[str, str, bool, bool, int]] = []  # tag, name in the path, left out, in the main part, element
+        self.blocks: list[tuple[int, str, int, bool, int]] = []
+        self.open: list[tuple[str, int, bool, bool, bool, int]] = []  # tag, path, in a link, left out, in the main part, element
+        self.opened: Counter[str] = Counter()
+        self.paths: dict[tuple[int, str], int] = {(-1, ""): 0}  # by the path around and the element's name
         self.parents = [0]
         self.others: dict[int, set[str]] = {}  # elements by what they are called that is not the article
         self.headings: set[int] = set()
@@ -123,13 +139,14 @@ class _Blocks(HTMLParser):
 
     def end_block(self) -> None:
         if text := SPACE.sub(" ", "".join(self.text)).strip():
-            path = tuple(name for tag, name, *_ in self.open if tag in BLOCKS)
-            self.blocks.append((path, text, self.linked, *(self.open[-1][3:] if self.open else (False, 0))))
+            path, _, _, *place = self.open[-1][1:] if self.open else (0, False, False, False, 0)
+            self.blocks.append((path, text, self.linked, *place))
         self.text, self.linked = [], 0
 
     def close_from(self, index: int) -> None:
         if any(tag in BLOCKS for tag, *_ in self.open[index:]):
             self.end_block()
+        self.opened.subtract(tag for tag, *_ in self.open[index:])
         del self.open[index:]
 
     def handle_starttag(self, tag, attrs):
@@ -147,11 +164,13 @@ class _Blocks(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        out, in_main, element = self.open[-1][2:] if self.open else (False, False, 0)
+        path, linked, out, in_main, element = self.open[-1][1:] if self.open else (0, False, False, False, 0)
         attributes = dict(attrs)
         name = ".".join([tag, *(attributes.get("class") or "").split()[:1]])
         out = out or _is_never_text(tag, attributes, in_main)
         others = set() if out else _other_names(tag, attributes, in_main)
+        if tag in BLOCKS:
+            path = self.paths.setdefault((path, name), len(self.paths))
         if tag in BLOCKS and not out:
             self.parents.append(element)
             element = len(self.parents) - 1
@@ -159,9 +178,13 @@ class _Blocks(HTMLParser):
                 self.others[element] = others
             if tag == "h1":
                 self.headings.add(element)
-        self.open.append((tag, name, out or bool(others) and tag not in BLOCKS, in_main or tag in ("article", "main"), element))
+        out = out or bool(others - {TOPIC}) and tag not in BLOCKS
+        self.opened[tag] += 1
+        self.open.append((tag, path, linked or tag == "a", out, in_main or tag in ("article", "main"), element))
 
     def handle_endtag(self, tag):
+        if not self.opened[tag]:
+            return
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 self.close_from(i)
@@ -170,24 +193,30 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data):
-        if not (self.open and self.open[-1][2]):
+        if not (self.open and self.open[-1][3]):
             self.text.append(data)
-            self.linked += len(data.strip()) * any(tag == "a" for tag, *_ in self.open)
+            self.linked += len(data.strip()) * bool(self.open and self.open[-1][2])
 
-    def unknown_decl(self, data):
-        """Marked sections are not text."""
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Marked sections are not text, whatever they are called; as in browsers they end at the next ``>``."""
+        return self.rawdata.find(">", i) + 1 or -1
 
-    def candidates(self) -> list[tuple[tuple[str, ...], str, int, bool, int]]:
+    def candidates(self) -> list[tuple[int, str, int, bool, int]]:
         """The blocks outside elements that are called something else, unless those wrap the article."""
         if not self.others:
             return self.blocks
         running, inside = [0] * len(self.parents), [0] * len(self.parents)
+        unlinked = [0] * len(self.parents)
         for _, text, linked, _, element in self.blocks:
+            unlinked[element] += len(text) - 2 * linked
             if 2 * linked < len(text) and MARKS.search(text):
                 running[element] += len(text)
         headed, left_out = set(self.headings), set()
         for element in range(len(self.parents) - 1, 0, -1):
             parent = self.parents[element]
+            unlinked[parent] += unlinked[element]
+            if self.others.get(element) == {TOPIC} and unlinked[element] > 0:
+                del self.others[element]
             if element in headed:
                 headed.add(parent)
             elif not LONG_PARTS.isdisjoint(self.others.get(element, ())):
@@ -201,7 +230,7 @@ class _Blocks(HTMLParser):
         return [block for block in self.blocks if block[4] not in left_out]
 
 
-def path_scores(blocks: list[tuple[tuple[str, ...], str, int, bool, int]]) -> dict[tuple[str, ...], float]:
+def path_scores(blocks: list[tuple[int, str, int, bool, int]]) -> dict[int, float]:
     """Each path's smoothed and fused text and punctuation ratio."""
     total = defaultdict(lambda: np.zeros(3))
     for path, text, *_ in blocks:
@@ -216,12 +245,13 @@ def path_scores(blocks: list[tuple[tuple[str, ...], str, int, bool, int]]) -> di
     return scores
 
 
-def _container(parents: list[int], blocks: list[tuple[tuple[str, ...], str, int, bool, int]], near: set, best: tuple) -> set[int]:
+def _container(page: _Blocks, blocks: list[tuple[int, str, int, bool, int]], near: set, best: int) -> set[int]:
     """The elements inside the one that contains the article, and itself.
 
     It is the outermost one around the longest block of the best path that adds more
     text of paths ``near`` the best than text in links to the element that the block is a paragraph of.
     """
+    parents, names = page.parents, {path: name for (_, name), path in page.paths.items()}
     running, links = [0] * len(parents), [0] * len(parents)
     for path, text, linked, _, element in blocks:
         running[element] += len(text) * (path in near)
@@ -230,7 +260,7 @@ def _container(parents: list[int], blocks: list[tuple[tuple[str, ...], str, int,
         running[parents[element]] += running[element]
         links[parents[element]] += links[element]
     longest = max((block for block in blocks if block[0] == best), key=lambda block: len(block[1]))
-    start = at = found = parents[longest[4]] if best[-1:] and best[-1].split(".")[0] in PARAGRAPHS else longest[4]
+    start = at = found = parents[longest[4]] if names[best].split(".")[0] in PARAGRAPHS else longest[4]
     while at:
         at = parents[at]
         if running[at] - running[start] > links[at] - links[start]:
@@ -266,8 +296,9 @@ def main_text(html: str | None) -> str:
     near = {path for path, score in scores.items() if score >= LEAST_SHARE * scores[best]}
     if marked:
         return "\n".join(text for path, text, *_ in blocks if path in running or path in near)
-    near = {path for path in running if path in near or path[:-1] == best[:-1]}
-    inside = _container(page.parents, blocks, near, best)
+    around = {path: parent for (parent, _), path in page.paths.items()}
+    near = {path for path in running if path in near or around[path] == around[best]}
+    inside = _container(page, blocks, near, best)
     # An ``article`` elsewhere on the page is another one, such as a teaser.
     return "\n".join(
         text for path, text, _, in_main, element in blocks if path in running and (element in inside or path in near and not in_main)
@@ -275,8 +306,8 @@ def main_text(html: str | None) -> str:
 
 
 def main_texts(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:
-    """``pages`` with the column ``html`` replaced by the ``text`` of its article."""
-    kept = [field for field in pages.schema if field.name != html]
+    """``pages`` with the column ``html`` replaced by the ``text`` of its article, and so is a column of that name."""
+    kept = [field for field in pages.schema if field.name not in (html, text)]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

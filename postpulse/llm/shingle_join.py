@@ -164,25 +164,24 @@ def text_nodes(texts: DataFrame, words: int) -> DataFrame:
 
 
 def text_signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """``(group, node, size)``: a row for each signature of each distinct set that a task meets."""
+    """``(group, node)``: a row for each signature of each distinct set that a task meets."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[int] = set()
         for batch in _few(batches):
-            nodes, sizes, keys = [], [], [np.empty(0, np.uint64)]
+            nodes, keys = [], [np.empty(0, np.uint64)]
             for text in batch["text"]:
                 found = shingles(text.as_py(), words)
                 node = node_of(found)
                 if len(found) and node not in met:
                     met.add(node)
                     nodes.append(node)
-                    sizes.append(len(found))
                     keys.append(signatures(found, percent))
             each = [len(x) for x in keys[1:]]
-            columns = np.concatenate(keys).view(np.int64), np.repeat(np.array(nodes, np.int64), each), np.repeat(np.array(sizes, np.int64), each)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["group", "node", "size"])
+            columns = np.concatenate(keys).view(np.int64), np.repeat(np.array(nodes, np.int64), each)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["group", "node"])
 
-    return texts.select("text").mapInArrow(sign, "group long, node long, size long")
+    return texts.select("text").mapInArrow(sign, "group long, node long")
 
 
 def _slot(key: Column) -> Column:
@@ -190,7 +189,9 @@ def _slot(key: Column) -> Column:
 
 
 def text_sets(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """``(node, size, shingles)`` for each row of ``wanted``, ``(key, node)`` with distinct nodes.
+    """``(node, place, size, shingles)`` for each row of ``wanted``, ``(key, node, place, copies)`` with distinct nodes.
+
+    ``copies`` counts the rows that have both this key and this set.
 
     A bitmap of fixed size passes the texts whose key may be wanted, so that others are not
     shuffled.  When it is full, all texts pass, and the join that follows still decides.
@@ -215,8 +216,10 @@ def text_sets(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
 
     schema = StructType([texts.schema["key"], StructField("node", LongType()), StructField("shingles", ArrayType(LongType()))])
     keyed = texts.where("key IS NOT NULL").select("key", "text", _slot(F.col("key")).alias("slot"))
-    found = keyed.mapInArrow(describe, schema).join(wanted, ["key", "node"]).dropDuplicates(["node"])
-    return found.select("node", F.size("shingles").cast("long").alias("size"), "shingles")
+    found = keyed.mapInArrow(describe, schema).join(wanted, ["key", "node"])
+    if not wanted.where("copies > 1").isEmpty():
+        found = found.dropDuplicates(["node"])
+    return found.select("node", "place", F.size("shingles").cast("long").alias("size"), "shingles")
 
 
 def _by_pivot(groups: DataFrame, by: list[str]) -> DataFrame:
@@ -295,18 +298,25 @@ def _agreeing(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs, found.where(F.col("members") > SMALL_GROUP)
 
 
-def shared_signatures(signed: DataFrame) -> DataFrame:
-    """``(group, node, place)`` of the signatures that several sets have; sets that share most come first."""
+def shared_signatures(signed: DataFrame, rows: DataFrame) -> DataFrame:
+    """``(group, node, place)`` of the signatures that several sets have; sets that share most come first.
+
+    ``rows`` has ``(node, size)``.
+    """
     group = Window.partitionBy("group")
     several = signed.withColumn("more", F.min("node").over(group) < F.max("node").over(group)).where("more")
-    several = stored(several.select("group", "node", "size"), "groups")
-    shared = several.groupBy("node").agg((-F.count("group") * 1000 / F.max("size")).cast("long").alias("place"))
+    several = stored(several.select("group", "node"), "groups")
+    shared = several.groupBy("node").agg(F.count("group").alias("shared"))
+    sizes = rows.where("node IS NOT NULL").groupBy("node").agg(F.max("size").alias("size"))
+    shared = shared.join(sizes, "node").select("node", (-F.col("shared") * 1000 / F.col("size")).cast("long").alias("place"))
     return several.select("group", "node").join(shared, "node")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``pairs`` with what each set adds to its pivot and lacks of it, and whether the two are unlinked."""
-    pivots = sets.select(*(F.col(name).alias(f"pivot_{name}" if name != "node" else "pivot") for name in ("node", "place", "size", "shingles")))
+    # Few sets are pivots; the others' shingles need not be shuffled twice.
+    pivots = sets.join(pairs.select(F.col("pivot").alias("node")).distinct(), "node", "left_semi")
+    pivots = pivots.select(*(F.col(name).alias(f"pivot_{name}" if name != "node" else "pivot") for name in ("node", "place", "size", "shingles")))
     added, lacking = F.array_except("shingles", "pivot_shingles"), F.array_except("pivot_shingles", "shingles")
     both = F.col("size") - F.size("added")
     found = pairs.join(sets, "node").join(pivots, "pivot").withColumns({"added": added, "lacking": lacking})
@@ -340,7 +350,7 @@ def similar_sets(first: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     lacking_alike = far.join(small, ["pivot", "shingle"]).where(
         (F.col("node") != F.col("other")) & (F.col("differences") - bound <= F.col("pivot_size") - F.col("size"))
     )
-    pairs = pairs.union(lacking_alike.select(F.col("other").alias("pivot"), "node")).distinct()
+    pairs = stored(pairs.union(lacking_alike.select(F.col("other").alias("pivot"), "node")).distinct(), "more-pairs")
     return _links(members).union(_links(_compared(pairs, sets, percent))).union(_large_groups(large, sets, percent))
 
 
@@ -351,13 +361,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     """
     texts = docs.select(docs[key].alias("key"), docs[text].alias("text"))
     rows = stored(text_nodes(texts, words), "nodes")
-    groups = stored(shared_signatures(text_signatures(texts, words, percent)), "shared")
-    first = _by_pivot(groups, ["group"])
+    groups = stored(shared_signatures(text_signatures(texts, words, percent), rows), "shared")
+    first = stored(_by_pivot(groups, ["group"]), "pairs")
     wanted = groups.select("node", "place").distinct()
     # One text for each set that is compared.
-    chosen = stored(rows.join(wanted.select("node"), "node").groupBy("node").agg(F.min("key").alias("key")), "chosen")
-    sets = stored(text_sets(texts, chosen, words).join(wanted, "node"), "sets")
-    links = similar_sets(first, sets, percent)
+    copies = rows.where("key IS NOT NULL").groupBy("node", "key").agg(F.count(F.lit(1)).alias("copies"))
+    chosen = copies.groupBy("node").agg(F.min(F.struct("key", "copies")).alias("row")).join(wanted, "node")
+    chosen = stored(chosen.select("row.key", "node", "place", "row.copies"), "chosen")
+    sets = stored(text_sets(texts, chosen, words), "sets")
+    links = stored(similar_sets(first, sets, percent), "links")
     labels = connected_components(links.select(F.col("u").alias("node")).union(links.select("v")), links)
     placed = rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("key").alias("component_id"))

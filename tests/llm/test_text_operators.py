@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -89,6 +90,28 @@ def test_main_text_prefers_a_long_text_to_marked_teasers():
     assert html_text.main_text(f"{MENU}<div class=story><p>{LONG}</p><p>{LONG}</p></div>{teasers}") == f"{LONG}\n{LONG}"
 
 
+@pytest.mark.parametrize(
+    "part",
+    ["<p class='notice-period'>{}</p>", "<section id='search-results'><p>{}</p></section>", "<div class='login-howto'>{}</div>", "<math><p>{}</p></math>"],
+)
+def test_main_text_keeps_parts_named_after_their_topic(part):
+    found = html_text.main_text(f"<article><p>{LONG}</p>{part.format(LONG)}<div class='ad-box'>{LONG}</div><p>{LONG}</p></article>")
+    assert found == "\n".join([LONG] * 3)
+
+
+def test_main_text_survives_bad_markup(spark):
+    for bad in ("<![foo[bar]]>", "<![ 5", "<![CDATA[x]]>", "<!x", "</div>" * 9, "<![endif]-->"):
+        assert html_text.main_text(f"<article><p>{LONG}</p></article>{bad}") == LONG
+        assert html_text.main_text(f"{bad}> <article><p>{LONG}</p></article>").endswith(LONG)
+    start = time.perf_counter()
+    html_text.main_text("<div>x" * 8_000)
+    html_text.main_text("<div>x" * 8_000 + "</ul>" * 8_000)
+    assert time.perf_counter() - start < 10
+    pages = spark.createDataFrame([(f"<article><p>{LONG}", "own", 1)], "html string, text string, n int")
+    assert [tuple(r) for r in html_text.main_texts(pages).collect()] == [(1, LONG)]
+    assert html_text.main_texts(pages.limit(0)).collect() == []
+
+
 def _sentences(words, n, seed):
     chosen = random.Random(seed)
     return [" ".join(chosen.choices(words, k=12)) for _ in range(n)]
