@@ -26,6 +26,8 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -106,6 +108,9 @@ class MultiIndex:
         return cells
 
 
+ANSWERS = "query_id long, rank int, vec_id long, score double"
+
+
 def _matrix(vectors) -> np.ndarray:
     return np.stack(list(vectors)).astype(float) if len(vectors) else np.empty((0, 0))
 
@@ -134,7 +139,19 @@ def _best_of_block(found: int):
     return lambda _, queries, block: rank(queries, block)
 
 
-def nearest_neighbours(
+def nearest_neighbours(vectors: DataFrame, is_query: Column, **options: int | float) -> DataFrame:
+    """``(query_id, rank, vec_id, score)`` for the rows of ``(id, vector)`` where ``is_query`` holds.
+
+    Vectors of different lengths are not near each other: each length has an index of its
+    own.  ``options`` are those of ``neighbours_of_one_length``.
+    """
+    rows = vectors.select("id", "vector", is_query.alias("asks"))
+    lengths = sorted(row[0] for row in rows.where(usable(F.col("vector"))).select(F.size("vector")).distinct().collect())
+    parts = [neighbours_of_one_length(rows.where(F.size("vector") == n), F.col("asks"), **options) for n in lengths]
+    return reduce(DataFrame.union, parts) if parts else vectors.sparkSession.createDataFrame([], ANSWERS)
+
+
+def neighbours_of_one_length(
     vectors: DataFrame,
     is_query: Column,
     count: int = 20,
@@ -143,7 +160,7 @@ def nearest_neighbours(
     least: int = 5_000,
     sample: int = 10_000,
 ) -> DataFrame:
-    """``(query_id, rank, vec_id, score)`` for the rows of ``(id, vector)`` where ``is_query`` holds.
+    """The answers for vectors that all have the same length.
 
     Each query gets the ``count`` other rows with the largest inner product among those
     visited: ``share`` of all distinct vectors, and ``least`` of them at least.
@@ -161,18 +178,16 @@ def nearest_neighbours(
     )
     distinct = stored(distinct, "vectors")
     some = distinct.orderBy(F.xxhash64("name"), "name").limit(sample).select("name", "vector").collect()
-    empty = "query_id long, rank int, vec_id long, score double"
     if not some:
-        return vectors.sparkSession.createDataFrame([], empty)
-    length = len(min(some, key=lambda r: r.name).vector)
-    index = MultiIndex(np.array([r.vector for r in some if len(r.vector) == length], float), k)
+        return vectors.sparkSession.createDataFrame([], ANSWERS)
+    index = MultiIndex(np.array([r.vector for r in some], float), k)
 
     @F.arrow_udf("int")
     def cell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield pa.array(index.cell_of(_matrix(batch.to_pylist())) if len(batch) else [], pa.int32())
 
-    placed = stored(distinct.where(F.size("vector") == length).withColumn("cell", cell("vector")), "cells")
+    placed = stored(distinct.withColumn("cell", cell("vector")), "cells")
     sizes = np.zeros(index.cells, int)
     for row in placed.groupBy("cell").count().collect():
         sizes[row["cell"]] = row["count"]

@@ -13,7 +13,8 @@ Labels that only say toxic or not are graded by how much of the text is made of
 features found almost only in toxic texts, in equal parts of the toxic texts.
 
 The model is fitted on a bounded sample of the labelled texts.  Texts are scored
-whole.  A null or empty text has no features; without labels of both kinds
+whole and, so that a passage counts in a text of any length, in overlapping stretches;
+the most severe decides.  Repeated rows are scored alike.  A null or empty text has no features; without labels of both kinds
 nothing is toxic, with severity 0.
 """
 
@@ -33,6 +34,8 @@ from postpulse.llm.words import labelled_sample, stored
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = range(4, 9)
 GRADES, FULL = 4, 0.01
+#: Words of a stretch of a long text that is also graded by itself.
+STRETCH = 200
 MOST_WORDS = 500_000
 
 
@@ -78,6 +81,13 @@ def _associated_features(labelled: DataFrame, most: int) -> list[tuple[str, bool
     return [(row.feature, row.toxic >= 9 * row.clean) for row in best.collect()]
 
 
+def stretches(words: list[str]) -> list[list[str]]:
+    """The whole text and, of a long one, overlapping stretches of ``STRETCH`` words that cover it."""
+    if len(words) <= STRETCH:
+        return [words]
+    return [words, *(words[i : i + STRETCH] for i in range(0, len(words) - STRETCH // 2, STRETCH // 2))]
+
+
 class SeverityModel:
     """Weights of features and thresholds between grades."""
 
@@ -94,15 +104,19 @@ class SeverityModel:
             found = self.known[word] = [i for f in word_features(word) if (i := self.index.get(f)) is not None]
         return found
 
-    def vector(self, text: str | None) -> tuple[list[int], list[float]]:
-        """Indices and values of the text's features."""
-        words = text_words(text)
+    def vector(self, words: list[str]) -> tuple[list[int], list[float]]:
+        """Indices and values of the features of a text's words."""
         counts = Counter(i for word in words for i in self.features_of(word))
         return list(counts), [min(1.0, n / (FULL * len(words))) for n in counts.values()]
 
+    def place(self, words: list[str]) -> float:
+        """Where the words stand on the line that the thresholds part."""
+        i, x = self.vector(words)
+        return float(self.weights[i] @ np.array(x)) if i else 0.0
+
     def above(self, texts: Iterable[str | None]) -> np.ndarray:
-        """For each text the chance of a grade above 0, 1, ..."""
-        place = [float(self.weights[i] @ np.array(x)) if i else 0.0 for i, x in map(self.vector, texts)]
+        """For each text the chance of a grade above 0, 1, ...: that of its most severe stretch."""
+        place = [max(map(self.place, stretches(text_words(text)))) for text in texts]
         return 1 / (1 + np.exp(np.clip(self.thresholds - np.array(place, float).reshape(-1, 1), -500, 500)))
 
 
@@ -148,7 +162,7 @@ def learn_severity(
     @F.arrow_udf("places array<int>, shares array<double>")
     def vector(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = [model.vector(text.as_py()) for text in texts]
+            found = [model.vector(text_words(text.as_py())) for text in texts]
             yield pa.StructArray.from_arrays(
                 [pa.array([i for i, _ in found], pa.list_(pa.int32())), pa.array([v for _, v in found], pa.list_(pa.float64()))],
                 ["places", "shares"],

@@ -134,3 +134,17 @@ def test_pipeline_keeps_the_columns_and_drops_what_it_should(spark, sf0001):
         result = stage(spark, docs, sf0001)
         assert result.columns == docs.columns
     assert corpus_pipeline.run(spark, sf0001).where("size(ids) > 0").count() > 0
+
+
+def test_vectors_of_another_length_change_nothing_else(spark):
+    chosen = np.random.default_rng(8)
+    rows = [(i, chosen.normal(size=6).tolist()) for i in range(1, 60)]
+    strays = [(0, [1.0, 2.0]), (80, [3.0, 1.0]), (100, [5.0])]
+    schema = "id long, vector array<double>"
+
+    def answers(some):
+        found = multi_index.nearest_neighbours(spark.createDataFrame(some, schema), F.col("id") % 20 == 0, count=3)
+        return {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in found.collect()}
+
+    alone, mixed = answers(rows), answers(rows + strays)
+    assert mixed == alone | {(0, 1): (80, 5.0), (80, 1): (0, 5.0)} and len(alone) == 6

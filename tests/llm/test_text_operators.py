@@ -200,3 +200,13 @@ def test_bigram_chances_add_up(spark):
     (pairs,) = model.find("pairs", kneser_ney._pair(before, tokens), "counts")
     assert pairs.tolist() == [0, 3, 1, 0, 0]
     assert all(x < 0 for x in log.values()) and log["a"] > log["unseen"]
+
+
+def test_a_toxic_passage_counts_in_a_long_text():
+    words = ["w"] * 5_000
+    assert [len(s) for s in toxicity.stretches(words[: toxicity.STRETCH])] == [toxicity.STRETCH]
+    model = toxicity.SeverityModel(["blurg."], np.array([4.0]), np.array([2.0, 3.0, 4.0]))
+    # The insult is made up for the test.
+    passage = ["blurg"] * 3
+    texts = [" ".join(words[:i] + passage + words[i:]) for i in (0, 99, 2_500, 4_999, 5_000)] + [" ".join(words), "blurg"]
+    assert (model.above(texts)[:, 0] > 0.5).tolist() == [True] * 5 + [False, True]
