@@ -70,15 +70,22 @@ def train_and_predict(
     feats = checkpointed(featurizer.transform(data).select("id", "_fold", "target", "features"))
     rated = feats.where(F.col("target").isNotNull()).withColumn("_y", (F.col("target") + 1).cast("double"))
     unrated = feats.where(F.col("target").isNull())
+    learned = {row["_fold"]: row["count"] for row in rated.groupBy("_fold").count().collect()}
+    if not learned:
+        # Nothing to learn from: every post is neutral.
+        return unrated.select("id", F.lit(0).alias("label"), F.lit(0.0).alias("confidence"))
+    if len(learned) == 1:
+        folds = 0  # All rated posts are in one fold, and the model of all predicts them too.
+        unrated = feats
     parts = []
-    for f in range(folds):
+    for f in learned if folds else ():
         model = _classifier().fit(rated.where(F.col("_fold") != f))
         parts.append(_predict(model, rated.where(F.col("_fold") == f)))
     final = _classifier().fit(rated)
     if model_path:
         PipelineModel(stages=[*featurizer.stages, final]).write().overwrite().save(model_path)
     parts.append(_predict(final, unrated))
-    out = parts[0]
-    for p in parts[1:]:
+    out = parts.pop(0)
+    for p in parts:
         out = out.unionByName(p)
     return out

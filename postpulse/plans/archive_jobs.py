@@ -30,7 +30,7 @@ def archive_ingest(spark: SparkSession, root: str, out: str | None = None) -> Da
     path = out or run_dir(spark, "archive")
     records = archive.archive_records(inputs.feed(spark, root), read_table(spark, root, "subscriptions"))
     archive.write_archive(records, path)
-    return spark.read.parquet(path).select("db", "keyword", "msg_seq", "id", "raw")
+    return archive.read_archive(spark, path, records).select("db", "keyword", "msg_seq", "id", "raw")
 
 
 def archive_catalog(spark: SparkSession, root: str) -> DataFrame:

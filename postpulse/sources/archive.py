@@ -54,8 +54,17 @@ def archive_records(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
 
 def write_archive(records: DataFrame, root: str) -> None:
-    """Append records to the archive at ``root``, partitioned by ``db`` and ``keyword``."""
-    records.write.mode("append").partitionBy("db", "keyword").parquet(root)
+    """Append records to the archive at ``root``, partitioned by ``db`` and ``keyword``.
+
+    Records are first brought together by collection, so that a task does not write a small
+    file for each; Spark splits what is large.
+    """
+    records.hint("rebalance", "db", "keyword").write.mode("append").partitionBy("db", "keyword").parquet(root)
+
+
+def read_archive(spark: SparkSession, root: str, records: DataFrame) -> DataFrame:
+    """What was written of ``records``: with their schema, so that it may be nothing, and keywords stay text."""
+    return spark.read.schema(records.schema).parquet(root)
 
 
 def scan_collection(spark: SparkSession, root: str, db: str, keyword: str) -> DataFrame:

@@ -411,5 +411,7 @@ def start_archive_ingest(
 
 def stream_archive_ingest(spark: SparkSession, root: str) -> DataFrame:
     paths = StreamPaths.fresh(spark, "stream_archive_ingest")
-    finish(start_archive_ingest(spark, table_glob(root, "feed_messages"), read_table(spark, root, "subscriptions"), paths, trigger=DRAIN))
-    return spark.read.parquet(paths.out).select("db", "keyword", "msg_seq", "id", "raw")
+    feed, subscriptions = table_glob(root, "feed_messages"), read_table(spark, root, "subscriptions")
+    finish(start_archive_ingest(spark, feed, subscriptions, paths, trigger=DRAIN))
+    records = archive.archive_records(feed_stream(spark, feed), subscriptions)
+    return archive.read_archive(spark, paths.out, records).select("db", "keyword", "msg_seq", "id", "raw")
