@@ -1,8 +1,8 @@
 """Language identification by Bloom filters over character n-grams.
 
 Learning counts the n-grams of every labelled text by language.  An n-gram
-belongs to each language in which it is about as usual as in any other; the
-most frequent of a language go into its Bloom filter.  The filters share their
+belongs to each language in which it is about as usual as in any other, and all
+of a language go into its Bloom filter, however rare.  The filters share their
 hash functions and are stored bit-sliced: one number per position, with one bit
 per language.  And-ing the numbers at an n-gram's positions gives all languages
 that contain it at once.
@@ -29,10 +29,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postpulse.llm.words import stored
+
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
-#: Positions of a filter, and the odd numbers whose products with an n-gram give its positions.
-BITS, FACTORS = 20, (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
+#: Odd numbers whose products with an n-gram give its positions in a filter.
+FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
+#: Bits of a position: filters grow with their n-grams up to 32 MB for 64 languages, and get fuller from there on.
+LEAST_BITS, MOST_BITS = 10, 22
 STRETCH = 1 << 20
 _GAP = 32
 _FOLD = np.arange(256, dtype=np.uint32)
@@ -80,23 +84,19 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
     return partial.groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
 
 
+def _positions(ngrams: np.ndarray, bits: int) -> Iterator[np.ndarray]:
+    for factor in FACTORS:
+        yield (ngrams * np.uint64(factor)) >> np.uint64(64 - bits)
+
+
 class LanguageFilters:
     """Bit-sliced Bloom filters of ``languages``; ``slices`` has 64 languages in each column."""
 
-    def __init__(self, ngrams: dict[str, np.ndarray]):
-        self.languages = sorted(ngrams)
-        self.slices = np.zeros((1 << BITS, -(-max(1, len(ngrams)) // 64)), np.uint64)
-        self.false_yes = np.zeros(len(ngrams))
-        for i, lang in enumerate(self.languages):
-            for at in self._positions(ngrams[lang].astype(np.uint64)):
-                self.slices[at, i // 64] |= np.uint64(1 << i % 64)
-            full = np.count_nonzero(self.slices[:, i // 64] & np.uint64(1 << i % 64)) / (1 << BITS)
-            self.false_yes[i] = full ** len(FACTORS)
-
-    @staticmethod
-    def _positions(ngrams: np.ndarray) -> Iterator[np.ndarray]:
-        for factor in FACTORS:
-            yield (ngrams * np.uint64(factor)) >> np.uint64(64 - BITS)
+    def __init__(self, languages: list[str], slices: np.ndarray):
+        self.languages, self.slices = languages, slices
+        self.bits = len(slices).bit_length() - 1
+        held = (np.count_nonzero(slices[:, i // 64] & np.uint64(1 << i % 64)) for i in range(len(languages)))
+        self.false_yes = np.array([(n / len(slices)) ** len(FACTORS) for n in held])
 
     def counts(self, texts: list[bytes]) -> np.ndarray:
         """For each text and language the n-grams found, corrected for false answers."""
@@ -110,12 +110,12 @@ class LanguageFilters:
         found = np.empty((len(texts), len(self.languages)))
         for column in range(self.slices.shape[1]):
             held = np.full(len(ngrams), ~np.uint64(0))
-            for at in self._positions(ngrams):
+            for at in _positions(ngrams, self.bits):
                 held &= self.slices[at, column]
             for i in range(64 * column, min(len(self.languages), 64 * column + 64)):
                 yes = (held >> np.uint64(i % 64)) & np.uint64(1)
                 found[:, i] = np.bincount(owner, weights=yes, minlength=len(texts))
-        return np.maximum(0, found - self.false_yes * total[:, None]) / (1 - self.false_yes)
+        return np.maximum(0, found - self.false_yes * total[:, None]) / np.maximum(1e-9, 1 - self.false_yes)
 
     def predict(self, texts: Iterable[str | None]) -> Iterator[tuple[str, float]]:
         """The language of each text and its score."""
@@ -130,26 +130,40 @@ class LanguageFilters:
             yield self.languages[row.argmax()], float(row.max() / max(row.sum(), 1e-300))
 
 
-def learn_filters(texts: DataFrame, most: int = 30_000, as_usual: float = 0.2) -> LanguageFilters:
+def language_ngrams(texts: DataFrame, as_usual: float) -> DataFrame:
+    """``(lang, ngram)``: the n-grams that belong to each language, from rows of ``(text, lang)``."""
+    counts = stored(count_ngrams(texts.dropna(subset=["text", "lang"])), "ngram-counts")
+    shares = counts.join(counts.groupBy("lang").agg(F.sum("n").alias("all")), "lang").withColumn("share", F.col("n") / F.col("all"))
+    most = F.max("share").over(Window.partitionBy("ngram"))
+    return shares.withColumn("most", most).where(F.col("share") >= as_usual * F.col("most")).select("lang", "ngram")
+
+
+def learn_filters(texts: DataFrame, as_usual: float = 0.2) -> LanguageFilters:
     """Filters from rows of ``(text, lang)``; rows with a null are left out.
 
     An n-gram belongs to a language if its share of that language's n-grams is at
-    least ``as_usual`` times its share in any other.  A filter takes a language's
-    ``most`` frequent n-grams, which bounds what comes to the driver.
+    least ``as_usual`` times its share in any other.  The filters have eight positions
+    for each n-gram of the largest language, within the bounds above.  Only their
+    positions come to the driver, so that its memory does not grow with the n-grams.
     """
-    counts = count_ngrams(texts.dropna(subset=["text", "lang"]))
-    share = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
-    order = Window.partitionBy("lang").orderBy(F.col("share").desc(), "ngram")
-    kept = (
-        counts.withColumn("share", share)
-        .withColumn("most", F.max("share").over(Window.partitionBy("ngram")))
-        .where(F.col("share") >= as_usual * F.col("most"))
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= most)
-        .groupBy("lang")
-        .agg(F.collect_list("ngram").alias("ngrams"))
-    )
-    return LanguageFilters({row.lang: np.array(row.ngrams, np.int64) for row in kept.collect()})
+    ngrams = stored(language_ngrams(texts, as_usual), "ngrams")
+    sizes = {row.lang: row["count"] for row in ngrams.groupBy("lang").count().collect()}
+    languages = sorted(sizes)
+    bits = min(MOST_BITS, max(LEAST_BITS, (8 * max(sizes.values(), default=1)).bit_length()))
+    place = {lang: i for i, lang in enumerate(languages)}
+
+    def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lang = np.array([place[x] for x in batch["lang"].to_pylist()], np.int64)
+            bit = np.uint64(1) << (lang % 64).astype(np.uint64)
+            for at in _positions(batch["ngram"].to_numpy().astype(np.uint64), bits):
+                columns = at.astype(np.int64), lang // 64, bit.view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["at", "part", "bits"])
+
+    found = ngrams.mapInArrow(set_bits, "at long, part long, bits long").groupBy("at", "part").agg(F.bit_or("bits").alias("bits")).toArrow()
+    slices = np.zeros((1 << bits, -(-max(1, len(languages)) // 64)), np.uint64)
+    slices[found["at"].to_numpy(), found["part"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return LanguageFilters(languages, slices)
 
 
 def language_of(filters: LanguageFilters) -> Callable[[Column], Column]:
