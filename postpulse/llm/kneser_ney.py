@@ -86,12 +86,23 @@ def _save(folder: str, name: str, file: int, **arrays: np.ndarray) -> None:
         os.replace(own, path)
 
 
+def _written(folder: str, bits: int) -> dict[str, np.ndarray]:
+    """For each kind of file which ranges of hashes have one; the others hold no words."""
+    written = {name: np.zeros(1 << bits, bool) for name in ("pairs", "before", "words")}
+    for path in os.listdir(folder) if os.path.isdir(folder) else ():
+        name, kind, file = path.split(".")[0].split("-")
+        if kind == "keys" and path.endswith(".npy"):
+            written[name][int(file)] = True
+    return written
+
+
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     """What is taken off a count of 0, 1, 2 and more, from how many counts are 1, 2, 3 and 4."""
     n1, n2, n3, n4 = np.maximum(counts_of_counts, 1e-9)
     y = n1 / (n1 + 2 * n2)
     found = np.array([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3])
-    return np.clip(found, 0, [0, 0.99, 1.99, 2.99])
+    # Something is always taken off, or an unseen word would have no chance.
+    return np.clip(found, [0, 0.01, 0.01, 0.01], [0, 0.99, 1.99, 2.99])
 
 
 class BigramModel:
@@ -104,12 +115,13 @@ class BigramModel:
         taken = self.word_discounts[1:] @ np.array([of_words[0], of_words[1], words - of_words[0] - of_words[1]], float)
         # What the discounts leave for all words alike, with one place for unknown ones.
         self.floor = (taken / follows if follows else 1.0) / (words + 1)
-        self.open: dict[str, np.ndarray | None] = {}
+        self.written = _written(folder, bits)
+        self.open: dict[str, np.ndarray] = {}
 
-    def _array(self, name: str) -> np.ndarray | None:
+    def _array(self, name: str) -> np.ndarray:
+        """An array of the model; an error where this machine can't see the folder."""
         if name not in self.open:
-            path = os.path.join(self.folder, f"{name}.npy")
-            self.open[name] = np.load(path, mmap_mode="r") if os.path.exists(path) else None
+            self.open[name] = np.load(os.path.join(self.folder, f"{name}.npy"), mmap_mode="r")
         return self.open[name]
 
     def find(self, name: str, keys: np.ndarray, *kinds: str) -> list[np.ndarray]:
@@ -118,9 +130,9 @@ class BigramModel:
         found = [np.zeros((len(distinct), 4) if kind == "rest" else len(distinct)) for kind in kinds]
         edges = np.searchsorted(_file(distinct, self.bits), np.arange((1 << self.bits) + 1))
         for file in np.flatnonzero(np.diff(edges)):
-            there = self._array(f"{name}-keys-{file}")
-            if there is None or not len(there):
+            if not self.written[name][file]:
                 continue
+            there = self._array(f"{name}-keys-{file}")
             part = slice(edges[file], edges[file + 1])
             at = np.minimum(np.searchsorted(there, distinct[part]), len(there) - 1)
             hit = there[at] == distinct[part]
@@ -183,9 +195,9 @@ def learn_bigrams(texts: DataFrame) -> BigramModel:
         first = np.empty(len(keys), np.int64)
         first[place] = np.arange(len(place))
         file = rows["file"][0].as_py()
-        _save(folder, "pairs", file, keys=keys, counts=n.astype(np.uint32))
+        _save(folder, "pairs", file, keys=keys, counts=n.astype(np.min_scalar_type(n.max(initial=0))))
         found, *rest = _sums(before[first], n, n == 1, n == 2, n > 2) if len(n) else (keys,)
-        _save(folder, "before", file, keys=found, rest=np.column_stack(rest).astype(np.float32))
+        _save(folder, "before", file, keys=found, rest=np.column_stack(rest).astype(np.float64))
         words, counts, follows = _sums(word[first], n, np.ones_like(n))
         # How many counts are 1 to 4 goes along as a file of its own.
         of_counts = [int((n == i).sum()) for i in range(1, 5)]
@@ -216,7 +228,10 @@ def learn_bigrams(texts: DataFrame) -> BigramModel:
     )
     of_pairs = next((row.totals for row in totals if row.file < 0), [0] * 4)
     tokens, words, follows, *of_words = np.sum([row.totals for row in totals if row.file >= 0] or [[0] * 7], axis=0).tolist()
-    return BigramModel(folder, bits, tokens, words, follows, np.array(of_pairs, float), np.array(of_words, float))
+    model = BigramModel(folder, bits, tokens, words, follows, np.array(of_pairs, float), np.array(of_words, float))
+    if not all(model.written["words"][row.file] for row in totals if row.file >= 0):
+        raise FileNotFoundError(f"executors wrote a model that is not in {folder} here: the work folder has to be shared")
+    return model
 
 
 def score_of(model: BigramModel) -> Callable[[Column], Column]:

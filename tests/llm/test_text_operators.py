@@ -5,6 +5,7 @@ import random
 import re
 import time
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -128,6 +129,18 @@ def test_languages_of_unseen_texts(spark):
     assert list(none.predict(["text"])) == [("und", 0.0)]
 
 
+def test_language_filters_hold_every_ngram_of_a_language(spark):
+    chosen = random.Random(3)
+    words = {lang: ["".join(chosen.choices(letters, k=6)) for _ in range(40_000)] for lang, letters in (("x", "abcdefghijklm"), ("y", "nopqrstuvwxyz"))}
+    learned = [(" ".join(found), lang) for lang, found in words.items()] + [("abcdef " * 5000, "x")]
+    texts = spark.createDataFrame(learned, "text string, lang string")
+    filters = language_filters.learn_filters(texts)
+    assert language_filters.language_ngrams(texts, 0.2).where("lang = 'y'").count() > 30_000
+    for lang, found in words.items():
+        # Hardly a word was seen twice.
+        assert {name for name, _ in filters.predict(found)} == {lang}
+
+
 def test_toxicity_is_learned_from_words_and_stems(spark):
     clean = "the garden was green and we walked to the river in the evening".split()
     # Stand-ins for insults, made up for the test; the form that is scored does not occur in training.
@@ -187,19 +200,47 @@ def test_pairs_are_summed_before_they_are_grouped(spark):
     assert sorted(row.n for row in counts.collect()) == [40, 40, 40, 80]
 
 
-def test_bigram_chances_add_up(spark):
-    rows = [("a b a c",), ("a b b",), ("A  b",), (None,), ("",)]
-    model = kneser_ney.learn_bigrams(spark.createDataFrame(rows, "text string"))
-    assert (model.tokens, model.words) == (14, 4)
-    # After "a" may follow: a, b, c, an end, or an unknown word.  Scores of "a x" and "a" share the start.
-    score = lambda text: next(model.scores([text]))[0]
-    log = {t: score(t)[3] for t in ("", "a", "b", "c", "unseen")}
-    assert score("")[0] == 1 and score("a unseen")[:2].tolist() == [3, 2]
-    tokens = np.array([kneser_ney.xxh64_intdigest(w) for w in "abc"] + [kneser_ney.END, 99], np.uint64)
-    before = np.full(5, tokens[0])
-    (pairs,) = model.find("pairs", kneser_ney._pair(before, tokens), "counts")
-    assert pairs.tolist() == [0, 3, 1, 0, 0]
-    assert all(x < 0 for x in log.values()) and log["a"] > log["unseen"]
+def _plain_chances(texts):
+    """A function of two words to the second one's chance after the first, by plain counting."""
+    pairs = Counter()
+    for text in texts:
+        words = [*(text or "").lower().split(), "</s>"]
+        pairs.update(zip(["<s>", *words], words, strict=False))
+    follows = Counter(word for _, word in pairs)
+    of_pairs, of_follows = (kneser_ney.discounts(np.array([list(c.values()).count(i) for i in range(1, 5)], float)) for c in (pairs, follows))
+
+    def smoothed(counts, word, discounts, general):
+        total = sum(counts.values())
+        taken = sum(discounts[min(n, 3)] for n in counts.values())
+        return (counts[word] - discounts[min(counts[word], 3)] + taken * general) / total
+
+    def chance(before, word):
+        general = smoothed(follows, word, of_follows, 1 / (len(follows) + 1))
+        after = Counter({w: n for (b, w), n in pairs.items() if b == before})
+        return smoothed(after, word, of_pairs, general) if after else general
+
+    return chance, [*follows, "unseen"]
+
+
+def test_bigram_chances_equal_a_plain_count_and_add_up(spark):
+    chosen = random.Random(4)
+    texts = [" ".join(chosen.choices("a b c d e f g h".split(), range(1, 9), k=chosen.randint(0, 9))) for _ in range(40)]
+    texts += [None, "", "A  b", "a " * 300]
+    model = kneser_ney.learn_bigrams(spark.createDataFrame([(text,) for text in texts], "text string"))
+    chance, words = _plain_chances(texts)
+    for before in ("<s>", "a", "h", "unseen"):
+        assert sum(chance(before, word) for word in words) == pytest.approx(1)
+    for text in ("", "a", "b a h", "unseen b", "a a unseen"):
+        tokens = ["<s>", *text.split(), "</s>"]
+        plain = sum(np.log10(chance(*pair)) for pair in pairwise(tokens))
+        assert next(model.scores([text]))[0][3] == pytest.approx(plain)
+
+
+def test_a_bigram_model_that_cannot_be_read_is_an_error(spark, tmp_path):
+    model = kneser_ney.learn_bigrams(spark.createDataFrame([("a b",)], "text string"))
+    model.folder = str(tmp_path)
+    with pytest.raises(FileNotFoundError):
+        next(model.scores(["a b"]))
 
 
 def test_a_toxic_passage_counts_in_a_long_text():
