@@ -333,17 +333,23 @@ def similar_sets(first: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     ``sets`` has ``(node, place, size, shingles)``.
     """
-    members = stored(_compared(first, sets, percent), "compared")
     # Linked sets share most of their shingles.  Beyond what one has in common with the pivot, so many
     # are among the added ones that two linked sets agree in one of the first few, in order of hash.
     few = F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1
+    # Sets that agree only in what they lack have few shingles of their own.
+    lean = F.size("added") <= few
+    # Only what is compared again is kept, as most sets that just share a signature differ in almost everything.
+    members = _compared(first, sets, percent).select(
+        "pivot", "pivot_place", "pivot_size", "node", "size", "unlinked",
+        F.slice("added", F.lit(1), few).alias("first_added"),
+        F.when(lean, F.size("added") + F.size("lacking")).alias("differences"),
+        F.when(lean, F.col("lacking")).alias("lacking"),
+    )
+    members = stored(members, "compared")
     best = F.min(F.struct("pivot_place", "pivot")).over(Window.partitionBy("node"))["pivot"]
-    first_added = F.explode(F.slice("added", F.lit(1), few)).alias("shingle")
-    groups = members.withColumn("best", best).select(F.col("pivot").alias("former"), "best", "node", "unlinked", first_added)
+    groups = members.withColumn("best", best).select(F.col("pivot").alias("former"), "best", "node", "unlinked", F.explode("first_added").alias("shingle"))
     pairs, large = _agreeing(groups)
-    # Sets that agree only in what they lack have few shingles of their own.
-    lean = members.where(F.size("added") <= few).withColumn("differences", F.size("added") + F.size("lacking"))
-    lean = lean.select("pivot", "node", "size", "pivot_size", "unlinked", "differences", F.explode("lacking").alias("shingle"))
+    lean = members.select("pivot", "node", "size", "pivot_size", "unlinked", "differences", F.explode("lacking").alias("shingle"))
     far = lean.where("unlinked").select("pivot", "shingle", "node", F.col("size").alias("far_size"), "differences")
     small = lean.where("size < pivot_size").select("pivot", "shingle", F.col("node").alias("other"), "size", "pivot_size")
     bound = (100 - percent) * (F.col("far_size") + F.col("size")) / (100 + percent)
