@@ -223,9 +223,10 @@ def text_sets(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
 
 
 def _by_pivot(groups: DataFrame, by: list[str]) -> DataFrame:
-    """``(pivot, node)``: the members of each group with its first node by ``place``."""
-    pivot = F.min(F.struct("place", "node")).over(Window.partitionBy(*by))["node"]
-    return groups.withColumn("pivot", pivot).where("node <> pivot").select("pivot", "node").distinct()
+    """``(pivot, pivot_place, node)``: the members of each group with its first node by ``place``."""
+    first = F.min(F.struct("place", "node")).over(Window.partitionBy(*by))
+    others = groups.withColumn("first", first).where("node <> first.node")
+    return others.select(F.col("first.node").alias("pivot"), F.col("first.place").alias("pivot_place"), "node").distinct()
 
 
 def _block_links(percent: int):
@@ -314,9 +315,10 @@ def shared_signatures(signed: DataFrame, rows: DataFrame) -> DataFrame:
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``pairs`` with what each set adds to its pivot and lacks of it, and whether the two are unlinked."""
-    # Few sets are pivots; the others' shingles need not be shuffled twice.
+    # Few sets are pivots.  Both joins read the same columns by node, so that Spark shuffles the sets once.
+    sets = sets.select("node", "size", "shingles")
     pivots = sets.join(pairs.select(F.col("pivot").alias("node")).distinct(), "node", "left_semi")
-    pivots = pivots.select(*(F.col(name).alias(f"pivot_{name}" if name != "node" else "pivot") for name in ("node", "place", "size", "shingles")))
+    pivots = pivots.select(*(F.col(name).alias(f"pivot_{name}" if name != "node" else "pivot") for name in ("node", "size", "shingles")))
     added, lacking = F.array_except("shingles", "pivot_shingles"), F.array_except("pivot_shingles", "shingles")
     both = F.col("size") - F.size("added")
     found = pairs.join(sets, "node").join(pivots, "pivot").withColumns({"added": added, "lacking": lacking})
@@ -329,7 +331,7 @@ def _links(compared: DataFrame) -> DataFrame:
 
 
 def similar_sets(first: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``(u, v)``: links that connect all linked sets, from ``(pivot, node)`` of the first groups.
+    """``(u, v)``: links that connect all linked sets, from ``(pivot, pivot_place, node)`` of the first groups.
 
     ``sets`` has ``(node, place, size, shingles)``.
     """
