@@ -19,12 +19,15 @@ that table are not read again and may be removed by the storage's own rules.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION = "batch_id"
 MERGE_EVERY = 20
+#: Rows of each file of a batch that is printed, which is as many as printing holds at a time.
+PRINTED_ROWS = 20_000
 
 
 def completed(spark: SparkSession, path: str) -> list[int]:
@@ -38,8 +41,18 @@ def _read(spark: SparkSession, path: str, batches: Sequence[int]) -> DataFrame:
     return spark.read.option("basePath", path).parquet(*(f"{path}/{VERSION}={n}" for n in batches))
 
 
-def write_version(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/{VERSION}={batch_id}")
+def write_version(df: DataFrame, path: str, batch_id: int, rows_per_file: int = 0) -> None:
+    df.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(f"{path}/{VERSION}={batch_id}")
+
+
+def print_batch(spark: SparkSession, path: str, batch_id: int) -> None:
+    """Print every row of a written batch, file by file, so that a batch of any size can be printed."""
+    written = _read(spark, path, [batch_id]).drop(VERSION)
+    print(f"Batch: {batch_id}")
+    print(*written.columns, sep=" | ")
+    for file in sorted(written.inputFiles()):
+        for row in spark.read.schema(written.schema).parquet(unquote(file)).toLocalIterator():
+            print(*("NULL" if x is None else str(x).replace("\n", "\\n") for x in row), sep=" | ")
 
 
 def versioned_sink(
@@ -57,11 +70,9 @@ def versioned_sink(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_version(of_batch(batch) if of_batch else batch, path, batch_id)
+        write_version(of_batch(batch) if of_batch else batch, path, batch_id, PRINTED_ROWS if show else 0)
         if show:
-            written = _read(spark, path, [batch_id]).drop(VERSION)
-            print(f"Batch: {batch_id}")
-            written.show(max(1, written.count()), truncate=False)
+            print_batch(spark, path, batch_id)
         if keys and (batch_id + 1) % merge_every == 0:
             write_version(latest_per_key(spark, path, keys), merged_path(path), batch_id)
 

@@ -170,3 +170,12 @@ def test_distinct_tags_do_not_depend_on_the_order_of_files(spark, sf0001, tmp_pa
     split = {r.window_start: round(r.distinct_tags) for r in jobs.distinct_hashtags_hourly(spark, paths.out).collect()}
     whole = {r.window_start: round(r.distinct_tags) for r in jobs.approx_distinct_hashtags_hourly(spark, sf0001).collect()}
     assert split == whole and len(whole) > 10
+
+
+def test_echo_prints_every_row_once_and_a_wide_row_widens_no_other(spark, tmp_path, capsys):
+    # Made-up lines for the test.
+    rows = [(i, f"line {i}") for i in range(300)] + [(300, "x" * 100_000), (301, None)]
+    sinks.versioned_sink(str(tmp_path / "out"), show=True)(spark.createDataFrame(rows, "line_seq long, value string"), 0)
+    printed = capsys.readouterr().out
+    assert len(printed) < 200_000
+    assert sorted(printed.splitlines()[2:]) == sorted(f"{n} | {'NULL' if text is None else text}" for n, text in rows)
