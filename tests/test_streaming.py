@@ -179,3 +179,16 @@ def test_echo_prints_every_row_once_and_a_wide_row_widens_no_other(spark, tmp_pa
     printed = capsys.readouterr().out
     assert len(printed) < 200_000
     assert sorted(printed.splitlines()[2:]) == sorted(f"{n} | {'NULL' if text is None else text}" for n, text in rows)
+
+
+def test_landing_keeps_no_parsed_messages_in_memory(spark, sf0001, tmp_path, monkeypatch):
+    plans, write = [], sinks.write_version
+
+    def watched(df, path, batch_id):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, path, batch_id)
+
+    monkeypatch.setattr(sinks, "write_version", watched)
+    paths = jobs.StreamPaths(str(tmp_path / "out"), str(tmp_path / "ck"))
+    jobs.finish(jobs.start_post_landing(spark, f"{sf0001}/feed_messages.parque[t]", paths, trigger=DRAIN))
+    assert len(plans) == 2 and not any("InMemoryTableScan" in plan for plan in plans)
