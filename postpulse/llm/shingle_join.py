@@ -29,6 +29,11 @@ in some same shingle, or they would be no more alike than that set and the pivot
 
 So work grows with the edits, and with the square only of those that many copies share.
 
+**Chance matches.**  Most sets that share a signature with one other set only do so by
+chance.  No third set meets them there, so that only their own link counts.  A sketch, the
+parity of the number of shingles in each of some bins, differs in at most as many bins as
+the sets differ in shingles.  Where it differs in more than linked sets may, the pair is left out.
+
 Equal sets are one node throughout.  A text shorter than a shingle is one shingle.
 A text without words, or null, has no shingles and no links, and its component is
 its own key.  Rows with a null key get a null component.  Rows may repeat.
@@ -84,6 +89,13 @@ def node_of(found: np.ndarray) -> int:
     return int(np.sum(_mix(found + _A), dtype=np.uint64).astype(np.int64))
 
 
+def sketch_of(found: np.ndarray) -> np.ndarray:
+    """Parities of the shingles in each of a power of two of bins, at least one bin for each shingle."""
+    bins = 1 << max(6, (len(found) - 1).bit_length())
+    odd = np.bincount((found & np.uint64(bins - 1)).astype(np.int64), minlength=bins) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
 @cache
 def band_starts(percent: int) -> np.ndarray:
     """Smallest sizes of the bands: linked sets are in the same band or in neighbouring ones."""
@@ -151,14 +163,15 @@ def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def text_nodes(texts: DataFrame, words: int) -> DataFrame:
-    """``(key, node, size)`` of each row of ``(key, text)``; the node is null without shingles."""
+    """``(key, node, size, sketch)`` of each row of ``(key, text)``; node and sketch are null without shingles."""
 
-    @F.arrow_udf("node long, size long")
+    @F.arrow_udf("node long, size long, sketch array<long>")
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             found = [shingles(text.as_py(), words) for text in batch]
             nodes = pa.array([node_of(x) if len(x) else None for x in found], pa.int64())
-            yield pa.StructArray.from_arrays([nodes, pa.array(map(len, found), pa.int64())], ["node", "size"])
+            sketches = pa.array([sketch_of(x) if len(x) else None for x in found], pa.list_(pa.int64()))
+            yield pa.StructArray.from_arrays([nodes, pa.array(map(len, found), pa.int64()), sketches], ["node", "size", "sketch"])
 
     return texts.select("key", describe("text").alias("found")).select("key", "found.*")
 
@@ -223,10 +236,35 @@ def text_sets(texts: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
 
 
 def _by_pivot(groups: DataFrame, by: list[str]) -> DataFrame:
-    """``(pivot, pivot_place, node)``: the members of each group with its first node by ``place``."""
-    first = F.min(F.struct("place", "node")).over(Window.partitionBy(*by))
-    others = groups.withColumn("first", first).where("node <> first.node")
-    return others.select(F.col("first.node").alias("pivot"), F.col("first.place").alias("pivot_place"), "node").distinct()
+    """``(pivot, pivot_place, node, alone)``: the members of each group with its first node by ``place``.
+
+    Two sets are ``alone`` when no group that gives this pair has a third row.
+    """
+    group = Window.partitionBy(*by)
+    first = F.min(F.struct("place", "node")).over(group)
+    others = groups.withColumn("first", first).withColumn("alone", F.count("node").over(group) == 2).where("node <> first.node")
+    pairs = others.groupBy(F.col("first.node").alias("pivot"), F.col("first.place").alias("pivot_place"), "node")
+    return pairs.agg(F.min("alone").alias("alone"))
+
+
+def _halved(sketch: Column) -> Column:
+    """The sketch of the same set with half as many bins."""
+    half = F.floor(F.size(sketch) / 2).cast("int")
+    return F.zip_with(F.slice(sketch, F.lit(1), half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+
+
+def _may_count(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those that are alone and whose sketches tell that they are not linked."""
+    alone = pairs.where("alone")
+    sketches = rows.where("node IS NOT NULL").select("node", "size", "sketch").dropDuplicates(["node"])
+    others = sketches.select(F.col("node").alias("pivot"), F.col("size").alias("pivot_size"), F.col("sketch").alias("pivot_sketch"))
+    a, b = F.col("sketch"), F.col("pivot_sketch")
+    # Linked sets have sketches of the same length, or one has twice that of the other.
+    a, b = F.when(F.size(a) > F.size(b), _halved(a)).otherwise(a), F.when(F.size(b) > F.size(a), _halved(b)).otherwise(b)
+    bins = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    unlinked = bins * (100 + percent) > (100 - percent) * (F.col("size") + F.col("pivot_size"))
+    near = alone.join(sketches, "node").join(others, "pivot").where(~F.coalesce(unlinked, F.lit(False)))
+    return pairs.where("NOT alone").union(near.select(*pairs.columns)).drop("alone")
 
 
 def _block_links(percent: int):
@@ -370,8 +408,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     texts = docs.select(docs[key].alias("key"), docs[text].alias("text"))
     rows = stored(text_nodes(texts, words), "nodes")
     groups = stored(shared_signatures(text_signatures(texts, words, percent), rows), "shared")
-    first = stored(_by_pivot(groups, ["group"]), "pairs")
-    wanted = groups.select("node", "place").distinct()
+    first = stored(_may_count(stored(_by_pivot(groups, ["group"]), "met"), rows, percent), "pairs")
+    met = first.select("node").union(first.select("pivot")).distinct()
+    wanted = groups.select("node", "place").distinct().join(met, "node", "left_semi")
     # One text for each set that is compared.
     copies = rows.where("key IS NOT NULL").groupBy("node", "key").agg(F.count(F.lit(1)).alias("copies"))
     chosen = copies.groupBy("node").agg(F.min(F.struct("key", "copies")).alias("row")).join(wanted, "node")

@@ -95,6 +95,18 @@ def test_near_duplicates_of_many_short_pairs(spark):
     assert found.where("component_id <> doc_id - doc_id % 2").count() == 0
 
 
+def test_pairs_that_meet_by_chance_are_left_out_and_linked_ones_are_not(spark):
+    # Made-up sets: 2 is 1 with six shingles more, which doubles the length of its sketch; 3 has nothing in common with them.
+    chosen = np.random.default_rng(1).integers(0, 1 << 62, 200, dtype=np.uint64)
+    sets = {1: chosen[:60], 2: chosen[:66], 3: chosen[100:165]}
+    rows = [(n, len(x), shingle_join.sketch_of(x).tolist()) for n, x in sets.items()]
+    rows = spark.createDataFrame(rows, "node long, size long, sketch array<long>")
+    pairs = [(1, 0, 2, True), (1, 0, 3, True), (2, 0, 3, False)]
+    pairs = spark.createDataFrame(pairs, "pivot long, pivot_place long, node long, alone boolean")
+    kept = shingle_join._may_count(pairs, rows, 80).collect()
+    assert sorted((r.pivot, r.node) for r in kept) == [(1, 2), (2, 3)]
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (3, "A b c d e f")], "doc_id long, text string")
     found = sorted((r.doc_id or 0, r.component_id or 0) for r in shingle_join.near_duplicates(docs).collect())
