@@ -34,6 +34,10 @@ chance.  No third set meets them there, so that only their own link counts.  A s
 parity of the number of shingles in each of some bins, differs in at most as many bins as
 the sets differ in shingles.  Where it differs in more than linked sets may, the pair is left out.
 
+**Disk.**  Signatures take more room than the texts, so those of every other band of sizes are
+matched first and the rest after them.  The pairs to compare are dealt into parts by their pivot, and
+each part's sets are gone before the next part starts.  A pivot's groups never span two parts.
+
 Equal sets are one node throughout.  A text shorter than a shingle is one shingle.
 A text without words, or null, has no shingles and no links, and its component is
 its own key.  Rows with a null key get a null component.  Rows may repeat.
@@ -41,8 +45,8 @@ its own key.  Rows with a null key get a null component.  Rows may repeat.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Iterable, Iterator
+from functools import cache, partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -52,7 +56,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from xxhash import xxh64_intdigest
 
-from postpulse.llm.words import stored
+from postpulse.llm.words import stored, stored_alone
 from postpulse.operators.graph import connected_components
 
 #: Hashes by which the universe is cut, in turn, for sets with too many empty segments.
@@ -62,6 +66,8 @@ ROWS = 512
 SLOTS = 1 << 22
 #: Sets up to which a group is compared pair by pair, and those of a larger one that are compared at a time.
 SMALL_GROUP, BLOCK = 16, 512
+#: Turns in which signatures are matched, most parts in which sets are compared, and pairs that are worth a part.
+TURNS, PARTS, PART_PAIRS = 2, 4, 40_000
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -127,13 +133,13 @@ def allocate(band: int, percent: int) -> tuple[int, int, int]:
     return needed - tolerant, tolerant, spare
 
 
-def signatures(found: np.ndarray, percent: int) -> np.ndarray:
-    """The signatures of a set, as the smaller one of a pair and as the larger one."""
+def signatures(found: np.ndarray, percent: int, turn: int) -> np.ndarray:
+    """The signatures of a set, as the smaller one of a pair and as the larger one, for the bands of one turn."""
     own = int(np.searchsorted(band_starts(percent), len(found), side="right")) - 1
     result = []
     for band in range(max(0, own - 1), own + 1):
         segments, tolerant, spare = allocate(band, percent)
-        if not segments:
+        if not segments or band % TURNS != turn:
             continue
         for cut in range(CUTS):
             name = np.uint64((band * CUTS + cut) << 40)
@@ -176,8 +182,8 @@ def text_nodes(texts: DataFrame, words: int) -> DataFrame:
     return texts.select("key", describe("text").alias("found")).select("key", "found.*")
 
 
-def text_signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """``(group, node)``: a row for each signature of each distinct set that a task meets."""
+def text_signatures(texts: DataFrame, words: int, percent: int, turn: int) -> DataFrame:
+    """``(group, node)``: a row for each signature of a turn, of each distinct set that a task meets."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met: set[int] = set()
@@ -189,7 +195,7 @@ def text_signatures(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 if len(found) and node not in met:
                     met.add(node)
                     nodes.append(node)
-                    keys.append(signatures(found, percent))
+                    keys.append(signatures(found, percent, turn))
             each = [len(x) for x in keys[1:]]
             columns = np.concatenate(keys).view(np.int64), np.repeat(np.array(nodes, np.int64), each)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["group", "node"])
@@ -337,14 +343,14 @@ def _agreeing(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pairs, found.where(F.col("members") > SMALL_GROUP)
 
 
-def shared_signatures(signed: DataFrame, rows: DataFrame) -> DataFrame:
+def shared_signatures(turns: Iterable[DataFrame], rows: DataFrame) -> DataFrame:
     """``(group, node, place)`` of the signatures that several sets have; sets that share most come first.
 
-    ``rows`` has ``(node, size)``.
+    ``turns`` have ``(group, node)`` and no group in common; ``rows`` has ``(node, size)``.
     """
-    group = Window.partitionBy("group")
-    several = signed.withColumn("more", F.min("node").over(group) < F.max("node").over(group)).where("more")
-    several = stored(several.select("group", "node"), "groups")
+    more = F.min("node").over(Window.partitionBy("group")) < F.max("node").over(Window.partitionBy("group"))
+    found = [stored(signed.withColumn("more", more).where("more").select("group", "node"), "groups") for signed in turns]
+    several = reduce(DataFrame.union, found)
     shared = several.groupBy("node").agg(F.count("group").alias("shared"))
     sizes = rows.where("node IS NOT NULL").groupBy("node").agg(F.max("size").alias("size"))
     shared = shared.join(sizes, "node").select("node", (-F.col("shared") * 1000 / F.col("size")).cast("long").alias("place"))
@@ -369,8 +375,9 @@ def _links(compared: DataFrame) -> DataFrame:
 
 
 def similar_sets(first: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``(u, v)``: links that connect all linked sets, from ``(pivot, pivot_place, node)`` of the first groups.
+    """``(u, v)``: links that connect all linked sets, from ``(pivot, node, best)`` of the first groups.
 
+    ``best`` is the first by place of all pivots that a set is compared with.
     ``sets`` has ``(node, place, size, shingles)``.
     """
     # Linked sets share most of their shingles.  Beyond what one has in common with the pivot, so many
@@ -380,14 +387,13 @@ def similar_sets(first: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     lean = F.size("added") <= few
     # Only what is compared again is kept, as most sets that just share a signature differ in almost everything.
     members = _compared(first, sets, percent).select(
-        "pivot", "pivot_place", "pivot_size", "node", "size", "unlinked",
+        "pivot", "pivot_size", "node", "size", "best", "unlinked",
         F.slice("added", F.lit(1), few).alias("first_added"),
         F.when(lean, F.size("added") + F.size("lacking")).alias("differences"),
         F.when(lean, F.col("lacking")).alias("lacking"),
     )
     members = stored(members, "compared")
-    best = F.min(F.struct("pivot_place", "pivot")).over(Window.partitionBy("node"))["pivot"]
-    groups = members.withColumn("best", best).select(F.col("pivot").alias("former"), "best", "node", "unlinked", F.explode("first_added").alias("shingle"))
+    groups = members.select(F.col("pivot").alias("former"), "best", "node", "unlinked", F.explode("first_added").alias("shingle"))
     pairs, large = _agreeing(groups)
     lean = members.select("pivot", "node", "size", "pivot_size", "unlinked", "differences", F.explode("lacking").alias("shingle"))
     far = lean.where("unlinked").select("pivot", "shingle", "node", F.col("size").alias("far_size"), "differences")
@@ -400,27 +406,43 @@ def similar_sets(first: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return _links(members).union(_links(_compared(pairs, sets, percent))).union(_large_groups(large, sets, percent))
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
-    """``(key, n_shingles, component_id)`` of each row of ``docs``.
-
-    Rows are linked when ``100 * common shingles >= percent * all shingles`` of the two.
-    """
-    texts = docs.select(docs[key].alias("key"), docs[text].alias("text"))
+def _components(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """``(key, size, component_id)`` of each row of ``(key, text)``."""
     rows = stored(text_nodes(texts, words), "nodes")
-    groups = stored(shared_signatures(text_signatures(texts, words, percent), rows), "shared")
-    first = stored(_may_count(stored(_by_pivot(groups, ["group"]), "met"), rows, percent), "pairs")
-    met = first.select("node").union(first.select("pivot")).distinct()
-    wanted = groups.select("node", "place").distinct().join(met, "node", "left_semi")
+    keyed = texts.where("key IS NOT NULL")
+    groups = stored(shared_signatures((text_signatures(keyed, words, percent, turn) for turn in range(TURNS)), rows), "shared")
+    first = _may_count(stored(_by_pivot(groups, ["group"]), "met"), rows, percent)
+    best = F.min(F.struct("pivot_place", "pivot")).over(Window.partitionBy("node"))["pivot"]
+    first = stored(first.select("pivot", "node", best.alias("best")), "pairs")
     # One text for each set that is compared.
     copies = rows.where("key IS NOT NULL").groupBy("node", "key").agg(F.count(F.lit(1)).alias("copies"))
-    chosen = copies.groupBy("node").agg(F.min(F.struct("key", "copies")).alias("row")).join(wanted, "node")
+    places = groups.select("node", "place").distinct()
+    chosen = copies.groupBy("node").agg(F.min(F.struct("key", "copies")).alias("row")).join(places, "node")
     chosen = stored(chosen.select("row.key", "node", "place", "row.copies"), "chosen")
-    sets = stored(text_sets(texts, chosen, words), "sets")
-    links = stored(similar_sets(first, sets, percent), "links")
+    parts = min(PARTS, 1 + first.count() // PART_PAIRS)
+
+    def links_of(part: int) -> DataFrame:
+        pairs = first.where(F.pmod(F.xxhash64("pivot"), F.lit(parts)) == part)
+        met = pairs.select("node").union(pairs.select("pivot")).distinct()
+        wanted = stored(chosen.join(met, "node", "left_semi").select(*chosen.columns), "wanted")
+        return similar_sets(pairs, stored(text_sets(texts, wanted, words), "sets"), percent)
+
+    found = [stored_alone(texts.sparkSession, partial(links_of, part), "links") for part in range(parts)]
+    links = reduce(DataFrame.union, found)
     labels = connected_components(links.select(F.col("u").alias("node")).union(links.select("v")), links)
     placed = rows.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("key").alias("component_id"))
-    return placed.join(smallest, "component", "left").select(
+    return placed.join(smallest, "component", "left").select("key", "size", "component_id")
+
+
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """``(key, n_shingles, component_id)`` of each row of ``docs``.
+
+    Rows are linked when ``100 * common shingles >= percent * all shingles`` of the two.
+    """
+    texts = docs.select(docs[key].alias("key"), docs[text].alias("text"))
+    found = stored_alone(docs.sparkSession, partial(_components, texts, words, percent), "components")
+    return found.select(
         F.col("key").alias(key),
         F.col("size").alias("n_shingles"),
         F.when(F.col("key").isNotNull(), F.coalesce("component_id", "key")).alias("component_id"),

@@ -65,3 +65,9 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared work folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Removes a folder that ``run_dir`` named in this run, wherever the shared work folder is."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -95,6 +95,20 @@ def test_near_duplicates_of_many_short_pairs(spark):
     assert found.where("component_id <> doc_id - doc_id % 2").count() == 0
 
 
+def test_near_duplicates_in_parts_equal_those_at_once_and_leave_one_table(spark, monkeypatch, tmp_path):
+    # Made-up texts: copies of a few originals, with some words replaced.
+    chosen = random.Random(5)
+    originals = [[f"w{i}x{j}" for j in range(60)] for i in range(8)]
+    texts = [" ".join("edit" if chosen.random() < 0.03 else word for word in original) for original in originals for _ in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr("postpulse.session.shared_dir", lambda _: str(tmp_path))
+    monkeypatch.setattr(shingle_join, "PART_PAIRS", 10)
+    found = shingle_join.near_duplicates(docs)
+    assert [path.name.split("-")[0] for path in tmp_path.iterdir() if path.is_dir()] == ["components"]
+    expected, _ = _components(texts, 5, 80)
+    assert [r.component_id for r in found.orderBy("doc_id").collect()] == expected
+
+
 def test_pairs_that_meet_by_chance_are_left_out_and_linked_ones_are_not(spark):
     # Made-up sets: 2 is 1 with six shingles more, which doubles the length of its sketch; 3 has nothing in common with them.
     chosen = np.random.default_rng(1).integers(0, 1 << 62, 200, dtype=np.uint64)
