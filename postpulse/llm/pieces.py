@@ -19,6 +19,8 @@ MARKER = "▁"
 _MARKED_WORD = re.compile(f"[ {MARKER}]*[^ {MARKER}]+|[ {MARKER}]+")
 #: Marked words that a task remembers, and characters of text that it cuts at a time.
 MOST_WORDS, STRETCH = 400_000, 1_000_000
+#: Slots, by hash, that tell which words were met in an earlier stretch.
+SLOTS = 1 << 22
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -39,8 +41,9 @@ def pieces_stay_in_words(model: SentencePieceProcessor) -> bool:
 class MarkedWords:
     """A task's table of distinct marked words, each with ``value`` of its ids.
 
-    A word is segmented when it is first met.  ``known`` holds words whose value
-    is given; a full table starts again from these.
+    A word enters the table when a second stretch of text has it.  Most distinct
+    words of a corpus occur once, and remembering them would take most of the memory.
+    ``known`` holds words whose value is given; a full table starts again from these.
     """
 
     def __init__(self, model: bytes, value: Callable, known: dict | None = None):
@@ -48,6 +51,7 @@ class MarkedWords:
         self.whole_texts = not pieces_stay_in_words(self.model)
         self.value, self.known = value, known or {}
         self.table = dict(self.known)
+        self.met = bytearray(SLOTS)
 
     def segment(self, words: list[str]) -> list[list[int]]:
         """The ids of each word."""
@@ -74,11 +78,20 @@ class MarkedWords:
         yield from self._look_up(stretch)
 
     def _look_up(self, texts: list[list[str]]) -> Iterator[list]:
-        distinct = set(chain.from_iterable(texts))
-        new = list(distinct - self.table.keys())
-        if len(self.table) + len(new) > MOST_WORDS:
-            self.table = dict(self.known)
-            new = list(distinct - self.table.keys())
-        self.table.update(zip(new, map(self.value, self.segment(new)), strict=True))
+        new = list(set(chain.from_iterable(texts)) - self.table.keys())
+        values = dict(zip(new, map(self.value, self.segment(new)), strict=True))
         for words in texts:
-            yield [self.table[word] for word in words]
+            yield [self.table[word] if word in self.table else values[word] for word in words]
+        self._remember(values)
+
+    def _remember(self, values: dict) -> None:
+        """Puts the words that an earlier stretch had too into the table."""
+        again = {}
+        for word, value in values.items():
+            slot = hash(word) % SLOTS
+            if self.met[slot]:
+                again[word] = value
+            self.met[slot] = 1
+        if len(self.table) + len(again) > MOST_WORDS:
+            self.table, self.met = dict(self.known), bytearray(SLOTS)
+        self.table.update(again)

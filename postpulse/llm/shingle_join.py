@@ -173,8 +173,8 @@ def text_nodes(texts: DataFrame, words: int) -> DataFrame:
 
     @F.arrow_udf("node long, size long, sketch array<long>")
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            found = [shingles(text.as_py(), words) for text in batch]
+        for texts in (batch.slice(start, ROWS) for batch in batches for start in range(0, len(batch), ROWS)):
+            found = [shingles(text.as_py(), words) for text in texts]
             nodes = pa.array([node_of(x) if len(x) else None for x in found], pa.int64())
             sketches = pa.array([sketch_of(x) if len(x) else None for x in found], pa.list_(pa.int64()))
             yield pa.StructArray.from_arrays([nodes, pa.array(map(len, found), pa.int64()), sketches], ["node", "size", "sketch"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from postpulse.llm import html_text, kneser_ney, language_filters, piece_codec, quality_rules, token_counts, toxicity
-from postpulse.llm.pieces import read_model
+from postpulse.llm.pieces import STRETCH, MarkedWords, read_model
 
 TEXTS = [None, "", " ", "a  b ", "\x00a\t\n", "a▁ b", "ﬁ ½ 🤗", "<s> x </s>", " " * 40 + "é", "word " * 30_000, "x" * 50_000, "same", "same"]
 
@@ -50,6 +50,17 @@ PAGES = {
 }
 
 
+def test_words_met_once_are_not_remembered():
+    # Made-up words: each text fills a stretch with words of its own, and all share one.
+    texts = [" ".join(["shared", *(f"w{n}x{i}" for i in range(STRETCH // 8))]).ljust(STRETCH, ".") for n in range(3)]
+    model = read_model()
+    words = MarkedWords(model, list)
+    found = [[i for ids in values for i in ids] for values in words.values(texts)]
+    assert found == SentencePieceProcessor(model_proto=model).encode(texts)
+    assert " shared" in words.table
+    assert len(words.table) < STRETCH // 8
+
+
 def test_main_text_leaves_the_article(spark):
     pages = spark.createDataFrame([(i, page) for i, page in enumerate(PAGES)], "page_id long, html string")
     found = {row.page_id: row.text for row in html_text.main_texts(pages).collect()}
