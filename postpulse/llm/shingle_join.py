op9_shingle_join: leave out texts that meet others only by chance

Symptom: Finding near duplicates shuffled 7.4 times as much for 5 times the documents (262 MB on 0.10 GB, 1938 MB on 0.51 GB; growth power 1.25).
Evidence: On 0.51 GB, 58,127 of the 77,054 pairs compared in full had sketches that rule out a link; they stayed because a third text shared the signature, which happens more often the more texts there are.
Fix: Where a text is too far from its pivot, its sketch is now also compared with the other texts of that pivot (up to 512), and the text is read and shuffled again only if one of them may be linked to it; results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1238 -> 1216 s, shuffle 1.88 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 2.78 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 9056 -> 7649 s, shuffle 45.87 -> 20.36 GB, spill 0.00 -> 0.00 GB, read 72.54 -> 50.27 GB, longest task 37 -> 40 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 0.6 GB of input CPU 1402 -> 1289 s, shuffle 1.99 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 2.08 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 136 -> 137 MB.

@@ -29,10 +29,11 @@ in some same shingle, or they would be no more alike than that set and the pivot
 
 So work grows with the edits, and with the square only of those that many copies share.
 
-**Chance matches.**  Most sets that share a signature with one other set only do so by
-chance.  No third set meets them there, so that only their own link counts.  A sketch, the
-parity of the number of shingles in each of some bins, differs in at most as many bins as
-the sets differ in shingles.  Where it differs in more than linked sets may, the pair is left out.
+**Chance matches.**  Most sets that share a signature only do so by chance, and the more texts
+there are, the more sets meet like this.  A sketch, the parity of the number of shingles in each
+of some bins, differs in at most as many bins as the sets differ in shingles.  Where it differs in
+more than linked sets may, from the pivot and from every other set that has this pivot, the set is
+left out.  So only sets that may have a link are read again and compared in full.
 
 **Disk.**  Signatures take more room than the texts, so those of every other band of sizes are
 matched first and the rest after them.  The pairs to compare are dealt into parts by their pivot, and
@@ -259,18 +260,34 @@ def _halved(sketch: Column) -> Column:
     return F.zip_with(F.slice(sketch, F.lit(1), half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))
 
 
-def _may_count(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` without those that are alone and whose sketches tell that they are not linked."""
-    alone = pairs.where("alone")
-    sketches = rows.where("node IS NOT NULL").select("node", "size", "sketch").dropDuplicates(["node"])
-    others = sketches.select(F.col("node").alias("pivot"), F.col("size").alias("pivot_size"), F.col("sketch").alias("pivot_sketch"))
-    a, b = F.col("sketch"), F.col("pivot_sketch")
+def _unlinked(size: str, sketch: str, other_size: str, other_sketch: str, percent: int) -> Column:
+    """Whether the sketches of two sets tell that they are not linked."""
+    a, b = F.col(sketch), F.col(other_sketch)
     # Linked sets have sketches of the same length, or one has twice that of the other.
     a, b = F.when(F.size(a) > F.size(b), _halved(a)).otherwise(a), F.when(F.size(b) > F.size(a), _halved(b)).otherwise(b)
     bins = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
-    unlinked = bins * (100 + percent) > (100 - percent) * (F.col("size") + F.col("pivot_size"))
-    near = alone.join(sketches, "node").join(others, "pivot").where(~F.coalesce(unlinked, F.lit(False)))
-    return pairs.where("NOT alone").union(near.select(*pairs.columns)).drop("alone")
+    return F.coalesce(bins * (100 + percent) > (100 - percent) * (F.col(size) + F.col(other_size)), F.lit(False))
+
+
+def _may_count(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those whose sketches tell that they lead to no link.
+
+    A set leads to one if it may be linked to its pivot or, unless the two are alone, to another set
+    that has this pivot.  The others are compared for pivots of up to ``BLOCK`` sets; those of larger ones stay.
+    """
+    sketches = rows.where("node IS NOT NULL").select("node", "size", "sketch").dropDuplicates(["node"])
+    pivots = sketches.select(F.col("node").alias("pivot"), F.col("size").alias("pivot_size"), F.col("sketch").alias("pivot_sketch"))
+    far = _unlinked("size", "sketch", "pivot_size", "pivot_sketch", percent)
+    met = pairs.join(sketches, "node").join(pivots, "pivot").withColumn("far", far).where("NOT (alone AND far)")
+    met = stored(met.drop("pivot_size", "pivot_sketch"), "sketched")
+    members = met.where("NOT alone")
+    few = members.groupBy("pivot").agg(F.count("node").alias("members")).where(F.col("members").between(2, BLOCK))
+    members = members.join(few, "pivot", "left_semi")
+    others = members.select(*(F.col(name).alias(f"other_{name}") for name in ("pivot", "node", "size", "sketch")))
+    linked = ~_unlinked("size", "sketch", "other_size", "other_sketch", percent)
+    meets = (F.col("pivot") == F.col("other_pivot")) & (F.col("node") != F.col("other_node")) & linked
+    chance = members.where("far").join(others, meets, "left_anti").select("pivot", "node")
+    return met.select(*pairs.columns).drop("alone").join(chance, ["pivot", "node"], "left_anti")
 
 
 def _block_links(percent: int):

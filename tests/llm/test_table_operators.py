@@ -121,6 +121,20 @@ def test_pairs_that_meet_by_chance_are_left_out_and_linked_ones_are_not(spark):
     assert sorted((r.pivot, r.node) for r in kept) == [(1, 2), (2, 3)]
 
 
+def test_sets_that_meet_others_by_chance_stay_only_where_two_may_be_linked(spark, monkeypatch):
+    # Made-up sets: 2 and 3 are nearly equal; all others have nothing in common.
+    chosen = np.random.default_rng(2).integers(0, 1 << 62, 500, dtype=np.uint64)
+    sets = {1: chosen[:60], 2: chosen[60:120], 3: chosen[61:121], 4: chosen[200:260], 5: chosen[300:360]}
+    rows = [(n, len(x), shingle_join.sketch_of(x).tolist()) for n, x in sets.items()]
+    rows = spark.createDataFrame([*rows, rows[3], (None, 0, None)], "node long, size long, sketch array<long>")
+    pairs = [(1, 0, n, False) for n in (2, 3, 4, 5)]
+    pairs = spark.createDataFrame(pairs, "pivot long, pivot_place long, node long, alone boolean")
+    kept = lambda: sorted(r.node for r in shingle_join._may_count(pairs, rows, 80).collect())
+    assert kept() == [2, 3]
+    monkeypatch.setattr(shingle_join, "BLOCK", 3)
+    assert kept() == [2, 3, 4, 5]
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (3, "A b c d e f")], "doc_id long, text string")
     found = sorted((r.doc_id or 0, r.component_id or 0) for r in shingle_join.near_duplicates(docs).collect())
