op9_shingle_join: keep the many copies of one text out of a single task

Symptom: When texts that share a pivot were compared by sketch, all copies of a very common text first went to one task.
Evidence: On 51,282 documents with one large group of copies, the largest of 64 tasks read 5508 rows, the median task 1201 (Spark's event log).
Fix: The number of sets that have a pivot is counted before the sketches are joined, so that sets of large pivots are filtered out before the shuffle by pivot, not after it.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1238 -> 1216 s, shuffle 1.88 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 2.78 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 9056 -> 7649 s, shuffle 45.87 -> 20.36 GB, spill 0.00 -> 0.00 GB, read 72.54 -> 50.27 GB, longest task 37 -> 40 s, peak JVM execution memory of a task 411 -> 411 MB; with hot keys, at 0.6 GB of input CPU 1402 -> 1289 s, shuffle 1.99 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 2.08 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 136 -> 137 MB.

@@ -277,12 +277,13 @@ def _may_count(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """
     sketches = rows.where("node IS NOT NULL").select("node", "size", "sketch").dropDuplicates(["node"])
     pivots = sketches.select(F.col("node").alias("pivot"), F.col("size").alias("pivot_size"), F.col("sketch").alias("pivot_sketch"))
+    # Known before sets are dealt by pivot below, so that the many sets of a large one do not end up in one task.
+    counts = pairs.where("NOT alone").groupBy("pivot").agg(F.count("node").alias("members"))
+    pivots = pivots.join(counts, "pivot", "left")
     far = _unlinked("size", "sketch", "pivot_size", "pivot_sketch", percent)
     met = pairs.join(sketches, "node").join(pivots, "pivot").withColumn("far", far).where("NOT (alone AND far)")
     met = stored(met.drop("pivot_size", "pivot_sketch"), "sketched")
-    members = met.where("NOT alone")
-    few = members.groupBy("pivot").agg(F.count("node").alias("members")).where(F.col("members").between(2, BLOCK))
-    members = members.join(few, "pivot", "left_semi")
+    members = met.where(~F.col("alone") & F.col("members").between(2, BLOCK))
     others = members.select(*(F.col(name).alias(f"other_{name}") for name in ("pivot", "node", "size", "sketch")))
     linked = ~_unlinked("size", "sketch", "other_size", "other_sketch", percent)
     meets = (F.col("pivot") == F.col("other_pivot")) & (F.col("node") != F.col("other_node")) & linked
